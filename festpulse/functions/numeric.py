@@ -1,0 +1,33 @@
+"""Numeric column helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_even(col: Column | str, digits: int) -> Column:
+    """Round to `digits` decimals, halves to even, as NumPy rounds columns.
+
+    Scaling and `rint` reproduce NumPy exactly on values such as 0.125 * 100,
+    where Spark's `bround` on the decimal expansion would disagree.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    scale = float(10**digits)
+    return F.rint(c * F.lit(scale)) / F.lit(scale)
+
+
+def pct(part: Column, whole: Column) -> Column:
+    """part / whole * 100, null when whole is 0 or null (never throws)."""
+    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+
+
+def count_where(cond: Column) -> Column:
+    """Number of rows where `cond` is true (null counts as false)."""
+    return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+def sum_or_zero(col: Column | str) -> Column:
+    """Sum of non-null values, 0 when there is none."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.sum(c), F.lit(0.0))

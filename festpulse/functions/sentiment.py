@@ -1,0 +1,191 @@
+"""Lexicon sentiment scorer: polarity, subjectivity and a three-way label.
+
+Rules, applied to the lower-cased text:
+
+* tokens are maximal runs of ASCII letters, each optionally followed by one
+  apostrophe and more letters ("wasn't");
+* a token whose lexicon kind is `word` is scored with its polarity p and
+  subjectivity s;
+* an `intensifier` just before it multiplies p and s by its intensity,
+  clamped to [-1, 1] and [0, 1];
+* a `negator` just before the word, or just before that intensifier,
+  multiplies p by -0.5;
+* polarity and subjectivity are the means over scored words (0 and 0 when
+  there are none), rounded half to even to 4 decimals;
+* the label uses the unrounded mean polarity: above 0.05 Positive, below
+  -0.05 Negative, otherwise Neutral.
+
+Two physical strategies give the same values:
+
+* `map` (default): the lexicon is folded into a one-row map and broadcast,
+  and each text is scored by higher-order array functions inside the
+  projection. No shuffle of the (large) text table at all.
+* `join`: for a lexicon too large to broadcast, tokens are exploded with
+  their positions, joined with the lexicon, and the per-text sums are
+  aggregated back by key. It needs a unique key.
+
+`score_sentiment` picks `map` when the lexicon has at most
+`max_broadcast_words` entries, else `join`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from festpulse.functions.numeric import round_half_even
+
+SENTIMENT_TOKEN_PATTERN = "[a-z]+(?:'[a-z]+)?"
+POSITIVE_ABOVE = 0.05
+NEGATIVE_BELOW = -0.05
+NEGATION_FACTOR = -0.5
+# Upper bound on lexicon entries folded into one broadcast map. A lexicon of
+# 200k short words is a few MB, well inside a broadcast.
+MAX_BROADCAST_WORDS = 200_000
+
+_LEX_MAP = "_sentiment_lexicon_map"
+
+
+def sentiment_label(polarity: Column) -> Column:
+    """Three-way label; both 0.05 and -0.05 are Neutral."""
+    return (
+        F.when(polarity > POSITIVE_ABOVE, F.lit("Positive"))
+        .when(polarity < NEGATIVE_BELOW, F.lit("Negative"))
+        .otherwise(F.lit("Neutral"))
+    )
+
+
+def sentiment_tokens(text: Column) -> Column:
+    return F.regexp_extract_all(
+        F.lower(F.coalesce(text, F.lit(""))), F.lit(SENTIMENT_TOKEN_PATTERN), 0
+    )
+
+
+def lexicon_map_frame(lexicon: DataFrame) -> DataFrame:
+    """Fold the lexicon into one row holding map<word, struct<kind, polarity, subjectivity, intensity>>."""
+    entry = F.struct(
+        F.col("word"),
+        F.struct("kind", "polarity", "subjectivity", "intensity"),
+    )
+    return lexicon.where(F.col("word").isNotNull()).agg(
+        F.map_from_entries(F.collect_list(entry)).alias(_LEX_MAP)
+    )
+
+
+def _word_scores(infos: Column) -> Column:
+    """Per token: struct(p, s) for a scored word after intensifier and negator, else null."""
+
+    def score(info: Column, i: Column) -> Column:
+        prev1 = F.get(infos, i - 1)
+        prev2 = F.get(infos, i - 2)
+        intensified = F.coalesce(prev1["kind"] == "intensifier", F.lit(False))
+        factor = prev1["intensity"]
+        p_int = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), info["polarity"] * factor))
+        s_int = F.greatest(F.lit(0.0), F.least(F.lit(1.0), info["subjectivity"] * factor))
+        p1 = F.when(intensified, p_int).otherwise(info["polarity"])
+        s1 = F.when(intensified, s_int).otherwise(info["subjectivity"])
+        negated = F.when(
+            intensified, F.coalesce(prev2["kind"] == "negator", F.lit(False))
+        ).otherwise(F.coalesce(prev1["kind"] == "negator", F.lit(False)))
+        p = F.when(negated, p1 * F.lit(NEGATION_FACTOR)).otherwise(p1)
+        return F.when(
+            F.coalesce(info["kind"] == "word", F.lit(False)),
+            F.struct(p.alias("p"), s1.alias("s")),
+        )
+
+    return F.filter(F.transform(infos, score), lambda x: x.isNotNull())
+
+
+def _finish(df: DataFrame, n: str, sum_p: str, sum_s: str) -> DataFrame:
+    mean_p = F.when(F.col(n) > 0, F.col(sum_p) / F.col(n)).otherwise(F.lit(0.0))
+    mean_s = F.when(F.col(n) > 0, F.col(sum_s) / F.col(n)).otherwise(F.lit(0.0))
+    return (
+        df.withColumn("sentiment", sentiment_label(mean_p))
+        .withColumn("polarity", round_half_even(mean_p, 4))
+        .withColumn("subjectivity", round_half_even(mean_s, 4))
+        .drop(n, sum_p, sum_s)
+    )
+
+
+def score_with_map(df: DataFrame, lexicon: DataFrame, text_col: str = "feedback") -> DataFrame:
+    """Score with a broadcast one-row lexicon map and array functions (no shuffle)."""
+    lex = F.broadcast(lexicon_map_frame(lexicon))
+    # Each step is its own column: the next step reads it several times, and
+    # a separate projection keeps Spark from re-deriving it per reference.
+    infos = F.transform(
+        sentiment_tokens(F.col(text_col)), lambda t: F.try_element_at(F.col(_LEX_MAP), t)
+    )
+    joined = df.crossJoin(lex).withColumn("_infos", infos)
+    zero = F.lit(0.0)
+    with_sums = joined.withColumn("_scores", _word_scores(F.col("_infos"))).select(
+        *[F.col(c) for c in df.columns],
+        F.size("_scores").alias("_n"),
+        F.aggregate("_scores", zero, lambda acc, x: acc + x["p"]).alias("_sum_p"),
+        F.aggregate("_scores", zero, lambda acc, x: acc + x["s"]).alias("_sum_s"),
+    )
+    return _finish(with_sums, "_n", "_sum_p", "_sum_s")
+
+
+def score_with_join(
+    df: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "feedback"
+) -> DataFrame:
+    """Score by exploding tokens and joining the lexicon; for lexicons too big to broadcast."""
+    lex = lexicon.select("word", "kind", "polarity", "subjectivity", "intensity")
+    toks = df.select(*key_cols, sentiment_tokens(F.col(text_col)).alias("_toks"))
+    exploded = toks.select(
+        *key_cols,
+        F.posexplode("_toks").alias("_pos", "_tok"),
+        "_toks",
+    ).select(
+        *key_cols,
+        "_tok",
+        F.get("_toks", F.col("_pos") - 1).alias("_prev1"),
+        F.get("_toks", F.col("_pos") - 2).alias("_prev2"),
+    )
+    words = lex.where(F.col("kind") == "word").select(
+        F.col("word").alias("_tok"), "polarity", "subjectivity"
+    )
+    modifiers = lex.where(F.col("kind").isin("intensifier", "negator"))
+    m1 = modifiers.select(
+        F.col("word").alias("_prev1"), F.col("kind").alias("_k1"), F.col("intensity").alias("_f1")
+    )
+    m2 = modifiers.select(F.col("word").alias("_prev2"), F.col("kind").alias("_k2"))
+    hits = exploded.join(words, "_tok").join(m1, "_prev1", "left").join(m2, "_prev2", "left")
+    intensified = F.coalesce(F.col("_k1") == "intensifier", F.lit(False))
+    p1 = F.when(
+        intensified,
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("polarity") * F.col("_f1"))),
+    ).otherwise(F.col("polarity"))
+    s1 = F.when(
+        intensified,
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("subjectivity") * F.col("_f1"))),
+    ).otherwise(F.col("subjectivity"))
+    negated = F.when(intensified, F.coalesce(F.col("_k2") == "negator", F.lit(False))).otherwise(
+        F.coalesce(F.col("_k1") == "negator", F.lit(False))
+    )
+    p = F.when(negated, p1 * F.lit(NEGATION_FACTOR)).otherwise(p1)
+    sums = hits.groupBy(*key_cols).agg(
+        F.count("*").alias("_n"), F.sum(p).alias("_sum_p"), F.sum(s1).alias("_sum_s")
+    )
+    joined = df.join(sums, key_cols, "left").fillna(0, subset=["_n", "_sum_p", "_sum_s"])
+    return _finish(joined, "_n", "_sum_p", "_sum_s")
+
+
+def score_sentiment(
+    df: DataFrame,
+    lexicon: DataFrame,
+    text_col: str = "feedback",
+    key_cols: list[str] | None = None,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> DataFrame:
+    """Add polarity, subjectivity and sentiment for `text_col`.
+
+    The lexicon's size is checked before it is broadcast; beyond the bound,
+    the join strategy is used, which needs `key_cols` identifying a row.
+    """
+    size = lexicon.count()
+    if size <= max_broadcast_words:
+        return score_with_map(df, lexicon, text_col)
+    if not key_cols:
+        raise ValueError("a lexicon this large needs key_cols for the join strategy")
+    return score_with_join(df, lexicon, key_cols, text_col)

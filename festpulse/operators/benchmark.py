@@ -1,0 +1,288 @@
+"""Weighted benchmark of colleges, states or events.
+
+Per entity: participation, mean rating, positive rate and revenue, each
+min-max scaled to 0..100 over all entities of the slice and combined with
+weights into a score. Scaling happens before any top-N cut, so scores are
+relative to the slice and cannot be compared across slices.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from festpulse.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+from festpulse.functions.scaling import minmax_columns
+from festpulse.schema import DIMENSIONS
+
+
+@dataclass(frozen=True)
+class Weights:
+    participation: float = 35.0
+    rating: float = 25.0
+    sentiment: float = 20.0
+    revenue: float = 20.0
+
+    def as_tuple(self) -> tuple[float, float, float, float]:
+        return (self.participation, self.rating, self.sentiment, self.revenue)
+
+
+DEFAULT_WEIGHTS = Weights()
+SWEEP_WEIGHTS = [
+    Weights(35, 25, 20, 20),
+    Weights(100, 0, 0, 0),
+    Weights(0, 100, 0, 0),
+    Weights(0, 0, 100, 0),
+    Weights(0, 0, 0, 100),
+    Weights(25, 25, 25, 25),
+    Weights(0, 0, 0, 0),
+]
+
+RANKING_COLUMNS = [
+    "rank",
+    "entity",
+    "participants",
+    "avg_rating",
+    "positive_rate",
+    "revenue",
+    "n_participants",
+    "n_rating",
+    "n_positive",
+    "n_revenue",
+    "score",
+    "revenue_share",
+]
+
+
+def benchmark_metrics(df: DataFrame, dim: str = "college") -> DataFrame:
+    """Per non-null entity: participants, mean rating, positive rate, revenue.
+
+    An unknown dimension gives an empty, correctly typed frame.
+    """
+    if dim not in df.columns:
+        return df.sparkSession.createDataFrame(
+            [], "entity string, participants bigint, avg_rating double, positive_rate double, revenue double"
+        )
+    return (
+        df.where(F.col(dim).isNotNull())
+        .groupBy(F.col(dim).alias("entity"))
+        .agg(
+            F.count("student_name").alias("participants"),
+            F.avg("rating").alias("avg_rating"),
+            pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
+            sum_or_zero("amount_paid").alias("revenue"),
+        )
+    )
+
+
+def score_entities(metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Scaled metrics, weighted score (2 dp) and revenue share (2 dp) for every entity."""
+    scaled = minmax_columns(
+        metrics,
+        {
+            "n_participants": F.col("participants"),
+            "n_rating": F.col("avg_rating"),
+            "n_positive": F.col("positive_rate"),
+            "n_revenue": F.col("revenue"),
+        },
+    )
+    wp, wr, ws, wv = (float(w) for w in weights.as_tuple())
+    total_w = wp + wr + ws + wv
+    if total_w == 0:
+        total_w = 1.0
+    raw = (
+        F.col("n_participants") * F.lit(wp)
+        + F.col("n_rating") * F.lit(wr)
+        + F.col("n_positive") * F.lit(ws)
+        + F.col("n_revenue") * F.lit(wv)
+    ) / F.lit(total_w)
+    total_rev = F.sum("revenue").over(Window.partitionBy())
+    return scaled.withColumn("score", round_half_even(raw, 2)).withColumn(
+        "revenue_share",
+        F.when(total_rev > 0, round_half_even(F.col("revenue") / total_rev * F.lit(100.0), 2)).otherwise(
+            F.lit(0.0)
+        ),
+    )
+
+
+def rank_entities(scored: DataFrame, *partition_cols: str) -> DataFrame:
+    """Rank by rounded score, then participants (both descending), then entity: 1..n, no ties."""
+    w = Window.partitionBy(*partition_cols).orderBy(
+        F.col("score").desc(), F.col("participants").desc(), F.col("entity")
+    )
+    return scored.withColumn("rank", F.row_number().over(w))
+
+
+def benchmark_ranking(
+    df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """The full benchmark table: every entity, scaled, scored, shared and ranked."""
+    ranked = rank_entities(score_entities(benchmark_metrics(df, dim), weights))
+    return ranked.select(*RANKING_COLUMNS)
+
+
+def benchmark_scorecard(
+    df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS, top_n: int = 10
+) -> DataFrame:
+    """The first top_n ranked entities with display rounding of rating and positive rate."""
+    ranked = benchmark_ranking(df, dim, weights).where(F.col("rank") <= top_n)
+    return ranked.select(
+        "rank",
+        "entity",
+        "score",
+        "participants",
+        round_half_even("avg_rating", 2).alias("avg_rating"),
+        round_half_even("positive_rate", 2).alias("positive_rate"),
+        "revenue",
+        "revenue_share",
+    )
+
+
+def benchmark_headline(
+    df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """Entities compared, the leader and its score; no row when nothing is ranked."""
+    ranked = benchmark_ranking(df, dim, weights)
+    return ranked.agg(
+        F.count("*").alias("entities"),
+        F.min_by("entity", "rank").alias("leader"),
+        F.min_by("score", "rank").alias("best_score"),
+    ).where(F.col("entities") > 0)
+
+
+PROFILE_METRICS = [
+    ("participation", "n_participants"),
+    ("rating", "n_rating"),
+    ("sentiment", "n_positive"),
+    ("revenue", "n_revenue"),
+]
+
+
+def benchmark_profiles(
+    df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS, top_n: int = 10
+) -> DataFrame:
+    """Radar data: the four scaled metrics of the first min(4, top_n) entities."""
+    lead = benchmark_ranking(df, dim, weights).where(F.col("rank") <= min(4, top_n))
+    return lead.select(
+        "rank",
+        "entity",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("metric"), F.col(c).alias("value"))
+                    for m, c in PROFILE_METRICS
+                ]
+            )
+        ),
+    )
+
+
+def benchmark_all_dimensions(df: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Benchmark tables for college, state and event in one job, each scaled and ranked on its own.
+
+    The slice is unpivoted to (dimension, entity) once, so all three entity
+    aggregates come from one shuffle; scaling bounds, revenue totals and
+    ranks are then computed per dimension.
+    """
+    keyed = df.select(
+        "student_name",
+        "rating",
+        "sentiment",
+        "amount_paid",
+        F.inline(
+            F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("entity")) for d in DIMENSIONS])
+        ),
+    ).where(F.col("entity").isNotNull())
+    metrics = keyed.groupBy("dimension", "entity").agg(
+        F.count("student_name").alias("participants"),
+        F.avg("rating").alias("avg_rating"),
+        pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
+        sum_or_zero("amount_paid").alias("revenue"),
+    )
+    bounds = metrics.groupBy("dimension").agg(
+        *[
+            agg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"{c}__{tag}")
+            for c in ("participants", "avg_rating", "positive_rate", "revenue")
+            for agg, tag in ((F.min, "lo"), (F.max, "hi"))
+        ],
+        F.sum("revenue").alias("_total_revenue"),
+    )
+    joined = metrics.join(F.broadcast(bounds), "dimension")
+
+    def scale(c: str):
+        x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")
+        return F.when(hi == lo, F.lit(50.0)).otherwise((x - lo) / (hi - lo) * F.lit(100.0))
+
+    wp, wr, ws, wv = (float(w) for w in weights.as_tuple())
+    total_w = (wp + wr + ws + wv) or 1.0
+    raw = (
+        scale("participants") * F.lit(wp)
+        + scale("avg_rating") * F.lit(wr)
+        + scale("positive_rate") * F.lit(ws)
+        + scale("revenue") * F.lit(wv)
+    ) / F.lit(total_w)
+    total_rev = F.col("_total_revenue")
+    scored = joined.withColumn("score", round_half_even(raw, 2)).withColumn(
+        "revenue_share",
+        F.when(total_rev > 0, round_half_even(F.col("revenue") / total_rev * F.lit(100.0), 2)).otherwise(
+            F.lit(0.0)
+        ),
+    )
+    return rank_entities(scored, "dimension").select(
+        "dimension",
+        "rank",
+        "entity",
+        "participants",
+        "avg_rating",
+        "positive_rate",
+        "revenue",
+        "score",
+        "revenue_share",
+    )
+
+
+def benchmark_weight_sweep(
+    df: DataFrame, dim: str = "college", sweep: list[Weights] | None = None
+) -> DataFrame:
+    """Leader, best score and entity count under each weight vector.
+
+    Entity metrics and their scaling are computed once; each weight vector
+    is one row of a small broadcast table crossed with the scaled entities,
+    and each vector's leader is picked with `min_by` over a rank key.
+    """
+    vectors = sweep or SWEEP_WEIGHTS
+    spark = df.sparkSession
+    weights_df = spark.createDataFrame(
+        [tuple(float(x) for x in w.as_tuple()) for w in vectors], "wp double, wr double, ws double, wv double"
+    )
+    scaled = minmax_columns(
+        benchmark_metrics(df, dim),
+        {
+            "n_participants": F.col("participants"),
+            "n_rating": F.col("avg_rating"),
+            "n_positive": F.col("positive_rate"),
+            "n_revenue": F.col("revenue"),
+        },
+    )
+    crossed = scaled.crossJoin(F.broadcast(weights_df))
+    wsum = F.col("wp") + F.col("wr") + F.col("ws") + F.col("wv")
+    denom = F.when(wsum == 0, F.lit(1.0)).otherwise(wsum)
+    raw = (
+        F.col("n_participants") * F.col("wp")
+        + F.col("n_rating") * F.col("wr")
+        + F.col("n_positive") * F.col("ws")
+        + F.col("n_revenue") * F.col("wv")
+    ) / denom
+    scored = crossed.withColumn("score", round_half_even(raw, 2))
+    # Best first: highest score, then most participants, then smallest name.
+    order_key = F.struct(
+        (-F.col("score")).alias("s"), (-F.col("participants")).alias("p"), F.col("entity").alias("e")
+    )
+    return scored.groupBy("wp", "wr", "ws", "wv").agg(
+        F.min_by("entity", order_key).alias("leader"),
+        F.min_by("score", order_key).alias("best_score"),
+        F.count("*").alias("entities"),
+    )

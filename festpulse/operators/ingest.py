@@ -1,0 +1,178 @@
+"""Loading raw registrations into the cleaned, scored registration table.
+
+The raw export re-sends corrected rows with the same `reg_id` and a later
+`received_at`, and repeats some rows exactly. The current table keeps the
+latest version per `reg_id`, maps null tokens to null, parses the numeric
+text and scores the feedback.
+
+Deduplication is a `row_number` window partitioned by `reg_id` and filtered
+to 1: Spark plans it as a partial group limit before the shuffle (so repeats
+are dropped map-side) and, unlike a struct-valued aggregate, it lets column
+pruning reach the Parquet scan when a query needs only a few columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from festpulse.functions.cleaning import (
+    is_bad_number,
+    is_blank,
+    is_null_token,
+    null_tokens_to_null,
+    parse_number,
+)
+from festpulse.functions.sentiment import score_sentiment
+from festpulse.schema import NUMERIC_TEXT_COLUMNS, RAW_REGISTRATIONS, STRING_COLUMNS
+
+
+def clean_registrations(raw: DataFrame) -> DataFrame:
+    """Null tokens become null in every text column; rating and amount_paid become doubles.
+
+    Null feedback becomes ''. Unreadable numbers become null; the row stays.
+    """
+    out = []
+    for field in raw.schema.fields:
+        name = field.name
+        c = F.col(name)
+        if name in NUMERIC_TEXT_COLUMNS:
+            out.append(parse_number(c).alias(name))
+        elif name == "feedback":
+            out.append(F.coalesce(null_tokens_to_null(c), F.lit("")).alias(name))
+        elif name in STRING_COLUMNS:
+            out.append(null_tokens_to_null(c).alias(name))
+        else:
+            out.append(c)
+    return raw.select(*out)
+
+
+def latest_versions(raw: DataFrame, key: str = "reg_id", order: str = "received_at") -> DataFrame:
+    """One row per key: the row with the greatest `order`; exact copies count once."""
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return raw.withColumn("_version_rank", F.row_number().over(w)).where(
+        F.col("_version_rank") == 1
+    ).drop("_version_rank")
+
+
+def current_registrations(raw: DataFrame) -> DataFrame:
+    """Cleaned latest version of every registration, not yet scored."""
+    return clean_registrations(latest_versions(raw))
+
+
+def ingest_registrations(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The scored registration table: current version per reg_id plus polarity, subjectivity, sentiment."""
+    return score_sentiment(current_registrations(raw), lexicon, key_cols=["reg_id"])
+
+
+def score_feedback_versions(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Sentiment of every distinct (reg_id, received_at) version, before deduplication."""
+    versions = raw.select("reg_id", "received_at", "feedback").dropDuplicates(
+        ["reg_id", "received_at"]
+    )
+    cleaned = versions.select(
+        "reg_id", "received_at", F.coalesce(null_tokens_to_null(F.col("feedback")), F.lit("")).alias("feedback")
+    )
+    scored = score_sentiment(cleaned, lexicon, key_cols=["reg_id", "received_at"])
+    return scored.select("reg_id", "received_at", "polarity", "subjectivity", "sentiment")
+
+
+def quarantine_bad_registrations(raw: DataFrame) -> DataFrame:
+    """Rows whose rating or amount text is present but unreadable, with which field is bad.
+
+    One row per distinct (reg_id, received_at); copies are identical, so any
+    of them carries the original texts.
+    """
+    flagged = raw.select(
+        "reg_id",
+        "received_at",
+        F.col("rating").alias("rating_raw"),
+        F.col("amount_paid").alias("amount_raw"),
+        is_bad_number(F.col("rating")).alias("bad_rating"),
+        is_bad_number(F.col("amount_paid")).alias("bad_amount"),
+    ).where(F.col("bad_rating") | F.col("bad_amount"))
+    return flagged.dropDuplicates(["reg_id", "received_at"])
+
+
+def loadable_registrations(raw: DataFrame) -> DataFrame:
+    """The raw rows that pass the quarantine: neither number field is unreadable."""
+    return raw.where(~(is_bad_number(F.col("rating")) | is_bad_number(F.col("amount_paid"))))
+
+
+def registration_versions(raw: DataFrame) -> DataFrame:
+    """Registrations that arrived more than once: rows, versions, first/last arrival, what changed.
+
+    The earliest and latest versions' texts are picked with min_by/max_by on
+    `received_at` inside one aggregation (copies are identical, so ties are
+    harmless); the aggregation combines partially before the shuffle, so a
+    hot id does not pile up in one task.
+    """
+    grouped = raw.groupBy("reg_id").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("received_at").alias("versions"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.min_by(F.struct("rating", "feedback"), "received_at").alias("_first"),
+        F.max_by(F.struct("rating", "feedback"), "received_at").alias("_last"),
+    )
+    return grouped.where(F.col("rows") > 1).select(
+        "reg_id",
+        "rows",
+        "versions",
+        "first_received",
+        "last_received",
+        (~F.col("_first.rating").eqNullSafe(F.col("_last.rating"))).alias("rating_changed"),
+        (~F.col("_first.feedback").eqNullSafe(F.col("_last.feedback"))).alias("feedback_changed"),
+    )
+
+
+def column_quality_profile(raw: DataFrame) -> DataFrame:
+    """Per raw column: rows, nulls, null tokens, blanks, unreadable numbers and distinct values.
+
+    All counters for all columns come from one aggregation pass; the result
+    is unpivoted into one row per column.
+    """
+    aggs = [F.count("*").alias("rows")]
+    names = [f.name for f in raw.schema.fields]
+    for field in raw.schema.fields:
+        c = F.col(field.name)
+        is_string = isinstance(field.dataType, T.StringType)
+        aggs.append(F.count_if(c.isNull()).alias(f"{field.name}__nulls"))
+        aggs.append(
+            (F.count_if(is_null_token(c)) if is_string else F.lit(0).cast("bigint")).alias(
+                f"{field.name}__null_tokens"
+            )
+        )
+        aggs.append(
+            (F.count_if(is_blank(c)) if is_string else F.lit(0).cast("bigint")).alias(
+                f"{field.name}__blank"
+            )
+        )
+        aggs.append(
+            (
+                F.count_if(is_bad_number(c))
+                if field.name in NUMERIC_TEXT_COLUMNS
+                else F.lit(0).cast("bigint")
+            ).alias(f"{field.name}__bad_numbers")
+        )
+        aggs.append(F.count_distinct(c).alias(f"{field.name}__distinct_values"))
+    wide = raw.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("rows").alias("rows"),
+            F.col(f"{name}__nulls").cast("bigint").alias("nulls"),
+            F.col(f"{name}__null_tokens").cast("bigint").alias("null_tokens"),
+            F.col(f"{name}__blank").cast("bigint").alias("blank"),
+            F.col(f"{name}__bad_numbers").cast("bigint").alias("bad_numbers"),
+            F.col(f"{name}__distinct_values").cast("bigint").alias("distinct_values"),
+        )
+        for name in names
+    ]
+    return wide.select(F.inline(F.array(*rows)))
+
+
+def with_raw_schema(raw: DataFrame) -> DataFrame:
+    """Project a raw frame onto the declared registration columns, in order."""
+    return raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_REGISTRATIONS.fields])

@@ -1,0 +1,362 @@
+"""Rule-based findings as tables: one row per finding.
+
+Findings are `(seq, code, subject, other, value, other_value, message)`.
+Each report aggregates the slice once to small per-cell facts and derives
+all of its findings from those, so adding a finding never adds a scan.
+Ties are broken explicitly (`min_by` over a struct of the metric and the
+name), never by row order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from festpulse.functions.numeric import count_where, pct
+from festpulse.operators.benchmark import DEFAULT_WEIGHTS, Weights, benchmark_ranking
+from festpulse.operators.signals import risk_ranking, signal_trend, with_confidence
+from festpulse.functions.text import emotion_of, signal_tokens
+
+FINDING_COLUMNS = ["seq", "code", "subject", "other", "value", "other_value", "message"]
+NEGATIVE_THRESHOLD = 15.0
+GROUP_SHARE_THRESHOLD = 50.0
+
+
+def _finding(seq: int, code: Column, subject: Column, other: Column, value: Column,
+             other_value: Column, message: Column) -> Column:
+    return F.struct(
+        F.lit(seq).alias("seq"),
+        code.cast("string").alias("code"),
+        subject.cast("string").alias("subject"),
+        other.cast("string").alias("other"),
+        value.cast("double").alias("value"),
+        other_value.cast("double").alias("other_value"),
+        message.cast("string").alias("message"),
+    )
+
+
+_NULL_S = F.lit(None).cast("string")
+_NULL_D = F.lit(None).cast("double")
+
+
+def _fmt(pattern: str, *cols: Column) -> Column:
+    return F.format_string(pattern, *cols)
+
+
+def _cells(df: DataFrame, by: list[str]) -> DataFrame:
+    """Additive facts per (by, event, state, college) cell: one shuffle over the slice."""
+    return df.groupBy(*by, "event_name", "state", "college").agg(
+        F.count("*").alias("rows"),
+        count_where(F.col("sentiment") == "Negative").alias("negative"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rated"),
+        F.sum("amount_paid").alias("revenue"),
+        count_where(F.col("event_type") == "Group").alias("group_rows"),
+    )
+
+
+def _agg_by(df: DataFrame, by: list[str], *aggs: Column) -> DataFrame:
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def _first_by_count(name: str, metric: str) -> Column:
+    """The name with the largest metric, ties to the smallest name."""
+    return F.min_by(F.col(name), F.struct((-F.col(metric)).alias("m"), F.col(name).alias("k")))
+
+
+def insight_facts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """All inputs of the seven insight findings, one row per `by` group (one row overall)."""
+    by = by or []
+    cells = _cells(df, by)
+    totals = _agg_by(
+        cells,
+        by,
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("negative"), F.lit(0)).alias("negative"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum("group_rows"), F.lit(0)).alias("group_rows"),
+    )
+    events = (
+        cells.where(F.col("event_name").isNotNull())
+        .groupBy(*by, "event_name")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("negative").alias("negative"),
+            (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
+            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    event_facts = _agg_by(
+        events,
+        by,
+        F.count("*").alias("n_events"),
+        _first_by_count("event_name", "rows").alias("top_event"),
+        F.max("rows").alias("top_event_rows"),
+        _first_by_count("event_name", "negative").alias("neg_event"),
+        F.max("negative").alias("neg_event_count"),
+        F.min_by(F.col("event_name"), F.struct((-F.col("avg_rating")).alias("m"), F.col("event_name").alias("k"))).alias("best_event"),
+        F.max("avg_rating").alias("best_avg"),
+        F.min_by(F.col("event_name"), F.struct(F.col("avg_rating").alias("m"), F.col("event_name").alias("k"))).alias("worst_event"),
+        F.min("avg_rating").alias("worst_avg"),
+        _first_by_count("event_name", "revenue").alias("top_rev_event"),
+        F.max("revenue").alias("top_rev"),
+    )
+    states = cells.where(F.col("state").isNotNull()).groupBy(*by, "state").agg(F.sum("rows").alias("rows"))
+    state_order = F.struct((-F.col("rows")).alias("m"), F.col("state").alias("k"))
+    state_facts = _agg_by(
+        states,
+        by,
+        F.count("*").alias("n_states"),
+        F.min_by("state", state_order).alias("first_state"),
+        F.max("rows").alias("first_state_rows"),
+        F.max_by("state", state_order).alias("last_state"),
+    )
+    colleges = cells.where(F.col("college").isNotNull()).groupBy(*by, "college").agg(F.sum("rows").alias("rows"))
+    college_facts = _agg_by(
+        colleges,
+        by,
+        F.count("*").alias("n_colleges"),
+        _first_by_count("college", "rows").alias("top_college"),
+    )
+    if by:
+        return (
+            totals.join(event_facts, by, "left")
+            .join(state_facts, by, "left")
+            .join(college_facts, by, "left")
+        )
+    return totals.crossJoin(event_facts).crossJoin(state_facts).crossJoin(college_facts)
+
+
+def _n() -> Column:
+    return F.col("n")
+
+
+def top_event_finding(seq: int = 1) -> Column:
+    share = pct(F.col("top_event_rows"), _n())
+    return _finding(
+        seq, F.lit("top_event"), F.col("top_event"), _NULL_S, share, F.col("top_event_rows").cast("double"),
+        F.when(F.col("top_event").isNull(), F.lit("No event names in this slice."))
+        .otherwise(_fmt("%s draws the most registrations: %.0f%% of the slice.", F.col("top_event"), share)),
+    )
+
+
+def state_reach_finding(seq: int = 2) -> Column:
+    several = F.coalesce(F.col("n_states"), F.lit(0)) >= 2
+    one = F.coalesce(F.col("n_states"), F.lit(0)) == 1
+    return _finding(
+        seq,
+        F.when(several, F.lit("state_reach")).otherwise(F.lit("single_state")),
+        F.when(several | one, F.col("first_state")),
+        F.when(several, F.col("last_state")),
+        F.when(several | one, F.col("first_state_rows").cast("double")),
+        F.when(several, pct(F.col("first_state_rows"), _n())),
+        F.when(
+            several,
+            _fmt("%s leads with %d registrations (%.0f%%); %s trails.", F.col("first_state"),
+                 F.col("first_state_rows"), pct(F.col("first_state_rows"), _n()), F.col("last_state")),
+        ).when(one, _fmt("Only %s is present, with %d registrations.", F.col("first_state"), F.col("first_state_rows")))
+        .otherwise(F.lit("No state is present in this slice.")),
+    )
+
+
+def negative_alert_finding(seq: int = 3, threshold: float = NEGATIVE_THRESHOLD) -> Column:
+    share = F.coalesce(pct(F.col("negative"), _n()), F.lit(0.0))
+    alert = share > F.lit(float(threshold))
+    return _finding(
+        seq,
+        F.when(alert, F.lit("negative_alert")).otherwise(F.lit("healthy")),
+        F.when(alert, F.col("neg_event")),
+        _NULL_S,
+        share,
+        F.when(alert, F.col("neg_event_count").cast("double")),
+        F.when(alert, _fmt("Negative feedback is %.0f%%, above %.0f%%; review %s first.", share,
+                           F.lit(float(threshold)), F.coalesce(F.col("neg_event"), F.lit("the unnamed events"))))
+        .otherwise(_fmt("Negative feedback is %.0f%%, within the %.0f%% limit.", share, F.lit(float(threshold)))),
+    )
+
+
+def rating_gap_finding(seq: int = 4) -> Column:
+    n_ev = F.coalesce(F.col("n_events"), F.lit(0))
+    several = n_ev >= 2
+    gap = several & (F.col("best_avg") != F.col("worst_avg"))
+    code = (
+        F.when(gap, F.lit("rating_gap"))
+        .when(several, F.lit("no_gap"))
+        .otherwise(F.lit("single_event"))
+    )
+    return _finding(
+        seq, code, F.col("best_event"), F.col("worst_event"), F.col("best_avg"), F.col("worst_avg"),
+        F.when(gap, _fmt("%s rates highest (%.2f) and %s lowest (%.2f).", F.col("best_event"),
+                         F.col("best_avg"), F.col("worst_event"), F.col("worst_avg")))
+        .when(several, _fmt("All events share the same mean rating (%.2f).", F.col("best_avg")))
+        .when(n_ev == 1, _fmt("Only %s is present (mean rating %.2f).", F.col("best_event"), F.col("best_avg")))
+        .otherwise(F.lit("No event names in this slice.")),
+    )
+
+
+def revenue_concentration_finding(seq: int = 5) -> Column:
+    total = F.col("total_revenue")
+    share = F.when(total > 0, F.col("top_rev") / total * F.lit(100.0)).otherwise(F.lit(0.0))
+    share = F.when(F.col("top_rev_event").isNull() & (total > 0), _NULL_D).otherwise(share)
+    return _finding(
+        seq, F.lit("revenue_concentration"), F.col("top_rev_event"), _NULL_S, share, total,
+        _fmt("Revenue totals %,.0f; %s earns the most (%.0f%%).", total,
+             F.coalesce(F.col("top_rev_event"), F.lit("no named event")), F.coalesce(share, F.lit(0.0))),
+    )
+
+
+def group_share_finding(seq: int = 6) -> Column:
+    share = F.coalesce(pct(F.col("group_rows"), _n()), F.lit(0.0))
+    lean = share > F.lit(GROUP_SHARE_THRESHOLD)
+    return _finding(
+        seq, F.when(lean, F.lit("lean_group")).otherwise(F.lit("encourage_teams")), _NULL_S, _NULL_S,
+        share, _NULL_D,
+        F.when(lean, _fmt("Group formats make up %.0f%% of registrations; plan for teams.", share))
+        .otherwise(_fmt("Group formats make up %.0f%%; more team events could widen reach.", share)),
+    )
+
+
+def college_diversity_finding(seq: int = 7) -> Column:
+    distinct = F.coalesce(F.col("n_colleges"), F.lit(0))
+    index = pct(distinct, _n())
+    return _finding(
+        seq, F.lit("college_diversity"), F.col("top_college"), _NULL_S, index, distinct.cast("double"),
+        _fmt("%d colleges took part; %s sent the most; diversity index %.1f.", distinct,
+             F.coalesce(F.col("top_college"), F.lit("none")), F.coalesce(index, F.lit(0.0))),
+    )
+
+
+INSIGHTS = {
+    "top_event": top_event_finding,
+    "state_reach": state_reach_finding,
+    "negative_alert": negative_alert_finding,
+    "rating_gap": rating_gap_finding,
+    "revenue_concentration": revenue_concentration_finding,
+    "group_share": group_share_finding,
+    "college_diversity": college_diversity_finding,
+}
+
+
+def single_insight(df: DataFrame, name: str) -> DataFrame:
+    """One insight finding (seq 1) over a slice; no row for an empty slice."""
+    facts = insight_facts(df)
+    return facts.where(_n() > 0).select(F.inline(F.array(INSIGHTS[name](1)))).select(*FINDING_COLUMNS)
+
+
+def _no_data(seq: int = 1) -> Column:
+    return _finding(seq, F.lit("no_data"), _NULL_S, _NULL_S, _NULL_D, _NULL_D,
+                    F.lit("No registrations match the current filters."))
+
+
+def _report_rows() -> Column:
+    seven = F.array(*[fn(i + 1) for i, fn in enumerate(INSIGHTS.values())])
+    return F.when(_n() > 0, seven).otherwise(F.array(_no_data()))
+
+
+def insight_report(df: DataFrame) -> DataFrame:
+    """Seven findings in fixed order, or one no-data finding for an empty slice."""
+    return insight_facts(df).select(F.inline(_report_rows())).select(*FINDING_COLUMNS)
+
+
+def insight_report_by_state(df: DataFrame) -> DataFrame:
+    """The insight report of each non-null state's own rows, all states in one job."""
+    facts = insight_facts(df.where(F.col("state").isNotNull()), by=["state"])
+    return facts.select("state", F.inline(_report_rows())).select("state", *FINDING_COLUMNS)
+
+
+def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
+    """Five signal findings: top emotion, high-confidence share, negative share, riskiest, top performer."""
+    scored = with_confidence(df).withColumn("emotion", emotion_of(signal_tokens("feedback")))
+    emotions = scored.groupBy("emotion").agg(F.count("*").alias("rows"))
+    top_emotion = emotions.agg(
+        _first_by_count("emotion", "rows").alias("top_emotion"),
+        F.max("rows").alias("top_emotion_rows"),
+    )
+    totals = scored.agg(
+        F.count("*").alias("n"),
+        count_where(F.col("band") == "High").alias("high"),
+        count_where(F.col("sentiment") == "Negative").alias("negative"),
+    )
+    risk = risk_ranking(df, dim).agg(
+        F.min_by("entity", "rank").alias("riskiest"), F.min_by("risk_score", "rank").alias("risk_score")
+    )
+    perf_order = F.struct(
+        (-F.col("positive_rate")).alias("a"), (-F.col("avg_polarity")).alias("b"), F.col("entity").alias("c")
+    )
+    perf = signal_trend(df, dim).agg(
+        F.min_by("entity", perf_order).alias("performer"),
+        F.min_by("positive_rate", perf_order).alias("performer_rate"),
+    )
+    facts = totals.crossJoin(top_emotion).crossJoin(risk).crossJoin(perf)
+    high = pct(F.col("high"), _n())
+    neg = pct(F.col("negative"), _n())
+    five = F.array(
+        _finding(1, F.lit("top_emotion"), F.col("top_emotion"), _NULL_S, F.col("top_emotion_rows"), _NULL_D,
+                 _fmt("%s is the most common emotion (%d responses).", F.col("top_emotion"), F.col("top_emotion_rows"))),
+        _finding(2, F.lit("high_confidence"), _NULL_S, _NULL_S, high, _NULL_D,
+                 _fmt("%.1f%% of responses carry a high-confidence signal.", high)),
+        _finding(3, F.lit("negative"), _NULL_S, _NULL_S, neg, F.lit(NEGATIVE_THRESHOLD),
+                 _fmt("Negative share is %.1f%% against a review threshold of 15%%.", neg)),
+        _finding(4, F.lit("riskiest"), F.col("riskiest"), _NULL_S, F.col("risk_score"), _NULL_D,
+                 _fmt("Highest risk: %s (score %.2f).", F.coalesce(F.col("riskiest"), F.lit("none")),
+                      F.coalesce(F.col("risk_score"), F.lit(0.0)))),
+        _finding(5, F.lit("top_performer"), F.col("performer"), _NULL_S, F.col("performer_rate"), _NULL_D,
+                 _fmt("Top signal performer: %s (%.1f%% positive).", F.coalesce(F.col("performer"), F.lit("none")),
+                      F.coalesce(F.col("performer_rate"), F.lit(0.0)))),
+    )
+    rows = F.when(_n() > 0, five).otherwise(F.array(_no_data()))
+    return facts.select(F.inline(rows)).select(*FINDING_COLUMNS)
+
+
+BENCHMARK_FINDING_COLUMNS = ["seq", "code", "subject", "value", "other_value", "message"]
+
+
+def benchmark_findings(
+    df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS, top_n: int = 10
+) -> DataFrame:
+    """Six findings about the top_n ranked entities; no rows when none are ranked."""
+    top = benchmark_ranking(df, dim, weights).where(F.col("rank") <= top_n)
+
+    def best(metric: str) -> Column:
+        return F.struct((-F.col(metric)).alias("m"), F.col("rank").alias("r"))
+
+    facts = top.agg(
+        F.count("*").alias("k"),
+        F.min_by("entity", "rank").alias("leader"),
+        F.min_by("score", "rank").alias("leader_score"),
+        F.min_by("participants", "rank").alias("leader_participants"),
+        F.max_by("entity", "rank").alias("last"),
+        F.max_by("score", "rank").alias("last_score"),
+        F.min_by("entity", best("avg_rating")).alias("rating_entity"),
+        F.min_by("avg_rating", best("avg_rating")).alias("rating_value"),
+        F.min_by("entity", best("positive_rate")).alias("positive_entity"),
+        F.min_by("positive_rate", best("positive_rate")).alias("positive_value"),
+        F.min_by("entity", best("revenue")).alias("revenue_entity"),
+        F.min_by("revenue_share", best("revenue")).alias("revenue_share"),
+        F.min_by("revenue", best("revenue")).alias("revenue_value"),
+    )
+    several = F.col("k") >= 2
+    gap = F.col("leader_score") - F.col("last_score")
+    six = F.array(
+        _finding(1, F.lit("leader"), F.col("leader"), _NULL_S, F.col("leader_score"),
+                 F.col("leader_participants"),
+                 _fmt("%s leads with a score of %.2f and %d participants.", F.col("leader"),
+                      F.col("leader_score"), F.col("leader_participants"))),
+        _finding(2, F.when(several, F.lit("laggard")).otherwise(F.lit("single_entity")),
+                 F.when(several, F.col("last")), _NULL_S, F.when(several, F.col("last_score")),
+                 F.when(several, gap),
+                 F.when(several, _fmt("%s trails at %.2f, %.2f points behind the leader.", F.col("last"),
+                                      F.col("last_score"), gap))
+                 .otherwise(F.lit("Only one entity is ranked, so there is no gap to report."))),
+        _finding(3, F.lit("best_rating"), F.col("rating_entity"), _NULL_S, F.col("rating_value"), _NULL_D,
+                 _fmt("%s has the best mean rating (%.2f).", F.col("rating_entity"), F.col("rating_value"))),
+        _finding(4, F.lit("best_positive"), F.col("positive_entity"), _NULL_S, F.col("positive_value"), _NULL_D,
+                 _fmt("%s has the most positive feedback (%.1f%%).", F.col("positive_entity"), F.col("positive_value"))),
+        _finding(5, F.lit("largest_revenue"), F.col("revenue_entity"), _NULL_S, F.col("revenue_share"),
+                 F.col("revenue_value"),
+                 _fmt("%s earns the most revenue (%,.0f, %.1f%% of the total).", F.col("revenue_entity"),
+                      F.col("revenue_value"), F.col("revenue_share"))),
+        _finding(6, F.lit("action"), _NULL_S, _NULL_S, _NULL_D, _NULL_D,
+                 F.lit("Study what the leaders do well and pair them with the trailing entities.")),
+    )
+    return facts.where(F.col("k") > 0).select(F.inline(six)).select(*BENCHMARK_FINDING_COLUMNS)

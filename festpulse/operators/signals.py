@@ -1,0 +1,337 @@
+"""Feedback signal views: emotion, themes, confidence, tone, terms and risk.
+
+The signal table adds, to each row of a slice, its tokens, dominant
+emotion, signal confidence and band, and root-cause themes. All of it is
+built from one tokenisation per row, with Spark array functions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from festpulse.functions.lexicons import CONFIDENCE_BANDS
+from festpulse.functions.numeric import count_where, pct, round_half_even
+from festpulse.functions.scaling import minmax_columns
+from festpulse.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
+from festpulse.functions.text import (
+    confidence_band,
+    content_words,
+    signal_confidence,
+    signal_tokens,
+    with_signal_columns,
+)
+
+SIGNAL_COLUMNS = [
+    "reg_id",
+    "event_name",
+    "state",
+    "college",
+    "rating",
+    "polarity",
+    "subjectivity",
+    "sentiment",
+    "tokens",
+    "emotion",
+    "confidence",
+    "band",
+    "themes",
+]
+
+
+def with_confidence(df: DataFrame) -> DataFrame:
+    """Add token_count, confidence and band (needs polarity and sentiment)."""
+    with_tokens = df.withColumn("token_count", F.size(signal_tokens("feedback")))
+    return with_tokens.withColumn(
+        "confidence",
+        signal_confidence(F.col("token_count"), F.col("polarity"), F.col("sentiment")),
+    ).withColumn("band", confidence_band(F.col("confidence")))
+
+
+def build_signal_table(df: DataFrame) -> DataFrame:
+    """The slice with tokens, emotion, confidence, band and themes per response."""
+    sig = with_signal_columns(df)
+    sig = sig.withColumn(
+        "confidence", signal_confidence(F.col("token_count"), F.col("polarity"), F.col("sentiment"))
+    ).withColumn("band", confidence_band(F.col("confidence")))
+    return sig.select(*SIGNAL_COLUMNS)
+
+
+def tag_feedback_emotion(df: DataFrame) -> DataFrame:
+    return with_signal_columns(df).select("reg_id", "emotion")
+
+
+def tag_feedback_themes(df: DataFrame) -> DataFrame:
+    return with_signal_columns(df).select("reg_id", "themes")
+
+
+def score_signal_confidence(df: DataFrame) -> DataFrame:
+    return with_confidence(df).select(
+        "reg_id", F.col("token_count").cast("int").alias("token_count"), "confidence", "band"
+    )
+
+
+def emotion_counts(signal: DataFrame) -> DataFrame:
+    """Rows per occurring emotion, numbered largest first (ties by label)."""
+    counts = signal.groupBy("emotion").agg(F.count("*").alias("responses"))
+    w = Window.orderBy(F.col("responses").desc(), F.col("emotion"))
+    return counts.withColumn("pos", F.row_number().over(w))
+
+
+def _theme_mentions(signal: DataFrame, *keep: str) -> DataFrame:
+    return signal.select(*keep, "sentiment", F.explode("themes").alias("theme"))
+
+
+def theme_sentiment_matrix(signal: DataFrame) -> DataFrame:
+    """Theme mentions by sentiment; a response counts once for each theme it hits."""
+    return (
+        _theme_mentions(signal)
+        .groupBy("theme")
+        .agg(
+            count_where(F.col("sentiment") == "Positive").alias("positive"),
+            count_where(F.col("sentiment") == "Neutral").alias("neutral"),
+            count_where(F.col("sentiment") == "Negative").alias("negative"),
+            F.count("*").alias("total"),
+        )
+    )
+
+
+def confidence_distribution(df: DataFrame) -> DataFrame:
+    """Rows per confidence band, all three bands present, in band order."""
+    scored = with_confidence(df)
+    counts = scored.agg(
+        *[count_where(F.col("band") == b).alias(b) for b in CONFIDENCE_BANDS]
+    )
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(b).alias("band"),
+                        F.lit(i + 1).alias("band_order"),
+                        F.col(b).alias("responses"),
+                    )
+                    for i, b in enumerate(CONFIDENCE_BANDS)
+                ]
+            )
+        )
+    )
+
+
+def average_confidence(df: DataFrame) -> DataFrame:
+    """Mean signal confidence over the slice (0 when empty) and the row count."""
+    return with_confidence(df).agg(
+        F.count("*").alias("responses"),
+        F.coalesce(F.avg("confidence"), F.lit(0.0)).alias("avg_confidence"),
+    )
+
+
+def sentiment_signal(df: DataFrame) -> DataFrame:
+    """Overall tone: mean polarity and subjectivity, direction label, 0..100 strength."""
+    means = df.agg(
+        F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("avg_polarity"),
+        F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("avg_subjectivity"),
+    )
+    p = F.col("avg_polarity")
+    return means.select(
+        "avg_polarity",
+        "avg_subjectivity",
+        F.when(p > POSITIVE_ABOVE, F.lit("POSITIVE SIGNAL"))
+        .when(p < NEGATIVE_BELOW, F.lit("NEGATIVE SIGNAL"))
+        .otherwise(F.lit("NEUTRAL SIGNAL"))
+        .alias("direction"),
+        F.least(F.abs(p) * F.lit(400.0), F.lit(100.0)).alias("strength"),
+    )
+
+
+def event_sentiment_matrix(df: DataFrame) -> DataFrame:
+    """Per non-null event: rows per sentiment, always all three columns."""
+    return (
+        df.where(F.col("event_name").isNotNull())
+        .groupBy("event_name")
+        .agg(
+            count_where(F.col("sentiment") == "Positive").alias("positive"),
+            count_where(F.col("sentiment") == "Neutral").alias("neutral"),
+            count_where(F.col("sentiment") == "Negative").alias("negative"),
+        )
+    )
+
+
+def word_occurrences(
+    df: DataFrame, group_col: str, text_col: str, stop_words: DataFrame
+) -> DataFrame:
+    """(group, word) -> occurrences of content words, stop words removed.
+
+    Words are exploded per row and counted with a partial aggregate before
+    the shuffle. Stop words leave through a left anti join; the stop list is
+    a small fixed table, which Spark broadcasts by its size estimate.
+    """
+    words = df.select(
+        F.col(group_col).alias("_group"), F.explode(content_words(F.col(text_col))).alias("word")
+    )
+    stops = stop_words.select(F.lower(F.col("word")).alias("word")).distinct()
+    kept = words.join(stops, "word", "left_anti")
+    return kept.groupBy("_group", "word").agg(F.count("*").alias("occurrences"))
+
+
+def top_k_words(counts: DataFrame, k: int) -> DataFrame:
+    """Top k words per group by occurrences (ties by word), with rank and weight.
+
+    The rank filter lets Spark cut each group to k rows on the map side
+    before the shuffle, so a group's vocabulary never has to meet in one task.
+    """
+    w = Window.partitionBy("_group").orderBy(F.col("occurrences").desc(), F.col("word"))
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    best = F.max("occurrences").over(Window.partitionBy("_group"))
+    return top.withColumn("weight", F.col("occurrences") / best)
+
+
+def top_terms(df: DataFrame, stop_words: DataFrame, k: int = 60) -> DataFrame:
+    """Word-cloud data: the k most frequent content words per sentiment."""
+    counts = word_occurrences(df, "sentiment", "feedback", stop_words)
+    return top_k_words(counts, k).select(
+        F.col("_group").alias("sentiment"), "word", "occurrences", "rank", "weight"
+    )
+
+
+def risk_metrics(df: DataFrame, dim: str = "event_name") -> DataFrame:
+    """Per non-null entity: participants, mean rating, negative rate, mean confidence."""
+    scored = with_confidence(df)
+    return (
+        scored.where(F.col(dim).isNotNull())
+        .groupBy(F.col(dim).alias("entity"))
+        .agg(
+            F.count("student_name").alias("participants"),
+            F.avg("rating").alias("avg_rating"),
+            pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
+            F.avg("confidence").alias("avg_confidence"),
+        )
+    )
+
+
+def risk_ranking(df: DataFrame, dim: str = "event_name") -> DataFrame:
+    """Every entity with its risk score (0..100), highest first, ranked 1..n."""
+    metrics = risk_metrics(df, dim)
+    scaled = minmax_columns(
+        metrics,
+        {
+            "_n_neg": F.col("negative_rate"),
+            "_n_rating": F.lit(5.0) - F.col("avg_rating"),
+            "_n_conf": F.lit(100.0) - F.col("avg_confidence"),
+        },
+    )
+    scored = scaled.withColumn(
+        "risk_score",
+        F.col("_n_neg") * F.lit(0.5) + F.col("_n_rating") * F.lit(0.35) + F.col("_n_conf") * F.lit(0.15),
+    )
+    w = Window.orderBy(F.col("risk_score").desc(), F.col("entity"))
+    return scored.withColumn("rank", F.row_number().over(w)).select(
+        "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
+    )
+
+
+def risk_alerts(df: DataFrame, dim: str = "event_name", k: int = 8) -> DataFrame:
+    """The k highest-risk entities, drivers rounded to 2 dp after ranking."""
+    ranked = risk_ranking(df, dim).where(F.col("rank") <= k)
+    return ranked.select(
+        "rank",
+        "entity",
+        round_half_even("risk_score", 2).alias("risk_score"),
+        round_half_even("negative_rate", 2).alias("negative_rate"),
+        round_half_even("avg_rating", 2).alias("avg_rating"),
+        round_half_even("avg_confidence", 2).alias("avg_confidence"),
+        "participants",
+    )
+
+
+def signal_trend(df: DataFrame, dim: str = "event_name") -> DataFrame:
+    """Per non-null entity: participants, mean polarity and subjectivity, positive rate."""
+    return (
+        df.where(F.col(dim).isNotNull())
+        .groupBy(F.col(dim).alias("entity"))
+        .agg(
+            F.count("student_name").alias("participants"),
+            F.avg("polarity").alias("avg_polarity"),
+            F.avg("subjectivity").alias("avg_subjectivity"),
+            pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
+        )
+    )
+
+
+def college_theme_profile(signal: DataFrame) -> DataFrame:
+    """Per (college, theme): mentions, negative mentions and their share."""
+    mentions = _theme_mentions(signal.where(F.col("college").isNotNull()), "college")
+    return (
+        mentions.groupBy("college", "theme")
+        .agg(
+            F.count("*").alias("mentions"),
+            count_where(F.col("sentiment") == "Negative").alias("negative"),
+        )
+        .withColumn("negative_pct", pct(F.col("negative"), F.col("mentions")))
+    )
+
+
+def emotion_by_event(signal: DataFrame) -> DataFrame:
+    """Per (event, emotion) that occurs: responses and share of the event's rows."""
+    counts = (
+        signal.where(F.col("event_name").isNotNull())
+        .groupBy("event_name", "emotion")
+        .agg(F.count("*").alias("responses"))
+    )
+    per_event = F.sum("responses").over(Window.partitionBy("event_name"))
+    return counts.withColumn("share_pct", pct(F.col("responses"), per_event))
+
+
+def risk_all_dimensions(df: DataFrame) -> DataFrame:
+    """Risk tables for event, state and college in one job, each scaled and ranked on its own.
+
+    The slice is unpivoted to (dimension, entity) once, so the three entity
+    aggregates share one shuffle; bounds are per dimension.
+    """
+    scored = with_confidence(df)
+    keyed = scored.select(
+        "student_name",
+        "rating",
+        "sentiment",
+        "confidence",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(d).alias("dimension"), F.col(d).alias("entity"))
+                    for d in ("event_name", "state", "college")
+                ]
+            )
+        ),
+    ).where(F.col("entity").isNotNull())
+    metrics = keyed.groupBy("dimension", "entity").agg(
+        F.count("student_name").alias("participants"),
+        F.avg("rating").alias("avg_rating"),
+        pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
+        F.avg("confidence").alias("avg_confidence"),
+    )
+    drivers = {
+        "_n_neg": F.col("negative_rate"),
+        "_n_rating": F.lit(5.0) - F.col("avg_rating"),
+        "_n_conf": F.lit(100.0) - F.col("avg_confidence"),
+    }
+    filled = metrics
+    for name, expr in drivers.items():
+        filled = filled.withColumn(f"{name}__x", F.coalesce(expr, F.lit(0.0)))
+    bounds = filled.groupBy("dimension").agg(
+        *[F.min(f"{n}__x").alias(f"{n}__lo") for n in drivers],
+        *[F.max(f"{n}__x").alias(f"{n}__hi") for n in drivers],
+    )
+    joined = filled.join(F.broadcast(bounds), "dimension")
+
+    def scale(n: str):
+        x, lo, hi = F.col(f"{n}__x"), F.col(f"{n}__lo"), F.col(f"{n}__hi")
+        return F.when(hi == lo, F.lit(50.0)).otherwise((x - lo) / (hi - lo) * F.lit(100.0))
+
+    scored_rows = joined.withColumn(
+        "risk_score",
+        scale("_n_neg") * F.lit(0.5) + scale("_n_rating") * F.lit(0.35) + scale("_n_conf") * F.lit(0.15),
+    )
+    w = Window.partitionBy("dimension").orderBy(F.col("risk_score").desc(), F.col("entity"))
+    return scored_rows.withColumn("rank", F.row_number().over(w)).select(
+        "dimension", "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
+    )

@@ -1,0 +1,310 @@
+"""Participation, rating and revenue summaries over a slice of scored registrations.
+
+Grouped summaries drop null keys; whole-slice figures keep those rows.
+"Participants" counts non-null names (never distinct); "registrations"
+counts rows. Every aggregate combines partially before its shuffle, so a
+college holding a large share of rows costs no more than any other.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from festpulse.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+
+
+def _ordered_pos(df: DataFrame, *order, name: str = "pos") -> DataFrame:
+    """Number the rows of a small per-entity table 1..n in the given order."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def headline_kpis(df: DataFrame) -> DataFrame:
+    """One row: registrations, distinct colleges and states, mean rating, revenue, top event."""
+    return df.agg(
+        F.count("*").alias("registrations"),
+        F.count_distinct("college").alias("colleges"),
+        F.count_distinct("state").alias("states"),
+        F.avg("rating").alias("avg_rating"),
+        sum_or_zero("amount_paid").alias("revenue"),
+        F.mode("event_name", deterministic=True).alias("top_event"),
+    )
+
+
+def state_summary(df: DataFrame) -> DataFrame:
+    """Per non-null state: participants, distinct colleges and revenue."""
+    return (
+        df.where(F.col("state").isNotNull())
+        .groupBy("state")
+        .agg(
+            F.count("student_name").alias("participants"),
+            F.count_distinct("college").alias("colleges"),
+            sum_or_zero("amount_paid").alias("revenue"),
+        )
+    )
+
+
+def event_counts(df: DataFrame) -> DataFrame:
+    """Rows per non-null event, numbered largest first (ties by name)."""
+    counts = (
+        df.where(F.col("event_name").isNotNull())
+        .groupBy("event_name")
+        .agg(F.count("*").alias("registrations"))
+    )
+    return _ordered_pos(counts, F.col("registrations").desc(), F.col("event_name"))
+
+
+def rating_counts(df: DataFrame) -> DataFrame:
+    """(event, rating) -> responses: the compact input of the rating views."""
+    return (
+        df.where(F.col("event_name").isNotNull())
+        .groupBy("event_name", "rating")
+        .agg(F.count("*").alias("responses"))
+    )
+
+
+def rating_distribution(df: DataFrame) -> DataFrame:
+    """Per event and rating value: responses and their share of the event's rows."""
+    counts = rating_counts(df)
+    per_event = F.sum("responses").over(Window.partitionBy("event_name"))
+    return counts.withColumn("share_pct", pct(F.col("responses"), per_event))
+
+
+def rating_box_stats(df: DataFrame) -> DataFrame:
+    """Per event: linear-interpolation quartiles, 1.5 IQR whiskers and outlier count.
+
+    Works on (event, rating, count) rows rather than base rows: the quartiles
+    use `percentile` with a frequency column, and the whiskers come from a
+    join of those quartiles back to the same counts. Only the first
+    aggregation touches the base table.
+    """
+    counts = rating_counts(df)
+    quart = counts.groupBy("event_name").agg(
+        F.sum("responses").alias("responses"),
+        F.percentile(F.col("rating"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("responses")).alias("_q"),
+    ).select(
+        "event_name",
+        "responses",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
+    )
+    lo = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    hi = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    joined = counts.select("event_name", "rating", F.col("responses").alias("_n")).join(
+        quart, "event_name"
+    )
+    return joined.groupBy("event_name", "responses", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("rating") >= lo, F.col("rating"))).alias("lower_whisker"),
+        F.max(F.when(F.col("rating") <= hi, F.col("rating"))).alias("upper_whisker"),
+        F.coalesce(
+            F.sum(F.when((F.col("rating") < lo) | (F.col("rating") > hi), F.col("_n"))),
+            F.lit(0),
+        ).cast("bigint").alias("outliers"),
+    )
+
+
+FUNNEL_STAGES = ["Registered", "Gave Meaningful Feedback", "Rated 5 Stars"]
+
+
+def engagement_funnel(df: DataFrame) -> DataFrame:
+    """Three independent stage counts: all rows, feedback over 10 characters, rating exactly 5."""
+    counts = df.agg(
+        F.count("*").alias("s1"),
+        count_where(F.length("feedback") > 10).alias("s2"),
+        count_where(F.col("rating") == 5.0).alias("s3"),
+    )
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i + 1).alias("stage"),
+                        F.lit(label).alias("label"),
+                        F.col(f"s{i + 1}").alias("responses"),
+                    )
+                    for i, label in enumerate(FUNNEL_STAGES)
+                ]
+            )
+        )
+    )
+
+
+def revenue_by_event(df: DataFrame) -> DataFrame:
+    """Revenue per non-null event."""
+    return (
+        df.where(F.col("event_name").isNotNull())
+        .groupBy("event_name")
+        .agg(sum_or_zero("amount_paid").alias("revenue"))
+    )
+
+
+def revenue_by_event_type(df: DataFrame) -> DataFrame:
+    """Revenue per exact event type with its share of all types, 2 dp; 0 when the total is not positive."""
+    per_type = (
+        df.where(F.col("event_type").isNotNull())
+        .groupBy("event_type")
+        .agg(sum_or_zero("amount_paid").alias("revenue"))
+    )
+    total = F.sum("revenue").over(Window.partitionBy())
+    return per_type.withColumn(
+        "share_pct",
+        F.when(total > 0, round_half_even(F.col("revenue") / total * F.lit(100.0), 2)).otherwise(
+            F.lit(0.0)
+        ),
+    )
+
+
+def revenue_goal(df: DataFrame, goal: float = 150000.0) -> DataFrame:
+    """Revenue against a goal: capped progress percentage and a status label."""
+    g = F.lit(float(goal))
+    pct_col = (
+        F.least(F.col("revenue") / g * F.lit(100.0), F.lit(100.0))
+        if goal > 0
+        else F.lit(0.0)
+    )
+    return (
+        df.agg(sum_or_zero("amount_paid").alias("revenue"))
+        .select(g.alias("goal"), "revenue", pct_col.alias("pct"))
+        .withColumn(
+            "status",
+            F.when(F.col("pct") >= 80, F.lit("ON TARGET"))
+            .when(F.col("pct") >= 50, F.lit("PROGRESSING"))
+            .otherwise(F.lit("BELOW TARGET")),
+        )
+    )
+
+
+def top_colleges(df: DataFrame, k: int = 10) -> DataFrame:
+    """The k colleges with most rows, ties by name; a distributed top-k, then numbering of k rows."""
+    counts = (
+        df.where(F.col("college").isNotNull())
+        .groupBy("college")
+        .agg(F.count("*").alias("registrations"))
+    )
+    top = counts.orderBy(F.col("registrations").desc(), F.col("college")).limit(k)
+    return _ordered_pos(top, F.col("registrations").desc(), F.col("college"), name="rank").select(
+        "rank", "college", "registrations"
+    )
+
+
+def happiest_college(df: DataFrame) -> DataFrame:
+    """The college with the highest positive share (ties by name), with that share and its rows."""
+    per_college = (
+        df.where(F.col("college").isNotNull())
+        .groupBy("college")
+        .agg(
+            pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_pct"),
+            F.count("*").alias("registrations"),
+        )
+    )
+    return per_college.orderBy(F.col("positive_pct").desc(), F.col("college")).limit(1)
+
+
+def _cell_facts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Additive per-cell facts that coarser groupings can be summed from."""
+    return df.groupBy(*keys).agg(
+        F.count("*").alias("registrations"),
+        F.count("rating").alias("_rated"),
+        F.sum("rating").alias("_rating_sum"),
+        F.sum("amount_paid").alias("_revenue"),
+        count_where(F.col("sentiment") == "Negative").alias("_negative"),
+    )
+
+
+def _roll(cells: DataFrame, keys: list[str]) -> DataFrame:
+    return cells.groupBy(*keys).agg(
+        F.sum("registrations").alias("registrations"),
+        F.sum("_rated").alias("_rated"),
+        F.sum("_rating_sum").alias("_rating_sum"),
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_negative").alias("_negative"),
+    )
+
+
+def kpi_cube(df: DataFrame) -> DataFrame:
+    """Headline figures per (state, event), per state, per event and overall, from one pass.
+
+    Base rows are aggregated once to (state, event) cells, null keys
+    included; the coarser levels are sums of those cells, so a null state
+    still counts in its event's and the overall figures. The overall row is
+    a global aggregate and exists even for an empty slice.
+    """
+    cells = _cell_facts(df, ["state", "event_name"])
+    levels = [
+        ("state_event", ["state", "event_name"], cells.where(F.col("state").isNotNull() & F.col("event_name").isNotNull())),
+        ("state", ["state"], _roll(cells.where(F.col("state").isNotNull()), ["state"])),
+        ("event", ["event_name"], _roll(cells.where(F.col("event_name").isNotNull()), ["event_name"])),
+        ("all", [], _roll(cells, [])),
+    ]
+    out = None
+    for level, keys, facts in levels:
+        shaped = facts.select(
+            F.lit(level).alias("level"),
+            (F.col("state") if "state" in keys else F.lit(None).cast("string")).alias("state"),
+            (F.col("event_name") if "event_name" in keys else F.lit(None).cast("string")).alias("event_name"),
+            F.coalesce(F.col("registrations"), F.lit(0)).cast("bigint").alias("registrations"),
+            F.try_divide(F.col("_rating_sum"), F.col("_rated")).alias("avg_rating"),
+            F.coalesce(F.col("_revenue"), F.lit(0.0)).alias("revenue"),
+            pct(F.col("_negative"), F.col("registrations")).alias("negative_pct"),
+        )
+        out = shaped if out is None else out.unionByName(shaped)
+    return out
+
+
+def state_event_matrix(df: DataFrame) -> DataFrame:
+    """Registrations and revenue for every (state, event) pair that occurs, both non-null."""
+    return (
+        df.where(F.col("state").isNotNull() & F.col("event_name").isNotNull())
+        .groupBy("state", "event_name")
+        .agg(F.count("*").alias("registrations"), sum_or_zero("amount_paid").alias("revenue"))
+    )
+
+
+def event_scorecards(df: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per event: participation, sentiment mix, funnel stages, revenue and seat fill.
+
+    The slice is aggregated to one row per event first; only that small
+    result is joined to the catalogue (exact name match).
+    """
+    per_event = (
+        df.where(F.col("event_name").isNotNull())
+        .groupBy("event_name")
+        .agg(
+            F.count("*").alias("registrations"),
+            F.avg("rating").alias("avg_rating"),
+            count_where(F.col("sentiment") == "Positive").alias("positive"),
+            count_where(F.col("sentiment") == "Neutral").alias("neutral"),
+            count_where(F.col("sentiment") == "Negative").alias("negative"),
+            count_where(F.length("feedback") > 10).alias("meaningful_feedback"),
+            count_where(F.col("rating") == 5.0).alias("rated_5"),
+            sum_or_zero("amount_paid").alias("revenue"),
+        )
+    )
+    seats = catalogue.select("event_name", "capacity")
+    return per_event.join(seats, "event_name", "left").withColumn(
+        "fill_pct", pct(F.col("registrations"), F.col("capacity"))
+    )
+
+
+def catalogue_mismatches(df: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(event_name, event_type) pairs that miss the catalogue or disagree with its type, with row counts.
+
+    Rows are pre-aggregated to distinct pairs before the catalogue join, so
+    the join sees one row per pair, not per registration.
+    """
+    pairs = df.groupBy("event_name", "event_type").agg(F.count("*").alias("registrations"))
+    cat = catalogue.select(
+        F.col("event_name").alias("_cat_name"), F.col("event_type").alias("_cat_type")
+    )
+    joined = pairs.join(cat, pairs["event_name"] == cat["_cat_name"], "left")
+    reason = (
+        F.when(F.col("event_name").isNull(), F.lit("missing_event"))
+        .when(F.col("_cat_name").isNull(), F.lit("unknown_event"))
+        .when(~F.col("event_type").eqNullSafe(F.col("_cat_type")), F.lit("type_mismatch"))
+    )
+    return (
+        joined.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("event_name", "event_type", "reason", "registrations")
+    )

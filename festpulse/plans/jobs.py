@@ -1,0 +1,352 @@
+"""Runnable jobs: each takes a session and a data folder and returns a DataFrame.
+
+A data folder holds the input tables as `<name>.parquet`: `registrations`
+(raw export), `sentiment_lexicon`, `stop_words`, `fest_events` and, for the
+corpus jobs, `documents`. Every job reads whole tables; dashboard views run
+on the default slice (every rated row of the scored registration table).
+Jobs that publish a table write it under the session's checkpoint
+directory and return the table as read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from festpulse.operators import benchmark as bm
+from festpulse.operators import filters as fl
+from festpulse.operators import ingest as ig
+from festpulse.operators import reports as rp
+from festpulse.operators import signals as sg
+from festpulse.operators import summaries as sm
+from festpulse.plans.storage import run_folder
+from festpulse.schema import SCORED_COLUMNS
+from festpulse.sources import csv_io
+from festpulse.sources import tables as tb
+
+# ---------------------------------------------------------------- inputs
+
+
+def scored_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, current, scored registrations (one row per reg_id)."""
+    return ig.ingest_registrations(tb.read_registrations(spark, data_dir), tb.read_lexicon(spark, data_dir))
+
+
+def current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, current registrations without sentiment, for views that do not need it."""
+    return ig.current_registrations(tb.read_registrations(spark, data_dir))
+
+
+def scored_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.default_slice(scored_registrations(spark, data_dir))
+
+
+def unscored_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.default_slice(current_registrations(spark, data_dir))
+
+
+def signal_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.build_signal_table(scored_slice(spark, data_dir))
+
+
+def _write_parquet(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# ---------------------------------------------------------------- ingest and quality
+
+
+def ingest_registrations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the scored registration table and return it as stored."""
+    scored = scored_registrations(spark, data_dir).select(*SCORED_COLUMNS)
+    return _write_parquet(scored, out_path or run_folder(spark, "scored_registrations"))
+
+
+def score_feedback_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.score_feedback_versions(tb.read_registrations(spark, data_dir), tb.read_lexicon(spark, data_dir))
+
+
+def quarantine_bad_registrations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write rows with unreadable numbers to their own table; return that table."""
+    bad = ig.quarantine_bad_registrations(tb.read_registrations(spark, data_dir))
+    return _write_parquet(bad, out_path or run_folder(spark, "quarantine"))
+
+
+def registration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.registration_versions(tb.read_registrations(spark, data_dir))
+
+
+def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.column_quality_profile(tb.read_registrations(spark, data_dir))
+
+
+def catalogue_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.catalogue_mismatches(current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- filters and export
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fl.filter_options(current_registrations(spark, data_dir))
+
+
+def filter_coverage(spark: SparkSession, data_dir: str, spec: fl.FilterSpec = fl.DEFAULT_FILTER) -> DataFrame:
+    return fl.filter_coverage(scored_registrations(spark, data_dir), spec)
+
+
+def search_feedback(spark: SparkSession, data_dir: str, keyword: str = "late") -> DataFrame:
+    return fl.search_feedback(scored_slice(spark, data_dir), keyword)
+
+
+EXPORT_COLUMNS = [c for c in SCORED_COLUMNS if c not in ("registered_at", "received_at")]
+
+
+def export_filtered_slice(
+    spark: SparkSession,
+    data_dir: str,
+    spec: fl.FilterSpec = fl.DEFAULT_FILTER,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Write the filtered slice as a headed CSV folder, verify the read-back, return it typed.
+
+    The check compares row counts and then every value as text (nulls kept
+    apart from ''); any difference fails the job.
+    """
+    path = out_path or run_folder(spark, "export")
+    sliced = fl.apply_filters(scored_registrations(spark, data_dir), spec).select(*EXPORT_COLUMNS)
+    written = sliced.select([F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
+    csv_io.write_csv(written, path)
+    back = csv_io.read_csv_strings(spark, path, EXPORT_COLUMNS)
+    mismatched = written.exceptAll(back).count() + back.exceptAll(written).count()
+    if mismatched:
+        raise RuntimeError(f"CSV read-back differs from the slice in {mismatched} rows")
+    types = dict(sliced.dtypes)
+    return back.select([F.col(c).cast(types[c]).alias(c) for c in EXPORT_COLUMNS])
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.headline_kpis(unscored_slice(spark, data_dir))
+
+
+def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.state_summary(unscored_slice(spark, data_dir))
+
+
+def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.event_counts(unscored_slice(spark, data_dir))
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.rating_distribution(unscored_slice(spark, data_dir))
+
+
+def rating_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.rating_box_stats(unscored_slice(spark, data_dir))
+
+
+def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.engagement_funnel(unscored_slice(spark, data_dir))
+
+
+def revenue_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.revenue_by_event(unscored_slice(spark, data_dir))
+
+
+def revenue_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.revenue_by_event_type(unscored_slice(spark, data_dir))
+
+
+def revenue_goal(spark: SparkSession, data_dir: str, goal: float = 150000.0) -> DataFrame:
+    return sm.revenue_goal(unscored_slice(spark, data_dir), goal)
+
+
+def top_colleges(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return sm.top_colleges(unscored_slice(spark, data_dir), k)
+
+
+def happiest_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.happiest_college(scored_slice(spark, data_dir))
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.kpi_cube(scored_slice(spark, data_dir))
+
+
+def state_event_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.state_event_matrix(unscored_slice(spark, data_dir))
+
+
+def event_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.event_scorecards(scored_slice(spark, data_dir), tb.read_fest_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- signals
+
+
+def tag_feedback_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.tag_feedback_emotion(unscored_slice(spark, data_dir))
+
+
+def tag_feedback_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.tag_feedback_themes(unscored_slice(spark, data_dir))
+
+
+def score_signal_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.score_signal_confidence(scored_slice(spark, data_dir))
+
+
+def build_signal_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the signal table of the default slice and return it as stored."""
+    return _write_parquet(signal_slice(spark, data_dir), out_path or run_folder(spark, "signal_table"))
+
+
+def emotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.emotion_counts(sg.with_signal_columns(unscored_slice(spark, data_dir)))
+
+
+def theme_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.theme_sentiment_matrix(sg.with_signal_columns(scored_slice(spark, data_dir)))
+
+
+def confidence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.confidence_distribution(scored_slice(spark, data_dir))
+
+
+def average_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.average_confidence(scored_slice(spark, data_dir))
+
+
+def sentiment_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.sentiment_signal(scored_slice(spark, data_dir))
+
+
+def event_sentiment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.event_sentiment_matrix(scored_slice(spark, data_dir))
+
+
+def top_terms(spark: SparkSession, data_dir: str, k: int = 60) -> DataFrame:
+    return sg.top_terms(scored_slice(spark, data_dir), tb.read_stop_words(spark, data_dir), k)
+
+
+def risk_metrics(spark: SparkSession, data_dir: str, dim: str = "event_name") -> DataFrame:
+    return sg.risk_metrics(scored_slice(spark, data_dir), dim)
+
+
+def risk_ranking(spark: SparkSession, data_dir: str, dim: str = "event_name") -> DataFrame:
+    return sg.risk_ranking(scored_slice(spark, data_dir), dim)
+
+
+def risk_alerts(spark: SparkSession, data_dir: str, dim: str = "event_name", k: int = 8) -> DataFrame:
+    return sg.risk_alerts(scored_slice(spark, data_dir), dim, k)
+
+
+def risk_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.risk_all_dimensions(scored_slice(spark, data_dir))
+
+
+def signal_trend(spark: SparkSession, data_dir: str, dim: str = "event_name") -> DataFrame:
+    return sg.signal_trend(scored_slice(spark, data_dir), dim)
+
+
+def college_theme_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.college_theme_profile(sg.with_signal_columns(scored_slice(spark, data_dir)))
+
+
+def emotion_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.emotion_by_event(sg.with_signal_columns(unscored_slice(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- benchmark
+
+
+def benchmark_metrics(spark: SparkSession, data_dir: str, dim: str = "college") -> DataFrame:
+    return bm.benchmark_metrics(scored_slice(spark, data_dir), dim)
+
+
+def benchmark_ranking(
+    spark: SparkSession, data_dir: str, dim: str = "college", weights: bm.Weights = bm.DEFAULT_WEIGHTS
+) -> DataFrame:
+    return bm.benchmark_ranking(scored_slice(spark, data_dir), dim, weights)
+
+
+def benchmark_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    dim: str = "college",
+    weights: bm.Weights = bm.DEFAULT_WEIGHTS,
+    top_n: int = 10,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Write the top-N scorecard table and return it as stored."""
+    card = bm.benchmark_scorecard(scored_slice(spark, data_dir), dim, weights, top_n)
+    return _write_parquet(card, out_path or run_folder(spark, "scorecard"))
+
+
+def benchmark_headline(spark: SparkSession, data_dir: str, dim: str = "college") -> DataFrame:
+    return bm.benchmark_headline(scored_slice(spark, data_dir), dim)
+
+
+def benchmark_profiles(spark: SparkSession, data_dir: str, dim: str = "college", top_n: int = 10) -> DataFrame:
+    return bm.benchmark_profiles(scored_slice(spark, data_dir), dim, bm.DEFAULT_WEIGHTS, top_n)
+
+
+def benchmark_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bm.benchmark_all_dimensions(scored_slice(spark, data_dir))
+
+
+def benchmark_weight_sweep(spark: SparkSession, data_dir: str, dim: str = "college") -> DataFrame:
+    return bm.benchmark_weight_sweep(scored_slice(spark, data_dir), dim)
+
+
+def benchmark_findings(spark: SparkSession, data_dir: str, dim: str = "college", top_n: int = 10) -> DataFrame:
+    return rp.benchmark_findings(scored_slice(spark, data_dir), dim, bm.DEFAULT_WEIGHTS, top_n)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def signal_brief(spark: SparkSession, data_dir: str, dim: str = "event_name") -> DataFrame:
+    return rp.signal_brief(scored_slice(spark, data_dir), dim)
+
+
+def insight_top_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "top_event")
+
+
+def insight_state_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "state_reach")
+
+
+def insight_negative_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "negative_alert")
+
+
+def insight_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "rating_gap")
+
+
+def insight_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "revenue_concentration")
+
+
+def insight_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "group_share")
+
+
+def insight_college_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.single_insight(scored_slice(spark, data_dir), "college_diversity")
+
+
+def insight_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the insight report table and return it as stored."""
+    report = rp.insight_report(scored_slice(spark, data_dir))
+    return _write_parquet(report, out_path or run_folder(spark, "insight_report"))
+
+
+def insight_report_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.insight_report_by_state(scored_slice(spark, data_dir))

@@ -1,0 +1,61 @@
+"""Headed CSV export of a slice, and reading such a folder back.
+
+Quotes are doubled inside quoted fields, every field is quoted when it
+needs to be, multi-line values stay inside their quotes, and white space
+is kept. A null is written as an empty unquoted field while '' is written
+as a quoted empty string, so the two stay distinguishable on read-back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Stands for a quoted empty field while reading, so that it is not taken for
+# the unquoted empty field that means null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write `df` as a headed CSV folder at `path`."""
+    (
+        df.write.mode(mode)
+        .options(**_CSV_OPTIONS)
+        .option("quoteAll", "false")
+        .option("emptyValue", '""')
+        .option("nullValue", "")
+        .csv(path)
+    )
+
+
+def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read a headed CSV folder back with every column as a string.
+
+    Empty unquoted fields come back as null and quoted empty fields as ''.
+    `multiLine` keeps quoted newlines inside their field; it also stops a
+    single file from being split, so large exports should be written as many
+    part files (one per task, as Spark does by default).
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = (
+        spark.read.schema(schema)
+        .options(**_CSV_OPTIONS)
+        .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    # A quoted empty field arrives as the marker; turn it back into ''.
+    return raw.select(
+        [F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
+    )
