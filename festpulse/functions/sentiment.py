@@ -11,7 +11,8 @@ Rules, applied to the lower-cased text:
 * a `negator` just before the word, or just before that intensifier,
   multiplies p by -0.5;
 * polarity and subjectivity are the means over scored words (0 and 0 when
-  there are none), rounded half to even to 4 decimals;
+  there are none), summed exactly as decimals and rounded half to even to
+  4 decimals;
 * the label uses the unrounded mean polarity: above 0.05 Positive, below
   -0.05 Negative, otherwise Neutral.
 
@@ -21,8 +22,10 @@ Two physical strategies give the same values:
   and each text is scored by higher-order array functions inside the
   projection. No shuffle of the (large) text table at all.
 * `join`: for a lexicon too large to broadcast, tokens are exploded with
-  their positions, joined with the lexicon, and the per-text sums are
-  aggregated back by key. It needs a unique key.
+  their position and two predecessors, joined with the lexicon, and the
+  scored words are folded back per text in text order. It needs a unique
+  key; when the input is already hash-partitioned by it, as the current
+  registration table is after deduplication, no further shuffle is added.
 
 `score_sentiment` picks `map` when the lexicon has at most
 `max_broadcast_words` entries, else `join`.
@@ -43,7 +46,8 @@ NEGATION_FACTOR = -0.5
 # 200k short words is a few MB, well inside a broadcast.
 MAX_BROADCAST_WORDS = 200_000
 
-_LEX_MAP = "_sentiment_lexicon_map"
+_LEX_MAP = "_sentiment_lexicon_buckets"
+LEXICON_BUCKETS = 1024
 
 
 def sentiment_label(polarity: Column) -> Column:
@@ -61,17 +65,33 @@ def sentiment_tokens(text: Column) -> Column:
     )
 
 
-def lexicon_map_frame(lexicon: DataFrame) -> DataFrame:
-    """Fold the lexicon into one row holding map<word, struct<kind, polarity, subjectivity, intensity>>."""
-    entry = F.struct(
-        F.col("word"),
-        F.struct("kind", "polarity", "subjectivity", "intensity"),
+def lexicon_map_frame(lexicon: DataFrame, buckets: int = LEXICON_BUCKETS) -> DataFrame:
+    """Fold the lexicon into one row: an array of `buckets` small maps, word -> entry.
+
+    A word lives in bucket pmod(hash(word), buckets). Looking a token up
+    hashes it once and searches one small map, instead of comparing it with
+    every lexicon word (a Spark map lookup compares keys one by one).
+    """
+    entry = F.struct(F.col("word"), F.struct("kind", "polarity", "subjectivity", "intensity"))
+    per_bucket = (
+        lexicon.where(F.col("word").isNotNull())
+        .groupBy(F.pmod(F.hash("word"), F.lit(buckets)).alias("_b"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
     )
-    return lexicon.where(F.col("word").isNotNull()).agg(
-        F.map_from_entries(F.collect_list(entry)).alias(_LEX_MAP)
+    by_bucket = per_bucket.agg(F.map_from_entries(F.collect_list(F.struct("_b", "_m"))).alias("_bm"))
+    return by_bucket.select(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.try_element_at(F.col("_bm"), i)
+        ).alias(_LEX_MAP)
     )
 
 
+def lexicon_entry(token: Column, buckets: int = LEXICON_BUCKETS) -> Column:
+    """The lexicon entry of a token (null when it is not a lexicon word)."""
+    bucket = F.element_at(F.col(_LEX_MAP), F.pmod(F.hash(token), F.lit(buckets)) + 1)
+    return F.try_element_at(bucket, token)
+
+
 def _word_scores(infos: Column) -> Column:
     """Per token: struct(p, s) for a scored word after intensifier and negator, else null."""
 
@@ -79,7 +99,7 @@ def _word_scores(infos: Column) -> Column:
         prev1 = F.get(infos, i - 1)
         prev2 = F.get(infos, i - 2)
         intensified = F.coalesce(prev1["kind"] == "intensifier", F.lit(False))
-        factor = prev1["intensity"]
+        factor = F.coalesce(prev1["intensity"], F.lit(1.0))
         p_int = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), info["polarity"] * factor))
         s_int = F.greatest(F.lit(0.0), F.least(F.lit(1.0), info["subjectivity"] * factor))
         p1 = F.when(intensified, p_int).otherwise(info["polarity"])
@@ -96,79 +116,120 @@ def _word_scores(infos: Column) -> Column:
     return F.filter(F.transform(infos, score), lambda x: x.isNotNull())
 
 
-def _finish(df: DataFrame, n: str, sum_p: str, sum_s: str) -> DataFrame:
-    mean_p = F.when(F.col(n) > 0, F.col(sum_p) / F.col(n)).otherwise(F.lit(0.0))
-    mean_s = F.when(F.col(n) > 0, F.col(sum_s) / F.col(n)).otherwise(F.lit(0.0))
+def _exact_mean(total: str, count: str) -> Column:
+    n = F.col(count)
+    return F.when(n > 0, F.col(total).cast("decimal(30,18)") / n.cast("decimal(10,0)")).otherwise(
+        F.lit(0).cast("decimal(30,18)")
+    )
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    """Means from exact decimal sums: the label compares the exact mean, rounding is half-even on it.
+
+    A word whose lexicon score is missing is left out of that score's mean
+    only, as SQL AVG does.
+    """
+    mean_p = _exact_mean("_sum_p", "_n_p")
+    mean_s = _exact_mean("_sum_s", "_n_s")
     return (
         df.withColumn("sentiment", sentiment_label(mean_p))
-        .withColumn("polarity", round_half_even(mean_p, 4))
-        .withColumn("subjectivity", round_half_even(mean_s, 4))
-        .drop(n, sum_p, sum_s)
+        .withColumn("polarity", F.bround(mean_p, 4).cast("double"))
+        .withColumn("subjectivity", F.bround(mean_s, 4).cast("double"))
+        .drop("_sum_p", "_sum_s", "_n_p", "_n_s")
     )
 
 
+# Word scores are summed as decimals, so a mean that is exactly 0.05 stays
+# exactly 0.05 whatever the summation order.
+_EXACT = "decimal(38,18)"
+
+
+def _exact_sum(arr: str, field: str) -> Column:
+    zero = F.lit(0).cast(_EXACT)
+    return F.aggregate(
+        arr, zero, lambda acc, x: (acc + F.coalesce(x[field].cast(_EXACT), F.lit(0).cast(_EXACT))).cast(_EXACT)
+    )
+
+
+def _present(arr: str, field: str) -> Column:
+    return F.size(F.filter(arr, lambda x: x[field].isNotNull()))
+
+
 def score_with_map(df: DataFrame, lexicon: DataFrame, text_col: str = "feedback") -> DataFrame:
     """Score with a broadcast one-row lexicon map and array functions (no shuffle)."""
     lex = F.broadcast(lexicon_map_frame(lexicon))
     # Each step is its own column: the next step reads it several times, and
     # a separate projection keeps Spark from re-deriving it per reference.
-    infos = F.transform(
-        sentiment_tokens(F.col(text_col)), lambda t: F.try_element_at(F.col(_LEX_MAP), t)
-    )
+    infos = F.transform(sentiment_tokens(F.col(text_col)), lambda t: lexicon_entry(t))
     joined = df.crossJoin(lex).withColumn("_infos", infos)
-    zero = F.lit(0.0)
     with_sums = joined.withColumn("_scores", _word_scores(F.col("_infos"))).select(
         *[F.col(c) for c in df.columns],
-        F.size("_scores").alias("_n"),
-        F.aggregate("_scores", zero, lambda acc, x: acc + x["p"]).alias("_sum_p"),
-        F.aggregate("_scores", zero, lambda acc, x: acc + x["s"]).alias("_sum_s"),
+        _present("_scores", "p").alias("_n_p"),
+        _present("_scores", "s").alias("_n_s"),
+        _exact_sum("_scores", "p").alias("_sum_p"),
+        _exact_sum("_scores", "s").alias("_sum_s"),
     )
-    return _finish(with_sums, "_n", "_sum_p", "_sum_s")
+    return _finish(with_sums)
 
 
-def score_with_join(
-    df: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "feedback"
-) -> DataFrame:
-    """Score by exploding tokens and joining the lexicon; for lexicons too big to broadcast."""
-    lex = lexicon.select("word", "kind", "polarity", "subjectivity", "intensity")
-    toks = df.select(*key_cols, sentiment_tokens(F.col(text_col)).alias("_toks"))
-    exploded = toks.select(
-        *key_cols,
-        F.posexplode("_toks").alias("_pos", "_tok"),
-        "_toks",
-    ).select(
+def word_scores(df: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "feedback") -> DataFrame:
+    """One row per scored word: key, position, and p and s after intensifier and negator."""
+    toks = sentiment_tokens(F.col(text_col))
+    # Predecessors are shifted copies of the token array, zipped before the
+    # explode, so each exploded row carries two strings, not the whole array.
+    shifted = df.select(*key_cols, toks.alias("_t")).select(
         *key_cols,
-        "_tok",
-        F.get("_toks", F.col("_pos") - 1).alias("_prev1"),
-        F.get("_toks", F.col("_pos") - 2).alias("_prev2"),
+        F.arrays_zip(
+            F.col("_t").alias("tok"),
+            F.concat(F.array(F.lit(None).cast("string")), F.slice("_t", 1, F.greatest(F.size("_t") - 1, F.lit(0)))).alias("prev1"),
+            F.concat(
+                F.array(F.lit(None).cast("string"), F.lit(None).cast("string")),
+                F.slice("_t", 1, F.greatest(F.size("_t") - 2, F.lit(0))),
+            ).alias("prev2"),
+        ).alias("_z"),
     )
-    words = lex.where(F.col("kind") == "word").select(
-        F.col("word").alias("_tok"), "polarity", "subjectivity"
+    exploded = shifted.select(*key_cols, F.posexplode("_z").alias("pos", "_e")).select(
+        *key_cols, "pos", F.col("_e.tok").alias("tok"), F.col("_e.prev1").alias("prev1"), F.col("_e.prev2").alias("prev2")
     )
+    lex = lexicon.select("word", "kind", "polarity", "subjectivity", "intensity")
+    words = lex.where(F.col("kind") == "word").select(F.col("word").alias("tok"), "polarity", "subjectivity")
     modifiers = lex.where(F.col("kind").isin("intensifier", "negator"))
-    m1 = modifiers.select(
-        F.col("word").alias("_prev1"), F.col("kind").alias("_k1"), F.col("intensity").alias("_f1")
-    )
-    m2 = modifiers.select(F.col("word").alias("_prev2"), F.col("kind").alias("_k2"))
-    hits = exploded.join(words, "_tok").join(m1, "_prev1", "left").join(m2, "_prev2", "left")
+    m1 = modifiers.select(F.col("word").alias("prev1"), F.col("kind").alias("_k1"), F.col("intensity").alias("_f1"))
+    m2 = modifiers.select(F.col("word").alias("prev2"), F.col("kind").alias("_k2"))
+    hits = exploded.join(words, "tok").join(m1, "prev1", "left").join(m2, "prev2", "left")
     intensified = F.coalesce(F.col("_k1") == "intensifier", F.lit(False))
     p1 = F.when(
-        intensified,
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("polarity") * F.col("_f1"))),
+        intensified, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("polarity") * F.coalesce(F.col("_f1"), F.lit(1.0))))
     ).otherwise(F.col("polarity"))
     s1 = F.when(
-        intensified,
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("subjectivity") * F.col("_f1"))),
+        intensified, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("subjectivity") * F.coalesce(F.col("_f1"), F.lit(1.0))))
     ).otherwise(F.col("subjectivity"))
     negated = F.when(intensified, F.coalesce(F.col("_k2") == "negator", F.lit(False))).otherwise(
         F.coalesce(F.col("_k1") == "negator", F.lit(False))
     )
     p = F.when(negated, p1 * F.lit(NEGATION_FACTOR)).otherwise(p1)
-    sums = hits.groupBy(*key_cols).agg(
-        F.count("*").alias("_n"), F.sum(p).alias("_sum_p"), F.sum(s1).alias("_sum_s")
+    return hits.select(*key_cols, "pos", p.alias("p"), s1.alias("s"))
+
+
+def score_with_join(
+    df: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "feedback"
+) -> DataFrame:
+    """Score by exploding tokens and joining the lexicon; for lexicons too big to broadcast."""
+    scored = word_scores(df, lexicon, key_cols, text_col)
+    # Fold each text's scored words in text order: the same sums, bit for
+    # bit, whatever order the rows arrive in.
+    ordered = scored.groupBy(*key_cols).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "p", "s"))).alias("_w")
+    )
+    sums = ordered.select(
+        *key_cols,
+        _present("_w", "p").alias("_n_p"),
+        _present("_w", "s").alias("_n_s"),
+        _exact_sum("_w", "p").alias("_sum_p"),
+        _exact_sum("_w", "s").alias("_sum_s"),
     )
-    joined = df.join(sums, key_cols, "left").fillna(0, subset=["_n", "_sum_p", "_sum_s"])
-    return _finish(joined, "_n", "_sum_p", "_sum_s")
+    joined = df.join(sums, key_cols, "left").fillna(0, subset=["_n_p", "_n_s", "_sum_p", "_sum_s"])
+    return _finish(joined)
 
 
 def score_sentiment(
