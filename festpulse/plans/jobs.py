@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from festpulse.operators import approx as ax
 from festpulse.operators import benchmark as bm
+from festpulse.operators import documents as dc
 from festpulse.operators import filters as fl
 from festpulse.operators import ingest as ig
 from festpulse.operators import reports as rp
 from festpulse.operators import signals as sg
 from festpulse.operators import summaries as sm
 from festpulse.plans.storage import run_folder
+from festpulse.streaming import registrations as st
+from festpulse.streaming import views as sv
 from festpulse.schema import SCORED_COLUMNS
 from festpulse.sources import csv_io
 from festpulse.sources import tables as tb
@@ -350,3 +354,80 @@ def insight_report(spark: SparkSession, data_dir: str, out_path: str | None = No
 
 def insight_report_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.insight_report_by_state(scored_slice(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate views
+
+
+def approx_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_headline_kpis(unscored_slice(spark, data_dir))
+
+
+def approx_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_state_summary(unscored_slice(spark, data_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ax.approx_rating_quantiles(unscored_slice(spark, data_dir))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 60) -> DataFrame:
+    return ax.approx_top_terms(scored_slice(spark, data_dir), tb.read_stop_words(spark, data_dir), k)
+
+
+# ---------------------------------------------------------------- other corpora
+
+
+def document_signal_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dc.document_signal_tags(tb.read_table(spark, data_dir, "documents"))
+
+
+def document_top_terms(spark: SparkSession, data_dir: str, k: int = 60) -> DataFrame:
+    return dc.document_top_terms(
+        tb.read_table(spark, data_dir, "documents"), tb.read_stop_words(spark, data_dir), k
+    )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_current_registrations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the registrations into the current-version table until caught up; return the table.
+
+    `root` holds the table and its checkpoint; running again with the same
+    root resumes from the checkpoint and only merges rows not yet read.
+    """
+    root = root or run_folder(spark, "stream_current")
+    stream = st.registration_stream(spark, tb.table_path(data_dir, "registrations"))
+    query = st.start_current_table(stream, tb.read_lexicon(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return st.read_current_table(spark, f"{root}/table")
+
+
+def stream_event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.event_kpis(stream_current_registrations(spark, data_dir))
+
+
+def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.hourly_sentiment(stream_current_registrations(spark, data_dir))
+
+
+def stream_negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.negative_spikes(stream_current_registrations(spark, data_dir))
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str, goal: float = 150000.0) -> DataFrame:
+    return sv.daily_revenue(stream_current_registrations(spark, data_dir), goal)
+
+
+def stream_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sv.signal_table(stream_current_registrations(spark, data_dir))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the late-arrival monitor over the raw stream until caught up; return its result."""
+    root = root or run_folder(spark, "stream_late")
+    stream = st.registration_stream(spark, tb.table_path(data_dir, "registrations"))
+    query = st.start_late_arrival_monitor(stream, f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return st.read_late_arrivals(spark, f"{root}/table")

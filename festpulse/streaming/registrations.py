@@ -1,0 +1,114 @@
+"""Registrations read as a stream: the current-version table and its live views.
+
+Each micro-batch of raw rows is cleaned, reduced to its latest version per
+`reg_id`, scored, and written to its own folder `batch_id=<n>` of a
+versioned table. A replayed batch (after a failure or restart) rewrites
+exactly that folder with the same rows, so nothing is lost or counted
+twice; the streaming checkpoint records which batches are done.
+
+The current table is the latest version per `reg_id` across all batch
+folders (merge on read): a correction in a later batch supersedes the
+stored row, an exact copy or an older version changes nothing, and a late
+row is merged like any other. Views such as per-event KPIs are computed
+from the current table, so after every committed batch they equal the batch
+result over the rows read so far.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from festpulse.operators.ingest import ingest_registrations, latest_versions
+from festpulse.schema import RAW_REGISTRATIONS, SCORED_COLUMNS
+
+
+def registration_stream(
+    spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw registrations as a stream of Parquet files, in arrival (file) order.
+
+    `source_path` is normally a folder that new files land in. A single
+    local file is streamed through its folder, restricted to that file name.
+    """
+    reader = spark.readStream.schema(RAW_REGISTRATIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(source_path):
+        folder, name = os.path.split(source_path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(source_path)
+
+
+def start_current_table(
+    stream: DataFrame,
+    lexicon: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start merging the stream into the versioned current-version table."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = ingest_registrations(batch, lexicon).select(*SCORED_COLUMNS)
+        scored.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+
+    writer = (
+        stream.writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current version of every registration merged so far."""
+    log = spark.read.parquet(table_path)
+    return latest_versions(log).select(*SCORED_COLUMNS)
+
+
+def start_late_arrival_monitor(
+    stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Per arrival day: rows, rows more than 24 hours late, late share and longest delay.
+
+    A streaming aggregation over every raw row (copies and old versions
+    included); its state is one row per day in the checkpoint. Each batch
+    writes the full, small result as a snapshot folder `batch_id=<n>`.
+    """
+    delay_sec = F.unix_micros("received_at") - F.unix_micros("registered_at")
+    per_day = stream.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(delay_sec > F.lit(24 * 3600 * 1_000_000)).alias("late"),
+        F.max(delay_sec / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours"),
+    )
+
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+
+    writer = (
+        per_day.writeStream.outputMode("complete")
+        .foreachBatch(write_snapshot)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_late_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest snapshot of the late-arrival monitor."""
+    snaps = spark.read.parquet(table_path)
+    last = snaps.agg(F.max("batch_id").alias("batch_id"))
+    return (
+        snaps.join(last, "batch_id")
+        .select(
+            "day",
+            "rows",
+            "late",
+            (F.col("late") * F.lit(100.0) / F.col("rows")).alias("late_pct"),
+            "max_delay_hours",
+        )
+    )
