@@ -35,8 +35,12 @@ def _finding(seq: int, code: Column, subject: Column, other: Column, value: Colu
     )
 
 
-_NULL_S = F.lit(None).cast("string")
-_NULL_D = F.lit(None).cast("double")
+def _null_s() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _null_d() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _fmt(pattern: str, *cols: Column) -> Column:
@@ -134,7 +138,7 @@ def _n() -> Column:
 def top_event_finding(seq: int = 1) -> Column:
     share = pct(F.col("top_event_rows"), _n())
     return _finding(
-        seq, F.lit("top_event"), F.col("top_event"), _NULL_S, share, F.col("top_event_rows").cast("double"),
+        seq, F.lit("top_event"), F.col("top_event"), _null_s(), share, F.col("top_event_rows").cast("double"),
         F.when(F.col("top_event").isNull(), F.lit("No event names in this slice."))
         .otherwise(_fmt("%s draws the most registrations: %.0f%% of the slice.", F.col("top_event"), share)),
     )
@@ -166,7 +170,7 @@ def negative_alert_finding(seq: int = 3, threshold: float = NEGATIVE_THRESHOLD)
         seq,
         F.when(alert, F.lit("negative_alert")).otherwise(F.lit("healthy")),
         F.when(alert, F.col("neg_event")),
-        _NULL_S,
+        _null_s(),
         share,
         F.when(alert, F.col("neg_event_count").cast("double")),
         F.when(alert, _fmt("Negative feedback is %.0f%%, above %.0f%%; review %s first.", share,
@@ -197,9 +201,9 @@ def rating_gap_finding(seq: int = 4) -> Column:
 def revenue_concentration_finding(seq: int = 5) -> Column:
     total = F.col("total_revenue")
     share = F.when(total > 0, F.col("top_rev") / total * F.lit(100.0)).otherwise(F.lit(0.0))
-    share = F.when(F.col("top_rev_event").isNull() & (total > 0), _NULL_D).otherwise(share)
+    share = F.when(F.col("top_rev_event").isNull() & (total > 0), _null_d()).otherwise(share)
     return _finding(
-        seq, F.lit("revenue_concentration"), F.col("top_rev_event"), _NULL_S, share, total,
+        seq, F.lit("revenue_concentration"), F.col("top_rev_event"), _null_s(), share, total,
         _fmt("Revenue totals %,.0f; %s earns the most (%.0f%%).", total,
              F.coalesce(F.col("top_rev_event"), F.lit("no named event")), F.coalesce(share, F.lit(0.0))),
     )
@@ -209,8 +213,8 @@ def group_share_finding(seq: int = 6) -> Column:
     share = F.coalesce(pct(F.col("group_rows"), _n()), F.lit(0.0))
     lean = share > F.lit(GROUP_SHARE_THRESHOLD)
     return _finding(
-        seq, F.when(lean, F.lit("lean_group")).otherwise(F.lit("encourage_teams")), _NULL_S, _NULL_S,
-        share, _NULL_D,
+        seq, F.when(lean, F.lit("lean_group")).otherwise(F.lit("encourage_teams")), _null_s(), _null_s(),
+        share, _null_d(),
         F.when(lean, _fmt("Group formats make up %.0f%% of registrations; plan for teams.", share))
         .otherwise(_fmt("Group formats make up %.0f%%; more team events could widen reach.", share)),
     )
@@ -220,7 +224,7 @@ def college_diversity_finding(seq: int = 7) -> Column:
     distinct = F.coalesce(F.col("n_colleges"), F.lit(0))
     index = pct(distinct, _n())
     return _finding(
-        seq, F.lit("college_diversity"), F.col("top_college"), _NULL_S, index, distinct.cast("double"),
+        seq, F.lit("college_diversity"), F.col("top_college"), _null_s(), index, distinct.cast("double"),
         _fmt("%d colleges took part; %s sent the most; diversity index %.1f.", distinct,
              F.coalesce(F.col("top_college"), F.lit("none")), F.coalesce(index, F.lit(0.0))),
     )
@@ -244,7 +248,7 @@ def single_insight(df: DataFrame, name: str) -> DataFrame:
 
 
 def _no_data(seq: int = 1) -> Column:
-    return _finding(seq, F.lit("no_data"), _NULL_S, _NULL_S, _NULL_D, _NULL_D,
+    return _finding(seq, F.lit("no_data"), _null_s(), _null_s(), _null_d(), _null_d(),
                     F.lit("No registrations match the current filters."))
 
 
@@ -291,16 +295,16 @@ def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
     high = pct(F.col("high"), _n())
     neg = pct(F.col("negative"), _n())
     five = F.array(
-        _finding(1, F.lit("top_emotion"), F.col("top_emotion"), _NULL_S, F.col("top_emotion_rows"), _NULL_D,
+        _finding(1, F.lit("top_emotion"), F.col("top_emotion"), _null_s(), F.col("top_emotion_rows"), _null_d(),
                  _fmt("%s is the most common emotion (%d responses).", F.col("top_emotion"), F.col("top_emotion_rows"))),
-        _finding(2, F.lit("high_confidence"), _NULL_S, _NULL_S, high, _NULL_D,
+        _finding(2, F.lit("high_confidence"), _null_s(), _null_s(), high, _null_d(),
                  _fmt("%.1f%% of responses carry a high-confidence signal.", high)),
-        _finding(3, F.lit("negative"), _NULL_S, _NULL_S, neg, F.lit(NEGATIVE_THRESHOLD),
+        _finding(3, F.lit("negative"), _null_s(), _null_s(), neg, F.lit(NEGATIVE_THRESHOLD),
                  _fmt("Negative share is %.1f%% against a review threshold of 15%%.", neg)),
-        _finding(4, F.lit("riskiest"), F.col("riskiest"), _NULL_S, F.col("risk_score"), _NULL_D,
+        _finding(4, F.lit("riskiest"), F.col("riskiest"), _null_s(), F.col("risk_score"), _null_d(),
                  _fmt("Highest risk: %s (score %.2f).", F.coalesce(F.col("riskiest"), F.lit("none")),
                       F.coalesce(F.col("risk_score"), F.lit(0.0)))),
-        _finding(5, F.lit("top_performer"), F.col("performer"), _NULL_S, F.col("performer_rate"), _NULL_D,
+        _finding(5, F.lit("top_performer"), F.col("performer"), _null_s(), F.col("performer_rate"), _null_d(),
                  _fmt("Top signal performer: %s (%.1f%% positive).", F.coalesce(F.col("performer"), F.lit("none")),
                       F.coalesce(F.col("performer_rate"), F.lit(0.0)))),
     )
@@ -338,25 +342,25 @@ def benchmark_findings(
     several = F.col("k") >= 2
     gap = F.col("leader_score") - F.col("last_score")
     six = F.array(
-        _finding(1, F.lit("leader"), F.col("leader"), _NULL_S, F.col("leader_score"),
+        _finding(1, F.lit("leader"), F.col("leader"), _null_s(), F.col("leader_score"),
                  F.col("leader_participants"),
                  _fmt("%s leads with a score of %.2f and %d participants.", F.col("leader"),
                       F.col("leader_score"), F.col("leader_participants"))),
         _finding(2, F.when(several, F.lit("laggard")).otherwise(F.lit("single_entity")),
-                 F.when(several, F.col("last")), _NULL_S, F.when(several, F.col("last_score")),
+                 F.when(several, F.col("last")), _null_s(), F.when(several, F.col("last_score")),
                  F.when(several, gap),
                  F.when(several, _fmt("%s trails at %.2f, %.2f points behind the leader.", F.col("last"),
                                       F.col("last_score"), gap))
                  .otherwise(F.lit("Only one entity is ranked, so there is no gap to report."))),
-        _finding(3, F.lit("best_rating"), F.col("rating_entity"), _NULL_S, F.col("rating_value"), _NULL_D,
+        _finding(3, F.lit("best_rating"), F.col("rating_entity"), _null_s(), F.col("rating_value"), _null_d(),
                  _fmt("%s has the best mean rating (%.2f).", F.col("rating_entity"), F.col("rating_value"))),
-        _finding(4, F.lit("best_positive"), F.col("positive_entity"), _NULL_S, F.col("positive_value"), _NULL_D,
+        _finding(4, F.lit("best_positive"), F.col("positive_entity"), _null_s(), F.col("positive_value"), _null_d(),
                  _fmt("%s has the most positive feedback (%.1f%%).", F.col("positive_entity"), F.col("positive_value"))),
-        _finding(5, F.lit("largest_revenue"), F.col("revenue_entity"), _NULL_S, F.col("revenue_share"),
+        _finding(5, F.lit("largest_revenue"), F.col("revenue_entity"), _null_s(), F.col("revenue_share"),
                  F.col("revenue_value"),
                  _fmt("%s earns the most revenue (%,.0f, %.1f%% of the total).", F.col("revenue_entity"),
                       F.col("revenue_value"), F.col("revenue_share"))),
-        _finding(6, F.lit("action"), _NULL_S, _NULL_S, _NULL_D, _NULL_D,
+        _finding(6, F.lit("action"), _null_s(), _null_s(), _null_d(), _null_d(),
                  F.lit("Study what the leaders do well and pair them with the trailing entities.")),
     )
     return facts.where(F.col("k") > 0).select(F.inline(six)).select(*BENCHMARK_FINDING_COLUMNS)
