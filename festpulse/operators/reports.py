@@ -49,7 +49,8 @@ def _fmt(pattern: str, *cols: Column) -> Column:
 
 def _cells(df: DataFrame, by: list[str]) -> DataFrame:
     """Additive facts per (by, event, state, college) cell: one shuffle over the slice."""
-    return df.groupBy(*by, "event_name", "state", "college").agg(
+    keys = list(dict.fromkeys([*by, "event_name", "state", "college"]))
+    return df.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         count_where(F.col("sentiment") == "Negative").alias("negative"),
         F.sum("rating").alias("rating_sum"),
@@ -105,7 +106,11 @@ def insight_facts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
         _first_by_count("event_name", "revenue").alias("top_rev_event"),
         F.max("revenue").alias("top_rev"),
     )
-    states = cells.where(F.col("state").isNotNull()).groupBy(*by, "state").agg(F.sum("rows").alias("rows"))
+    states = (
+        cells.where(F.col("state").isNotNull())
+        .groupBy(*dict.fromkeys([*by, "state"]))
+        .agg(F.sum("rows").alias("rows"))
+    )
     state_order = F.struct((-F.col("rows")).alias("m"), F.col("state").alias("k"))
     state_facts = _agg_by(
         states,

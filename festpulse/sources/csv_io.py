@@ -59,3 +59,33 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
     return raw.select(
         [F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
     )
+
+
+# Header names of the registration desk's CSV export, in file order, and the
+# column each one becomes.
+EXPORT_HEADER_COLUMNS = {
+    "Student Name": "student_name",
+    "College": "college",
+    "Phone Number": "phone_number",
+    "Place": "place",
+    "State": "state",
+    "Event Name": "event_name",
+    "Event Type": "event_type",
+    "Amount Paid": "amount_paid",
+    "Feedback on Fest": "feedback",
+    "Rating": "rating",
+}
+
+
+def read_registration_csv(
+    spark: SparkSession, path: str, header_columns: dict[str, str] | None = None
+) -> DataFrame:
+    """Read a headed registration CSV export, renaming its headers to column names.
+
+    Every field is read as text, exactly as typed; the cleaning rules of the
+    ingest operators then apply. A missing file fails the read.
+    """
+    mapping = header_columns or EXPORT_HEADER_COLUMNS
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in mapping])
+    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    return raw.select([F.col(f"`{h}`").alias(c) for h, c in mapping.items()])
