@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def minmax_columns(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+def minmax_columns(
+    df: DataFrame, cols: dict[str, Column], partition_cols: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
     """Add one scaled column per entry of `cols` (output name -> source expression).
 
     Missing values count as 0 before the bounds are taken; then
     (x - min) / (max - min) * 100, or 50 for every row when max = min. An
-    empty input stays empty. The bounds of all columns come from one global
-    aggregate: a single row, broadcast to the rows it scales.
+    empty input stays empty. Bounds are window aggregates over the rows of
+    each `partition_cols` group (all rows when none), so the entity table is
+    read once: no second aggregate of it is joined back.
     """
-    filled = df
+    w = Window.partitionBy(*partition_cols)
+    out = df
     for name, expr in cols.items():
-        filled = filled.withColumn(f"{name}__x", F.coalesce(expr.cast("double"), F.lit(0.0)))
-    bounds = filled.agg(
-        *[F.min(f"{n}__x").alias(f"{n}__lo") for n in cols],
-        *[F.max(f"{n}__x").alias(f"{n}__hi") for n in cols],
-    )
-    joined = filled.crossJoin(F.broadcast(bounds))
+        out = out.withColumn(f"{name}__x", F.coalesce(expr.cast("double"), F.lit(0.0)))
     for name in cols:
-        x, lo, hi = F.col(f"{name}__x"), F.col(f"{name}__lo"), F.col(f"{name}__hi")
-        joined = joined.withColumn(
-            name,
-            F.when(hi == lo, F.lit(50.0)).otherwise((x - lo) / (hi - lo) * F.lit(100.0)),
+        x = F.col(f"{name}__x")
+        lo, hi = F.min(x).over(w), F.max(x).over(w)
+        out = out.withColumn(
+            name, F.when(hi == lo, F.lit(50.0)).otherwise((x - lo) / (hi - lo) * F.lit(100.0))
         )
-    drop = [f"{n}__{s}" for n in cols for s in ("x", "lo", "hi")]
-    return joined.drop(*drop)
+    return out.drop(*[f"{n}__x" for n in cols])

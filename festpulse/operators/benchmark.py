@@ -77,9 +77,8 @@ def benchmark_metrics(df: DataFrame, dim: str = "college") -> DataFrame:
     )
 
 
-def score_entities(metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Scaled metrics, weighted score (2 dp) and revenue share (2 dp) for every entity."""
-    scaled = minmax_columns(
+def _scaled_metrics(metrics: DataFrame, partition_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    return minmax_columns(
         metrics,
         {
             "n_participants": F.col("participants"),
@@ -87,7 +86,19 @@ def score_entities(metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Da
             "n_positive": F.col("positive_rate"),
             "n_revenue": F.col("revenue"),
         },
+        partition_cols,
     )
+
+
+def score_entities(
+    metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS, partition_cols: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """Scaled metrics, weighted score (2 dp) and revenue share (2 dp) for every entity.
+
+    Scaling bounds and the revenue total are taken within each
+    `partition_cols` group (over all entities when none).
+    """
+    scaled = _scaled_metrics(metrics, partition_cols)
     wp, wr, ws, wv = (float(w) for w in weights.as_tuple())
     total_w = wp + wr + ws + wv
     if total_w == 0:
@@ -98,7 +109,7 @@ def score_entities(metrics: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> Da
         + F.col("n_positive") * F.lit(ws)
         + F.col("n_revenue") * F.lit(wv)
     ) / F.lit(total_w)
-    total_rev = F.sum("revenue").over(Window.partitionBy())
+    total_rev = F.sum("revenue").over(Window.partitionBy(*partition_cols))
     return scaled.withColumn("score", round_half_even(raw, 2)).withColumn(
         "revenue_share",
         F.when(total_rev > 0, round_half_even(F.col("revenue") / total_rev * F.lit(100.0), 2)).otherwise(
@@ -184,7 +195,7 @@ def benchmark_all_dimensions(df: DataFrame, weights: Weights = DEFAULT_WEIGHTS)
 
     The slice is unpivoted to (dimension, entity) once, so all three entity
     aggregates come from one shuffle; scaling bounds, revenue totals and
-    ranks are then computed per dimension.
+    ranks are window aggregates per dimension over the entity rows.
     """
     keyed = df.select(
         "student_name",
@@ -201,36 +212,7 @@ def benchmark_all_dimensions(df: DataFrame, weights: Weights = DEFAULT_WEIGHTS)
         pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
         sum_or_zero("amount_paid").alias("revenue"),
     )
-    bounds = metrics.groupBy("dimension").agg(
-        *[
-            agg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"{c}__{tag}")
-            for c in ("participants", "avg_rating", "positive_rate", "revenue")
-            for agg, tag in ((F.min, "lo"), (F.max, "hi"))
-        ],
-        F.sum("revenue").alias("_total_revenue"),
-    )
-    joined = metrics.join(F.broadcast(bounds), "dimension")
-
-    def scale(c: str):
-        x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")
-        return F.when(hi == lo, F.lit(50.0)).otherwise((x - lo) / (hi - lo) * F.lit(100.0))
-
-    wp, wr, ws, wv = (float(w) for w in weights.as_tuple())
-    total_w = (wp + wr + ws + wv) or 1.0
-    raw = (
-        scale("participants") * F.lit(wp)
-        + scale("avg_rating") * F.lit(wr)
-        + scale("positive_rate") * F.lit(ws)
-        + scale("revenue") * F.lit(wv)
-    ) / F.lit(total_w)
-    total_rev = F.col("_total_revenue")
-    scored = joined.withColumn("score", round_half_even(raw, 2)).withColumn(
-        "revenue_share",
-        F.when(total_rev > 0, round_half_even(F.col("revenue") / total_rev * F.lit(100.0), 2)).otherwise(
-            F.lit(0.0)
-        ),
-    )
+    scored = score_entities(metrics, weights, ["dimension"])
     return rank_entities(scored, "dimension").select(
         "dimension",
         "rank",
@@ -258,15 +240,7 @@ def benchmark_weight_sweep(
     weights_df = spark.createDataFrame(
         [tuple(float(x) for x in w.as_tuple()) for w in vectors], "wp double, wr double, ws double, wv double"
     )
-    scaled = minmax_columns(
-        benchmark_metrics(df, dim),
-        {
-            "n_participants": F.col("participants"),
-            "n_rating": F.col("avg_rating"),
-            "n_positive": F.col("positive_rate"),
-            "n_revenue": F.col("revenue"),
-        },
-    )
+    scaled = _scaled_metrics(benchmark_metrics(df, dim))
     crossed = scaled.crossJoin(F.broadcast(weights_df))
     wsum = F.col("wp") + F.col("wr") + F.col("ws") + F.col("wv")
     denom = F.when(wsum == 0, F.lit(1.0)).otherwise(wsum)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from festpulse.functions.numeric import count_where, pct
 from festpulse.operators.benchmark import DEFAULT_WEIGHTS, Weights, benchmark_ranking
-from festpulse.operators.signals import risk_ranking, signal_trend, with_confidence
-from festpulse.functions.text import emotion_of, signal_tokens
+from festpulse.functions.text import confidence_band, signal_confidence, with_signal_columns
+from festpulse.operators.signals import with_risk_score
 
 FINDING_COLUMNS = ["seq", "code", "subject", "other", "value", "other_value", "message"]
 NEGATIVE_THRESHOLD = 15.0
@@ -47,93 +47,78 @@ def _fmt(pattern: str, *cols: Column) -> Column:
     return F.format_string(pattern, *cols)
 
 
-def _cells(df: DataFrame, by: list[str]) -> DataFrame:
-    """Additive facts per (by, event, state, college) cell: one shuffle over the slice."""
-    keys = list(dict.fromkeys([*by, "event_name", "state", "college"]))
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        count_where(F.col("sentiment") == "Negative").alias("negative"),
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rated"),
-        F.sum("amount_paid").alias("revenue"),
-        count_where(F.col("event_type") == "Group").alias("group_rows"),
-    )
-
-
 def _agg_by(df: DataFrame, by: list[str], *aggs: Column) -> DataFrame:
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
-def _first_by_count(name: str, metric: str) -> Column:
-    """The name with the largest metric, ties to the smallest name."""
-    return F.min_by(F.col(name), F.struct((-F.col(metric)).alias("m"), F.col(name).alias("k")))
+def _pick_min(name: str, cond: Column, *order: Column) -> Column:
+    """The `name` of the rows where `cond` holds that is first in `order` (nulls never win)."""
+    return F.min_by(F.col(name), F.when(cond, F.struct(*order)))
 
 
 def insight_facts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """All inputs of the seven insight findings, one row per `by` group (one row overall)."""
+    """All inputs of the seven insight findings, one row per `by` group (one row overall).
+
+    One grouping-sets aggregate over the slice gives per-event, per-state,
+    per-college and total rows (each within `by`); a second, small aggregate
+    picks every finding's subject and value from those rows with
+    conditional `min_by`. The slice is read once, whatever the number of
+    findings.
+    """
     by = by or []
-    cells = _cells(df, by)
-    totals = _agg_by(
-        cells,
-        by,
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("n"),
-        F.coalesce(F.sum("negative"), F.lit(0)).alias("negative"),
-        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.coalesce(F.sum("group_rows"), F.lit(0)).alias("group_rows"),
-    )
-    events = (
-        cells.where(F.col("event_name").isNotNull())
-        .groupBy(*by, "event_name")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("negative").alias("negative"),
-            (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-        )
-    )
-    event_facts = _agg_by(
-        events,
-        by,
-        F.count("*").alias("n_events"),
-        _first_by_count("event_name", "rows").alias("top_event"),
-        F.max("rows").alias("top_event_rows"),
-        _first_by_count("event_name", "negative").alias("neg_event"),
-        F.max("negative").alias("neg_event_count"),
-        F.min_by(F.col("event_name"), F.struct((-F.col("avg_rating")).alias("m"), F.col("event_name").alias("k"))).alias("best_event"),
-        F.max("avg_rating").alias("best_avg"),
-        F.min_by(F.col("event_name"), F.struct(F.col("avg_rating").alias("m"), F.col("event_name").alias("k"))).alias("worst_event"),
-        F.min("avg_rating").alias("worst_avg"),
-        _first_by_count("event_name", "revenue").alias("top_rev_event"),
-        F.max("revenue").alias("top_rev"),
-    )
-    states = (
-        cells.where(F.col("state").isNotNull())
-        .groupBy(*dict.fromkeys([*by, "state"]))
-        .agg(F.sum("rows").alias("rows"))
-    )
-    state_order = F.struct((-F.col("rows")).alias("m"), F.col("state").alias("k"))
-    state_facts = _agg_by(
-        states,
-        by,
-        F.count("*").alias("n_states"),
-        F.min_by("state", state_order).alias("first_state"),
-        F.max("rows").alias("first_state_rows"),
-        F.max_by("state", state_order).alias("last_state"),
+    dims = ["event_name", "state", "college"]
+    keys = list(dict.fromkeys([*by, *dims]))
+    sets = []
+    for d in [*dims, None]:
+        s_ = list(dict.fromkeys([*by, d] if d else by))
+        if s_ not in sets:
+            sets.append(s_)
+    grouped = df.groupingSets(sets, *keys).agg(
+        *[(F.grouping(d) == 0).alias(f"_by_{d}") for d in dims if d not in by],
+        F.count("*").alias("rows"),
+        count_where(F.col("sentiment") == "Negative").alias("negative"),
+        F.avg("rating").alias("avg_rating"),
+        F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("revenue"),
+        count_where(F.col("event_type") == "Group").alias("group_rows"),
     )
-    colleges = cells.where(F.col("college").isNotNull()).groupBy(*by, "college").agg(F.sum("rows").alias("rows"))
-    college_facts = _agg_by(
-        colleges,
+
+    def level(d: str | None) -> Column:
+        """Rows of the grouping by `d` (None: the total) whose key is not null."""
+        flags = [F.col(f"_by_{x}") if x == d else ~F.col(f"_by_{x}") for x in dims if x not in by]
+        cond = F.lit(True)
+        for f in flags:
+            cond = cond & f
+        return cond & F.col(d).isNotNull() if d else cond
+
+    total, ev, col = level(None), level("event_name"), level("college")
+    st = total if "state" in by else level("state")
+    rows, neg, avg, rev = F.col("rows"), F.col("negative"), F.col("avg_rating"), F.col("revenue")
+    e, s_name, c = F.col("event_name"), F.col("state"), F.col("college")
+    return _agg_by(
+        grouped,
         by,
-        F.count("*").alias("n_colleges"),
-        _first_by_count("college", "rows").alias("top_college"),
+        F.coalesce(F.sum(F.when(total, rows)), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(total, neg)), F.lit(0)).alias("negative"),
+        F.coalesce(F.sum(F.when(total, rev)), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(total, F.col("group_rows"))), F.lit(0)).alias("group_rows"),
+        F.count_if(ev).alias("n_events"),
+        _pick_min("event_name", ev, -rows, e).alias("top_event"),
+        F.max(F.when(ev, rows)).alias("top_event_rows"),
+        _pick_min("event_name", ev, -neg, e).alias("neg_event"),
+        F.max(F.when(ev, neg)).alias("neg_event_count"),
+        _pick_min("event_name", ev, -avg, e).alias("best_event"),
+        F.max(F.when(ev, avg)).alias("best_avg"),
+        _pick_min("event_name", ev, avg, e).alias("worst_event"),
+        F.min(F.when(ev, avg)).alias("worst_avg"),
+        _pick_min("event_name", ev, -rev, e).alias("top_rev_event"),
+        F.max(F.when(ev, rev)).alias("top_rev"),
+        F.count_if(st).alias("n_states"),
+        _pick_min("state", st, -rows, s_name).alias("first_state"),
+        F.max(F.when(st, rows)).alias("first_state_rows"),
+        F.max_by(s_name, F.when(st, F.struct(-rows, s_name))).alias("last_state"),
+        F.count_if(col).alias("n_colleges"),
+        _pick_min("college", col, -rows, c).alias("top_college"),
     )
-    if by:
-        return (
-            totals.join(event_facts, by, "left")
-            .join(state_facts, by, "left")
-            .join(college_facts, by, "left")
-        )
-    return totals.crossJoin(event_facts).crossJoin(state_facts).crossJoin(college_facts)
 
 
 def _n() -> Column:
@@ -274,29 +259,49 @@ def insight_report_by_state(df: DataFrame) -> DataFrame:
 
 
 def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
-    """Five signal findings: top emotion, high-confidence share, negative share, riskiest, top performer."""
-    scored = with_confidence(df).withColumn("emotion", emotion_of(signal_tokens("feedback")))
-    emotions = scored.groupBy("emotion").agg(F.count("*").alias("rows"))
-    top_emotion = emotions.agg(
-        _first_by_count("emotion", "rows").alias("top_emotion"),
-        F.max("rows").alias("top_emotion_rows"),
-    )
-    totals = scored.agg(
-        F.count("*").alias("n"),
+    """Five signal findings: top emotion, high-confidence share, negative share, riskiest, top performer.
+
+    One grouping-sets pass gives per-entity, per-emotion and total rows;
+    risk scores are scaled by windows over the entity rows only, and one
+    final aggregate picks all five findings, so the slice is read once.
+    """
+    sig = with_signal_columns(df)
+    sig = sig.withColumn(
+        "confidence", signal_confidence(F.col("token_count"), F.col("polarity"), F.col("sentiment"))
+    ).withColumn("band", confidence_band(F.col("confidence")))
+    grouped = sig.groupingSets([[dim], ["emotion"], []], dim, "emotion").agg(
+        (F.grouping(dim) == 0).alias("_by_dim"),
+        (F.grouping("emotion") == 0).alias("_by_emotion"),
+        F.count("*").alias("rows"),
         count_where(F.col("band") == "High").alias("high"),
         count_where(F.col("sentiment") == "Negative").alias("negative"),
+        F.count("student_name").alias("participants"),
+        F.avg("rating").alias("avg_rating"),
+        pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
+        F.avg("confidence").alias("avg_confidence"),
+        F.avg("polarity").alias("avg_polarity"),
+        pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
     )
-    risk = risk_ranking(df, dim).agg(
-        F.min_by("entity", "rank").alias("riskiest"), F.min_by("risk_score", "rank").alias("risk_score")
-    )
-    perf_order = F.struct(
-        (-F.col("positive_rate")).alias("a"), (-F.col("avg_polarity")).alias("b"), F.col("entity").alias("c")
-    )
-    perf = signal_trend(df, dim).agg(
-        F.min_by("entity", perf_order).alias("performer"),
-        F.min_by("positive_rate", perf_order).alias("performer_rate"),
+    is_entity = F.col("_by_dim") & F.col(dim).isNotNull()
+    is_emotion = F.col("_by_emotion")
+    is_total = ~F.col("_by_dim") & ~F.col("_by_emotion")
+    # Risk is scaled over the entity rows only: they form their own window partition.
+    scored = with_risk_score(grouped.withColumn("_entity", is_entity), ["_entity"])
+    ent, emo = F.col("_entity"), is_emotion
+    e = F.col(dim)
+    facts = scored.agg(
+        F.coalesce(F.sum(F.when(is_total, F.col("rows"))), F.lit(0)).alias("n"),
+        F.sum(F.when(is_total, F.col("high"))).alias("high"),
+        F.sum(F.when(is_total, F.col("negative"))).alias("negative"),
+        F.min_by("emotion", F.when(emo, F.struct(-F.col("rows"), F.col("emotion")))).alias("top_emotion"),
+        F.max(F.when(emo, F.col("rows"))).alias("top_emotion_rows"),
+        F.min_by(e, F.when(ent, F.struct(-F.col("risk_score"), e))).alias("riskiest"),
+        F.min_by("risk_score", F.when(ent, F.struct(-F.col("risk_score"), e))).alias("risk_score"),
+        F.min_by(e, F.when(ent, F.struct(-F.col("positive_rate"), -F.col("avg_polarity"), e))).alias("performer"),
+        F.min_by("positive_rate", F.when(ent, F.struct(-F.col("positive_rate"), -F.col("avg_polarity"), e))).alias(
+            "performer_rate"
+        ),
     )
-    facts = totals.crossJoin(top_emotion).crossJoin(risk).crossJoin(perf)
     high = pct(F.col("high"), _n())
     neg = pct(F.col("negative"), _n())
     five = F.array(

@@ -209,21 +209,28 @@ def risk_metrics(df: DataFrame, dim: str = "event_name") -> DataFrame:
     )
 
 
-def risk_ranking(df: DataFrame, dim: str = "event_name") -> DataFrame:
-    """Every entity with its risk score (0..100), highest first, ranked 1..n."""
-    metrics = risk_metrics(df, dim)
-    scaled = minmax_columns(
-        metrics,
-        {
-            "_n_neg": F.col("negative_rate"),
-            "_n_rating": F.lit(5.0) - F.col("avg_rating"),
-            "_n_conf": F.lit(100.0) - F.col("avg_confidence"),
-        },
-    )
-    scored = scaled.withColumn(
+RISK_DRIVERS = {
+    "_n_neg": lambda: F.col("negative_rate"),
+    "_n_rating": lambda: F.lit(5.0) - F.col("avg_rating"),
+    "_n_conf": lambda: F.lit(100.0) - F.col("avg_confidence"),
+}
+
+
+def with_risk_score(metrics: DataFrame, partition_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Add risk_score = N(negative_rate)*0.5 + N(5 - avg_rating)*0.35 + N(100 - avg_confidence)*0.15.
+
+    N scales over the rows of each `partition_cols` group.
+    """
+    scaled = minmax_columns(metrics, {k: f() for k, f in RISK_DRIVERS.items()}, partition_cols)
+    return scaled.withColumn(
         "risk_score",
         F.col("_n_neg") * F.lit(0.5) + F.col("_n_rating") * F.lit(0.35) + F.col("_n_conf") * F.lit(0.15),
-    )
+    ).drop(*RISK_DRIVERS)
+
+
+def risk_ranking(df: DataFrame, dim: str = "event_name") -> DataFrame:
+    """Every entity with its risk score (0..100), highest first, ranked 1..n."""
+    scored = with_risk_score(risk_metrics(df, dim))
     w = Window.orderBy(F.col("risk_score").desc(), F.col("entity"))
     return scored.withColumn("rank", F.row_number().over(w)).select(
         "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
@@ -309,28 +316,7 @@ def risk_all_dimensions(df: DataFrame) -> DataFrame:
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
         F.avg("confidence").alias("avg_confidence"),
     )
-    drivers = {
-        "_n_neg": F.col("negative_rate"),
-        "_n_rating": F.lit(5.0) - F.col("avg_rating"),
-        "_n_conf": F.lit(100.0) - F.col("avg_confidence"),
-    }
-    filled = metrics
-    for name, expr in drivers.items():
-        filled = filled.withColumn(f"{name}__x", F.coalesce(expr, F.lit(0.0)))
-    bounds = filled.groupBy("dimension").agg(
-        *[F.min(f"{n}__x").alias(f"{n}__lo") for n in drivers],
-        *[F.max(f"{n}__x").alias(f"{n}__hi") for n in drivers],
-    )
-    joined = filled.join(F.broadcast(bounds), "dimension")
-
-    def scale(n: str):
-        x, lo, hi = F.col(f"{n}__x"), F.col(f"{n}__lo"), F.col(f"{n}__hi")
-        return F.when(hi == lo, F.lit(50.0)).otherwise((x - lo) / (hi - lo) * F.lit(100.0))
-
-    scored_rows = joined.withColumn(
-        "risk_score",
-        scale("_n_neg") * F.lit(0.5) + scale("_n_rating") * F.lit(0.35) + scale("_n_conf") * F.lit(0.15),
-    )
+    scored_rows = with_risk_score(metrics, ["dimension"])
     w = Window.partitionBy("dimension").orderBy(F.col("risk_score").desc(), F.col("entity"))
     return scored_rows.withColumn("rank", F.row_number().over(w)).select(
         "dimension", "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"

@@ -73,32 +73,30 @@ def rating_distribution(df: DataFrame) -> DataFrame:
 def rating_box_stats(df: DataFrame) -> DataFrame:
     """Per event: linear-interpolation quartiles, 1.5 IQR whiskers and outlier count.
 
-    Works on (event, rating, count) rows rather than base rows: the quartiles
-    use `percentile` with a frequency column, and the whiskers come from a
-    join of those quartiles back to the same counts. Only the first
-    aggregation touches the base table.
+    Works on (event, rating, count) rows rather than base rows: quartiles
+    are a `percentile` window aggregate with a frequency column over each
+    event's few distinct ratings, and whiskers and outliers a grouped
+    aggregate of the same rows. The base table is aggregated once.
     """
-    counts = rating_counts(df)
-    quart = counts.groupBy("event_name").agg(
-        F.sum("responses").alias("responses"),
-        F.percentile(F.col("rating"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("responses")).alias("_q"),
-    ).select(
-        "event_name",
-        "responses",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    w = Window.partitionBy("event_name")
+    q = F.percentile(F.col("rating"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("responses"))
+    counts = rating_counts(df).withColumn("_q", q.over(w)).withColumn("_n", F.sum("responses").over(w))
+    q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
+    lo = q1 - F.lit(1.5) * (q3 - q1)
+    hi = q3 + F.lit(1.5) * (q3 - q1)
+    marked = counts.select(
+        "event_name", "rating", "responses", "_n",
+        q1.alias("q1"), med.alias("median"), q3.alias("q3"), lo.alias("_lo"), hi.alias("_hi"),
     )
-    lo = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
-    hi = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
-    joined = counts.select("event_name", "rating", F.col("responses").alias("_n")).join(
-        quart, "event_name"
-    )
-    return joined.groupBy("event_name", "responses", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("rating") >= lo, F.col("rating"))).alias("lower_whisker"),
-        F.max(F.when(F.col("rating") <= hi, F.col("rating"))).alias("upper_whisker"),
+    return marked.groupBy("event_name").agg(
+        F.first("_n").alias("responses"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.min(F.when(F.col("rating") >= F.col("_lo"), F.col("rating"))).alias("lower_whisker"),
+        F.max(F.when(F.col("rating") <= F.col("_hi"), F.col("rating"))).alias("upper_whisker"),
         F.coalesce(
-            F.sum(F.when((F.col("rating") < lo) | (F.col("rating") > hi), F.col("_n"))),
+            F.sum(F.when((F.col("rating") < F.col("_lo")) | (F.col("rating") > F.col("_hi")), F.col("responses"))),
             F.lit(0),
         ).cast("bigint").alias("outliers"),
     )
@@ -201,55 +199,56 @@ def happiest_college(df: DataFrame) -> DataFrame:
     return per_college.orderBy(F.col("positive_pct").desc(), F.col("college")).limit(1)
 
 
-def _cell_facts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Additive per-cell facts that coarser groupings can be summed from."""
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("registrations"),
-        F.count("rating").alias("_rated"),
-        F.sum("rating").alias("_rating_sum"),
-        F.sum("amount_paid").alias("_revenue"),
-        count_where(F.col("sentiment") == "Negative").alias("_negative"),
-    )
-
-
-def _roll(cells: DataFrame, keys: list[str]) -> DataFrame:
-    return cells.groupBy(*keys).agg(
-        F.sum("registrations").alias("registrations"),
-        F.sum("_rated").alias("_rated"),
-        F.sum("_rating_sum").alias("_rating_sum"),
-        F.sum("_revenue").alias("_revenue"),
-        F.sum("_negative").alias("_negative"),
-    )
+KPI_LEVELS = ["state_event", "state", "event", "all"]
 
 
 def kpi_cube(df: DataFrame) -> DataFrame:
     """Headline figures per (state, event), per state, per event and overall, from one pass.
 
-    Base rows are aggregated once to (state, event) cells, null keys
-    included; the coarser levels are sums of those cells, so a null state
-    still counts in its event's and the overall figures. The overall row is
-    a global aggregate and exists even for an empty slice.
+    One grouping-sets aggregate computes all four levels. A null state or
+    event leaves the row out of the levels grouped by that column only. The
+    overall row exists even for an empty slice: a default row is unioned in
+    and a small final aggregate keeps the real row when there is one, so the
+    slice is still read once.
     """
-    cells = _cell_facts(df, ["state", "event_name"])
-    levels = [
-        ("state_event", ["state", "event_name"], cells.where(F.col("state").isNotNull() & F.col("event_name").isNotNull())),
-        ("state", ["state"], _roll(cells.where(F.col("state").isNotNull()), ["state"])),
-        ("event", ["event_name"], _roll(cells.where(F.col("event_name").isNotNull()), ["event_name"])),
-        ("all", [], _roll(cells, [])),
-    ]
-    out = None
-    for level, keys, facts in levels:
-        shaped = facts.select(
-            F.lit(level).alias("level"),
-            (F.col("state") if "state" in keys else F.lit(None).cast("string")).alias("state"),
-            (F.col("event_name") if "event_name" in keys else F.lit(None).cast("string")).alias("event_name"),
-            F.coalesce(F.col("registrations"), F.lit(0)).cast("bigint").alias("registrations"),
-            F.try_divide(F.col("_rating_sum"), F.col("_rated")).alias("avg_rating"),
-            F.coalesce(F.col("_revenue"), F.lit(0.0)).alias("revenue"),
-            pct(F.col("_negative"), F.col("registrations")).alias("negative_pct"),
-        )
-        out = shaped if out is None else out.unionByName(shaped)
-    return out
+    by_state, by_event = F.grouping("state") == 0, F.grouping("event_name") == 0
+    cube = df.groupingSets(
+        [["state", "event_name"], ["state"], ["event_name"], []], "state", "event_name"
+    ).agg(
+        F.when(by_state & by_event, F.lit("state_event"))
+        .when(by_state, F.lit("state"))
+        .when(by_event, F.lit("event"))
+        .otherwise(F.lit("all"))
+        .alias("level"),
+        F.count("*").alias("registrations"),
+        F.avg("rating").alias("avg_rating"),
+        F.sum("amount_paid").alias("revenue"),
+        pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_pct"),
+    )
+    kept = cube.where(
+        (F.col("level") == "all")
+        | ((F.col("level") == "state") & F.col("state").isNotNull())
+        | ((F.col("level") == "event") & F.col("event_name").isNotNull())
+        | ((F.col("level") == "state_event") & F.col("state").isNotNull() & F.col("event_name").isNotNull())
+    )
+    default_all = df.sparkSession.createDataFrame(
+        [("all", None, None, 0, None, None, None)],
+        "level string, state string, event_name string, registrations bigint, avg_rating double, "
+        "revenue double, negative_pct double",
+    )
+    both = kept.select(*default_all.columns).unionByName(default_all)
+    best = F.max_by(F.struct("avg_rating", "revenue", "negative_pct"), "registrations")
+    return both.groupBy("level", "state", "event_name").agg(
+        F.max("registrations").alias("registrations"), best.alias("_v")
+    ).select(
+        "level",
+        "state",
+        "event_name",
+        "registrations",
+        F.col("_v.avg_rating").alias("avg_rating"),
+        F.coalesce(F.col("_v.revenue"), F.lit(0.0)).alias("revenue"),
+        F.col("_v.negative_pct").alias("negative_pct"),
+    )
 
 
 def state_event_matrix(df: DataFrame) -> DataFrame:
