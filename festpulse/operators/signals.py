@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from festpulse.functions.lexicons import CONFIDENCE_BANDS
+from festpulse.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
 from festpulse.functions.numeric import count_where, pct, round_half_even
 from festpulse.functions.scaling import minmax_columns
 from festpulse.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
@@ -78,22 +78,42 @@ def emotion_counts(signal: DataFrame) -> DataFrame:
     return counts.withColumn("pos", F.row_number().over(w))
 
 
-def _theme_mentions(signal: DataFrame, *keep: str) -> DataFrame:
-    return signal.select(*keep, "sentiment", F.explode("themes").alias("theme"))
+ALL_THEMES = [*THEME_WORDS, NO_THEME]
+
+
+def _theme_counts(signal: DataFrame, by: list[str]) -> DataFrame:
+    """Per `by` group and theme: mentions by sentiment, for themes with at least one mention.
+
+    A response mentions each theme in its `themes` list once. The theme list
+    is fixed, so every (theme, sentiment) count is a conditional count in one
+    aggregate; the small result is unpivoted to one row per theme. No
+    response row is multiplied.
+    """
+    aggs = []
+    for i, theme in enumerate(ALL_THEMES):
+        hit = F.array_contains(F.col("themes"), F.lit(theme))
+        for label in ("Positive", "Neutral", "Negative"):
+            aggs.append(count_where(hit & (F.col("sentiment") == label)).alias(f"_t{i}_{label}"))
+        aggs.append(count_where(hit).alias(f"_t{i}_total"))
+    grouped = signal.groupBy(*by).agg(*aggs) if by else signal.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(theme).alias("theme"),
+                F.col(f"_t{i}_Positive").alias("positive"),
+                F.col(f"_t{i}_Neutral").alias("neutral"),
+                F.col(f"_t{i}_Negative").alias("negative"),
+                F.col(f"_t{i}_total").alias("total"),
+            )
+            for i, theme in enumerate(ALL_THEMES)
+        ]
+    )
+    return grouped.select(*by, F.inline(rows)).where(F.col("total") > 0)
 
 
 def theme_sentiment_matrix(signal: DataFrame) -> DataFrame:
     """Theme mentions by sentiment; a response counts once for each theme it hits."""
-    return (
-        _theme_mentions(signal)
-        .groupBy("theme")
-        .agg(
-            count_where(F.col("sentiment") == "Positive").alias("positive"),
-            count_where(F.col("sentiment") == "Neutral").alias("neutral"),
-            count_where(F.col("sentiment") == "Negative").alias("negative"),
-            F.count("*").alias("total"),
-        )
-    )
+    return _theme_counts(signal, [])
 
 
 def confidence_distribution(df: DataFrame) -> DataFrame:
@@ -267,14 +287,13 @@ def signal_trend(df: DataFrame, dim: str = "event_name") -> DataFrame:
 
 def college_theme_profile(signal: DataFrame) -> DataFrame:
     """Per (college, theme): mentions, negative mentions and their share."""
-    mentions = _theme_mentions(signal.where(F.col("college").isNotNull()), "college")
-    return (
-        mentions.groupBy("college", "theme")
-        .agg(
-            F.count("*").alias("mentions"),
-            count_where(F.col("sentiment") == "Negative").alias("negative"),
-        )
-        .withColumn("negative_pct", pct(F.col("negative"), F.col("mentions")))
+    counts = _theme_counts(signal.where(F.col("college").isNotNull()), ["college"])
+    return counts.select(
+        "college",
+        "theme",
+        F.col("total").alias("mentions"),
+        "negative",
+        pct(F.col("negative"), F.col("total")).alias("negative_pct"),
     )
 
 

@@ -115,14 +115,19 @@ def export_filtered_slice(
 ) -> DataFrame:
     """Write the filtered slice as a headed CSV folder, verify the read-back, return it typed.
 
-    The check compares row counts and then every value as text (nulls kept
-    apart from ''); any difference fails the job.
+    The slice is stored once as Parquet next to the export, so scoring runs
+    once; the CSV is written from that copy and its read-back is compared
+    with it, row count and every value as text (nulls kept apart from '').
+    Any difference fails the job.
     """
     path = out_path or run_folder(spark, "export")
     sliced = fl.apply_filters(scored_registrations(spark, data_dir), spec).select(*EXPORT_COLUMNS)
-    written = sliced.select([F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
+    stored = _write_parquet(sliced, f"{path}_rows")
+    written = stored.select([F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
     csv_io.write_csv(written, path)
     back = csv_io.read_csv_strings(spark, path, EXPORT_COLUMNS)
+    if back.count() != stored.count():
+        raise RuntimeError("CSV read-back has a different row count from the slice")
     mismatched = written.exceptAll(back).count() + back.exceptAll(written).count()
     if mismatched:
         raise RuntimeError(f"CSV read-back differs from the slice in {mismatched} rows")
