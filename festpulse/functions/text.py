@@ -21,10 +21,11 @@ from festpulse.functions.numeric import round_half_even
 # Signal tokens: maximal runs of three or more ASCII letters of the
 # lower-cased text, in order, with repeats ("Café lab42" -> caf, lab).
 SIGNAL_TOKEN_PATTERN = "[a-z]{3,}"
-# Whole words for term counts: maximal runs of letters, digits, underscore.
-WORD_PATTERN = r"[\p{L}\p{N}_]+"
-# A whole word qualifies as a content word when it is 3+ ASCII letters only.
-CONTENT_WORD_PATTERN = "^[A-Za-z]{3,}$"
+# Content words: whole words (maximal runs of letters, digits and underscore)
+# made of three or more ASCII letters only. The lookarounds reject a run of
+# ASCII letters that touches any other word character, so one extraction
+# finds exactly those whole words ("Café lab42" gives none).
+CONTENT_WORD_PATTERN = r"(?<![\p{L}\p{N}_])[A-Za-z]{3,}(?![\p{L}\p{N}_])"
 
 
 def _col(c: Column | str) -> Column:
@@ -95,13 +96,15 @@ def confidence_band(confidence: Column) -> Column:
     )
 
 
+def content_words_as_written(text: Column | str) -> Column:
+    """Whole words of 3+ ASCII letters, in their original case."""
+    t = F.coalesce(_col(text), F.lit(""))
+    return F.regexp_extract_all(t, F.lit(CONTENT_WORD_PATTERN), 0)
+
+
 def content_words(text: Column | str) -> Column:
     """Whole words of 3+ ASCII letters, lower-cased; stop words are removed separately."""
-    t = F.coalesce(_col(text), F.lit(""))
-    words = F.regexp_extract_all(t, F.lit(WORD_PATTERN), 0)
-    return F.transform(
-        F.filter(words, lambda w: w.rlike(CONTENT_WORD_PATTERN)), lambda w: F.lower(w)
-    )
+    return F.transform(content_words_as_written(text), lambda w: F.lower(w))
 
 
 def with_signal_columns(df: DataFrame, text_col: str = "feedback") -> DataFrame:

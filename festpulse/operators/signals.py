@@ -16,7 +16,7 @@ from festpulse.functions.scaling import minmax_columns
 from festpulse.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
 from festpulse.functions.text import (
     confidence_band,
-    content_words,
+    content_words_as_written,
     signal_confidence,
     signal_tokens,
     with_signal_columns,
@@ -187,8 +187,9 @@ def word_occurrences(
     a small fixed table, which Spark broadcasts by its size estimate.
     """
     words = df.select(
-        F.col(group_col).alias("_group"), F.explode(content_words(F.col(text_col))).alias("word")
-    )
+        F.col(group_col).alias("_group"),
+        F.explode(content_words_as_written(F.col(text_col))).alias("_w"),
+    ).select("_group", F.lower("_w").alias("word"))
     stops = stop_words.select(F.lower(F.col("word")).alias("word")).distinct()
     kept = words.join(stops, "word", "left_anti")
     return kept.groupBy("_group", "word").agg(F.count("*").alias("occurrences"))
