@@ -163,6 +163,15 @@ def benchmark_headline(
     ).where(F.col("entities") > 0)
 
 
+def benchmark_quality_map(
+    df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """Scatter data: every ranked entity with unrounded rating and positive rate, score, revenue, share."""
+    return benchmark_ranking(df, dim, weights).select(
+        "rank", "entity", "avg_rating", "positive_rate", "participants", "score", "revenue", "revenue_share"
+    )
+
+
 PROFILE_METRICS = [
     ("participation", "n_participants"),
     ("rating", "n_rating"),

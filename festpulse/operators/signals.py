@@ -111,6 +111,11 @@ def _theme_counts(signal: DataFrame, by: list[str]) -> DataFrame:
     return grouped.select(*by, F.inline(rows)).where(F.col("total") > 0)
 
 
+def theme_mentions(signal: DataFrame) -> DataFrame:
+    """One (reg_id, theme, sentiment) row per theme a response hits, for drill-down views."""
+    return signal.select("reg_id", F.explode("themes").alias("theme"), "sentiment")
+
+
 def theme_sentiment_matrix(signal: DataFrame) -> DataFrame:
     """Theme mentions by sentiment; a response counts once for each theme it hits."""
     return _theme_counts(signal, [])

@@ -304,6 +304,10 @@ def benchmark_profiles(spark: SparkSession, data_dir: str, dim: str = "college",
     return bm.benchmark_profiles(scored_slice(spark, data_dir), dim, bm.DEFAULT_WEIGHTS, top_n)
 
 
+def benchmark_quality_map(spark: SparkSession, data_dir: str, dim: str = "college") -> DataFrame:
+    return bm.benchmark_quality_map(scored_slice(spark, data_dir), dim)
+
+
 def benchmark_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bm.benchmark_all_dimensions(scored_slice(spark, data_dir))
 
