@@ -11,6 +11,7 @@ not a re-score.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,7 @@ def dashboard_refresh(
     top_n: int = 10,
     goal: float = 150000.0,
     out_root: str | None = None,
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Refresh every dashboard output for one filter setting; return (output, rows, path) per table."""
     root = out_root or run_folder(spark, "dashboard")
@@ -90,10 +92,19 @@ def dashboard_refresh(
         sliced, signal, tb.read_stop_words(spark, data_dir), tb.read_fest_events(spark, data_dir),
         dim, bench_dim, weights, top_n, goal,
     )
-    written = [("scored_registrations", scored_path), ("signal_table", signal_path)]
-    for name, build in outputs.items():
+    def publish(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int, str]:
+        name, build = item
         path = f"{root}/{name}"
         build().write.parquet(path)
-        written.append((name, path))
-    counts = [(name, spark.read.parquet(path).count(), path) for name, path in written]
+        return name, spark.read.parquet(path).count(), path
+
+    # The tab outputs are small independent jobs over the two stored tables;
+    # submitting several at once keeps the cluster busy between them.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        tabs = list(pool.map(publish, outputs.items()))
+    shared = [
+        (name, spark.read.parquet(path).count(), path)
+        for name, path in (("scored_registrations", scored_path), ("signal_table", signal_path))
+    ]
+    counts = shared + tabs
     return spark.createDataFrame(counts, "output string, rows bigint, path string")
