@@ -22,6 +22,7 @@ from festpulse.operators import reports as rp
 from festpulse.operators import signals as sg
 from festpulse.operators import summaries as sm
 from festpulse.plans.storage import run_folder
+from festpulse.streaming import incremental as si
 from festpulse.streaming import registrations as st
 from festpulse.streaming import views as sv
 from festpulse.schema import SCORED_COLUMNS
@@ -413,24 +414,36 @@ def stream_current_registrations(spark: SparkSession, data_dir: str, root: str |
     return st.read_current_table(spark, f"{root}/table")
 
 
+def run_incremental_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Stream the registrations into the log and the incremental view snapshots until caught up.
+
+    Returns the folder holding them; running again with the same folder
+    resumes from its checkpoint.
+    """
+    root = root or run_folder(spark, "stream_views")
+    stream = st.registration_stream(spark, tb.table_path(data_dir, "registrations"))
+    si.start_incremental_views(stream, tb.read_lexicon(spark, data_dir), root).awaitTermination()
+    return root
+
+
 def stream_event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.event_kpis(stream_current_registrations(spark, data_dir))
+    return si.event_kpis(spark, run_incremental_stream(spark, data_dir))
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.hourly_sentiment(stream_current_registrations(spark, data_dir))
+    return si.hourly_sentiment(spark, run_incremental_stream(spark, data_dir))
 
 
 def stream_negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.negative_spikes(stream_current_registrations(spark, data_dir))
+    return si.negative_spikes(spark, run_incremental_stream(spark, data_dir))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, goal: float = 150000.0) -> DataFrame:
-    return sv.daily_revenue(stream_current_registrations(spark, data_dir), goal)
+    return si.daily_revenue(spark, run_incremental_stream(spark, data_dir), goal)
 
 
 def stream_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.signal_table(stream_current_registrations(spark, data_dir))
+    return sv.signal_table(si.current_table(spark, run_incremental_stream(spark, data_dir)))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

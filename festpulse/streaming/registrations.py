@@ -9,9 +9,8 @@ twice; the streaming checkpoint records which batches are done.
 The current table is the latest version per `reg_id` across all batch
 folders (merge on read): a correction in a later batch supersedes the
 stored row, an exact copy or an older version changes nothing, and a late
-row is merged like any other. Views such as per-event KPIs are computed
-from the current table, so after every committed batch they equal the batch
-result over the rows read so far.
+row is merged like any other. Per-key views maintained batch by batch,
+with retraction of superseded versions, are in `incremental`.
 """
 
 from __future__ import annotations

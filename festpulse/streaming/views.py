@@ -1,4 +1,8 @@
-"""Live views over the streamed current-version registration table.
+"""Views computed from a current-version registration table (streamed or batch).
+
+The streaming jobs keep per-key views incrementally (see `incremental`);
+these functions state the same views over a whole current table, for the
+signal table and for checking the incremental results.
 
 All of them read the default slice (rated rows) of the current table, so a
 correction that changes a row's event, hour, rating or sentiment moves its

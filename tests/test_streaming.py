@@ -64,3 +64,45 @@ def test_late_arrivals_match_batch(spark, data_root):
         F.count("*").alias("rows"), F.count_if(delay > 24 * 3600 * 1_000_000).alias("late")
     )
     assert _rows(got.select("day", "rows", "late"), ["day"]) == _rows(want, ["day"])
+
+
+def test_incremental_views_retract_corrections_across_batches(spark, data_root):
+    from festpulse.operators.filters import default_slice
+    from festpulse.streaming import incremental as si
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    raw = tb.read_registrations(spark, data_dir)
+    lexicon = tb.read_lexicon(spark, data_dir)
+    work = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(work, "incoming")
+    # Arrival-ordered slices: corrections (later received_at) land in later batches.
+    ordered = raw.withColumn("_slice", F.ntile(4).over(Window.orderBy("received_at", "reg_id")))
+    parts = [ordered.where(F.col("_slice") == i).drop("_slice") for i in range(1, 5)]
+    root = os.path.join(work, "views")
+
+    def run():
+        stream = st.registration_stream(spark, source + "/*", max_files_per_trigger=1)
+        si.start_incremental_views(stream, lexicon, root).awaitTermination()
+
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+        if i % 2 == 1:
+            run()  # stop after every second slice, then resume
+    run()
+    batch = default_slice(ingest_registrations(raw, lexicon))
+
+    want_kpis = batch.where(F.col("event_name").isNotNull()).groupBy("event_name").agg(
+        F.count("*").alias("registrations"),
+        F.sum(F.coalesce("amount_paid", F.lit(0.0))).alias("revenue"),
+        F.count_if(F.col("sentiment") == "Negative").alias("negative"),
+    )
+    got_kpis = si.event_kpis(spark, root).select("event_name", "registrations", "revenue", "negative")
+    assert _rows(got_kpis, ["event_name"]) == _rows(want_kpis, ["event_name"])
+
+    want_hourly = sv.hourly_sentiment(batch.select(*batch.columns))
+    got_hourly = si.hourly_sentiment(spark, root)
+    assert _rows(got_hourly, ["window_start", "event_name"]) == _rows(want_hourly, ["window_start", "event_name"])
+
+    want_daily = sv.daily_revenue(batch).select("day", "registrations", "revenue")
+    got_daily = si.daily_revenue(spark, root).select("day", "registrations", "revenue")
+    assert _rows(got_daily, ["day"]) == _rows(want_daily, ["day"])
