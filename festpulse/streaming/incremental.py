@@ -92,6 +92,7 @@ DAILY_REVENUE = AdditiveView(
 )
 
 VIEWS = [EVENT_KPIS, HOURLY_SENTIMENT, DAILY_REVENUE]
+VIEW_INPUT_COLUMNS = ["reg_id", "received_at", "registered_at", "event_name", "rating", "amount_paid", "sentiment"]
 
 
 def _contributions(rows: DataFrame, view: AdditiveView, sign: int) -> DataFrame:
@@ -122,8 +123,11 @@ def apply_batch(
     log_path = f"{root}/log"
     new_rows = ingest_registrations(batch, lexicon).select(*SCORED_COLUMNS)
     new_rows.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-    new_rows = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
-    earlier = spark.read.parquet(log_path).where(F.col("batch_id") < batch_id).drop("batch_id")
+    # Views need only these columns: the lookup and the cached changes skip the text.
+    new_rows = spark.read.parquet(f"{log_path}/batch_id={batch_id}").select(*VIEW_INPUT_COLUMNS)
+    earlier = (
+        spark.read.parquet(log_path).where(F.col("batch_id") < batch_id).select(*VIEW_INPUT_COLUMNS)
+    )
     stored = latest_versions(earlier.join(new_rows.select("reg_id"), "reg_id", "left_semi"))
     newer = (
         new_rows.alias("n")
@@ -132,8 +136,16 @@ def apply_batch(
         .select("n.*")
     )
     replaced = stored.join(newer.select("reg_id"), "reg_id", "left_semi")
+    # Every view reads the same signed changes: build them once per batch.
+    # A lost cached block is recomputed from the batch's own stored folder.
+    changes = {
+        view.name: _contributions(newer, view, 1).unionByName(_contributions(replaced, view, -1))
+        for view in views
+    }
+    newer.persist()
+    replaced.persist()
     for view in views:
-        delta = _contributions(newer, view, 1).unionByName(_contributions(replaced, view, -1))
+        delta = changes[view.name]
         key_names = delta.columns[: len(view.keys())]
         measure_names = delta.columns[len(view.keys()):]
         path = f"{root}/views/{view.name}"
@@ -145,6 +157,8 @@ def apply_batch(
             .where(F.col(view.count_measure) > 0)
         )
         snapshot.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    newer.unpersist()
+    replaced.unpersist()
 
 
 def start_incremental_views(
