@@ -130,47 +130,43 @@ def registration_versions(raw: DataFrame) -> DataFrame:
 def column_quality_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: rows, nulls, null tokens, blanks, unreadable numbers and distinct values.
 
-    All counters for all columns come from one aggregation pass; the result
-    is unpivoted into one row per column.
+    Each row is unpivoted into narrow (column, value) pairs, counted per
+    distinct value with a partial aggregate (repeated values collapse before
+    the shuffle), and rolled up per column; every counter is a function of
+    the value, so one pass gives them all. Values are compared as text, which
+    keeps distinct timestamps and ids distinct.
     """
-    aggs = [F.count("*").alias("rows")]
-    names = [f.name for f in raw.schema.fields]
-    for field in raw.schema.fields:
-        c = F.col(field.name)
-        is_string = isinstance(field.dataType, T.StringType)
-        aggs.append(F.count_if(c.isNull()).alias(f"{field.name}__nulls"))
-        aggs.append(
-            (F.count_if(is_null_token(c)) if is_string else F.lit(0).cast("bigint")).alias(
-                f"{field.name}__null_tokens"
-            )
-        )
-        aggs.append(
-            (F.count_if(is_blank(c)) if is_string else F.lit(0).cast("bigint")).alias(
-                f"{field.name}__blank"
+    pairs = raw.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.col(f.name).cast("string").alias("value"),
+                        F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
+                    )
+                    for f in raw.schema.fields
+                ]
             )
         )
-        aggs.append(
-            (
-                F.count_if(is_bad_number(c))
-                if field.name in NUMERIC_TEXT_COLUMNS
-                else F.lit(0).cast("bigint")
-            ).alias(f"{field.name}__bad_numbers")
-        )
-        aggs.append(F.count_distinct(c).alias(f"{field.name}__distinct_values"))
-    wide = raw.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("rows").alias("rows"),
-            F.col(f"{name}__nulls").cast("bigint").alias("nulls"),
-            F.col(f"{name}__null_tokens").cast("bigint").alias("null_tokens"),
-            F.col(f"{name}__blank").cast("bigint").alias("blank"),
-            F.col(f"{name}__bad_numbers").cast("bigint").alias("bad_numbers"),
-            F.col(f"{name}__distinct_values").cast("bigint").alias("distinct_values"),
-        )
-        for name in names
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    )
+    per_value = pairs.groupBy("column_name", "value", "is_text").agg(F.count("*").alias("n"))
+    v, n = F.col("value"), F.col("n")
+    token = F.col("is_text") & is_null_token(v)
+    blank = F.col("is_text") & is_blank(v)
+    bad = F.col("column_name").isin(*NUMERIC_TEXT_COLUMNS) & is_bad_number(v)
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        total(v.isNull()).alias("nulls"),
+        total(token).alias("null_tokens"),
+        total(blank).alias("blank"),
+        total(bad).alias("bad_numbers"),
+        F.count(v).alias("distinct_values"),
+    )
 
 
 def with_raw_schema(raw: DataFrame) -> DataFrame:
