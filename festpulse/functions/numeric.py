@@ -18,8 +18,8 @@ def round_half_even(col: Column | str, digits: int) -> Column:
 
 
 def pct(part: Column, whole: Column) -> Column:
-    """part / whole * 100, null when whole is 0 or null (never throws)."""
-    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+    """part / whole * 100, in that order; null when whole is 0 or null (never throws)."""
+    return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
 
 
 def count_where(cond: Column) -> Column:

@@ -87,7 +87,7 @@ ORDER BY registrations DESC, college LIMIT 10
 
 RATING_DISTRIBUTION_SQL = f"""
 SELECT event_name, rating, CAST(count(*) AS BIGINT) AS responses,
-       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY event_name) AS share_pct
+       count(*) / sum(count(*)) OVER (PARTITION BY event_name) * 100 AS share_pct
 FROM {SLICE} WHERE event_name IS NOT NULL GROUP BY event_name, rating
 """
 

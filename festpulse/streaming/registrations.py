@@ -107,7 +107,7 @@ def read_late_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
             "day",
             "rows",
             "late",
-            (F.col("late") * F.lit(100.0) / F.col("rows")).alias("late_pct"),
+            (F.col("late") / F.col("rows") * F.lit(100.0)).alias("late_pct"),
             "max_delay_hours",
         )
     )

@@ -56,7 +56,7 @@ def test_benchmark_ranking(spark, case):
     m = pd.DataFrame({
         "participants": g["student_name"].count(),
         "avg_rating": g["rating"].mean(),
-        "positive_rate": g["sentiment"].apply(lambda s: (s == "Positive").sum() * 100.0 / len(s)),
+        "positive_rate": g["sentiment"].apply(lambda s: (s == "Positive").sum() / len(s) * 100.0),
         "revenue": g["amount_paid"].sum(min_count=0),
     })
     raw = (_scale(m.participants) * 35 + _scale(m.avg_rating) * 25 + _scale(m.positive_rate) * 20 + _scale(m.revenue) * 20) / 100
@@ -71,7 +71,7 @@ def test_risk_ranking(spark, case):
     data_dir, sl, _ = case
     g = sl[sl["event_name"].notna()].groupby("event_name")
     m = pd.DataFrame({
-        "neg": g["sentiment"].apply(lambda s: (s == "Negative").sum() * 100.0 / len(s)),
+        "neg": g["sentiment"].apply(lambda s: (s == "Negative").sum() / len(s) * 100.0),
         "rating": g["rating"].mean(),
         "conf": g["confidence"].mean(),
     })
@@ -128,7 +128,7 @@ def test_insight_report(spark, case):
     assert got["top_event"].subject == top.event_name and got["top_event"].other_value == top.c
     st = sl[sl["state"].notna()].groupby("state").size().reset_index(name="c").sort_values(["c", "state"], ascending=[False, True])
     assert got["state_reach"].subject == st.iloc[0].state and got["state_reach"].other == st.iloc[-1].state
-    neg = (sl["sentiment"] == "Negative").sum() * 100.0 / n
+    neg = (sl["sentiment"] == "Negative").sum() / n * 100.0
     code = "negative_alert" if neg > 15 else "healthy"
     assert got[code].value == pytest.approx(neg)
     means = sl[sl["event_name"].notna()].groupby("event_name")["rating"].mean().reset_index()
@@ -138,4 +138,4 @@ def test_insight_report(spark, case):
     assert (gap.subject, gap.other) == (best.event_name, worst.event_name)
     colleges = sl["college"].dropna().nunique()
     assert got["college_diversity"].other_value == colleges
-    assert got["college_diversity"].value == pytest.approx(colleges * 100.0 / n)
+    assert got["college_diversity"].value == pytest.approx(colleges / n * 100.0)
