@@ -443,7 +443,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, goal: float = 15000
 
 
 def stream_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.signal_table(si.current_table(spark, run_incremental_stream(spark, data_dir)))
+    """The signal table of the streamed current-version table: rows that leave the slice drop out."""
+    return sv.signal_table(stream_current_registrations(spark, data_dir))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
