@@ -36,7 +36,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import round_half_even
 
 SENTIMENT_TOKEN_PATTERN = "[a-z]+(?:'[a-z]+)?"
 POSITIVE_ABOVE = 0.05

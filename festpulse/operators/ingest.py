@@ -25,7 +25,7 @@ from festpulse.functions.cleaning import (
     parse_number,
 )
 from festpulse.functions.sentiment import score_sentiment
-from festpulse.schema import NUMERIC_TEXT_COLUMNS, RAW_REGISTRATIONS, STRING_COLUMNS
+from festpulse.schema import NUMERIC_TEXT_COLUMNS, STRING_COLUMNS
 
 
 def clean_registrations(raw: DataFrame) -> DataFrame:
@@ -95,11 +95,6 @@ def quarantine_bad_registrations(raw: DataFrame) -> DataFrame:
     return flagged.dropDuplicates(["reg_id", "received_at"])
 
 
-def loadable_registrations(raw: DataFrame) -> DataFrame:
-    """The raw rows that pass the quarantine: neither number field is unreadable."""
-    return raw.where(~(is_bad_number(F.col("rating")) | is_bad_number(F.col("amount_paid"))))
-
-
 def registration_versions(raw: DataFrame) -> DataFrame:
     """Registrations that arrived more than once: rows, versions, first/last arrival, what changed.
 
@@ -167,8 +162,3 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
         total(bad).alias("bad_numbers"),
         F.count(v).alias("distinct_values"),
     )
-
-
-def with_raw_schema(raw: DataFrame) -> DataFrame:
-    """Project a raw frame onto the declared registration columns, in order."""
-    return raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_REGISTRATIONS.fields])
