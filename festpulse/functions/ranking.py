@@ -1,0 +1,57 @@
+"""Distributed numbering of a sorted table, and stable materialisation of small tables.
+
+A window ordered over a whole table sends every row to one task. Here the
+table is range-partitioned and sorted instead (`orderBy`), each row takes
+`monotonically_increasing_id` (partition index in the high bits, position in
+the partition in the low 33 bits), and each partition's offset comes from a
+count per partition: a table with one row per partition, not per entity.
+The sorted, numbered table is checkpointed first, so the count and the
+numbering read the same partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_ROW_BITS = 33
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the session's checkpoint folder and read it back.
+
+    Later steps that read it several times (bounds, totals, numbering) see
+    the same rows without recomputing the plan that produced them.
+    """
+    return df.checkpoint(eager=True)
+
+
+def rank_rows(
+    df: DataFrame, order: list[Column], name: str = "rank", partition_cols: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """Number rows 1..n in `order` (within each `partition_cols` group), without a single-task window.
+
+    `order` must be a total order (end it with a unique key) so the numbers
+    are deterministic.
+    """
+    ordered = materialize(
+        df.orderBy(*[F.col(c) for c in partition_cols], *order).withColumn(
+            "_pos", F.monotonically_increasing_id()
+        )
+    )
+    part = F.shiftright(F.col("_pos"), _ROW_BITS)
+    within = F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = ordered.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
+        "_global", F.col("_offset") + within
+    )
+    if partition_cols:
+        starts = numbered.groupBy(*partition_cols).agg(F.min("_global").alias("_start"))
+        numbered = numbered.join(F.broadcast(starts), list(partition_cols)).withColumn(
+            name, (F.col("_global") - F.col("_start") + 1).cast("int")
+        ).drop("_start")
+    else:
+        numbered = numbered.withColumn(name, (F.col("_global") + 1).cast("int"))
+    return numbered.drop("_pos", "_part", "_offset", "_global")

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from festpulse.functions.numeric import count_where, pct, round_half_even, sum_or_zero
-from festpulse.functions.scaling import minmax_columns
+from festpulse.functions.ranking import rank_rows
+from festpulse.functions.scaling import join_group_values, minmax_columns
 from festpulse.schema import DIMENSIONS
 
 
@@ -109,21 +110,22 @@ def score_entities(
         + F.col("n_positive") * F.lit(ws)
         + F.col("n_revenue") * F.lit(wv)
     ) / F.lit(total_w)
-    total_rev = F.sum("revenue").over(Window.partitionBy(*partition_cols))
+    totals = scaled.groupBy(*partition_cols).agg(F.sum("revenue").alias("_total_revenue")) if partition_cols \
+        else scaled.agg(F.sum("revenue").alias("_total_revenue"))
+    scaled = join_group_values(scaled, totals, partition_cols)
+    total_rev = F.col("_total_revenue")
     return scaled.withColumn("score", round_half_even(raw, 2)).withColumn(
         "revenue_share",
         F.when(total_rev > 0, round_half_even(F.col("revenue") / total_rev * F.lit(100.0), 2)).otherwise(
             F.lit(0.0)
         ),
-    )
+    ).drop("_total_revenue")
 
 
 def rank_entities(scored: DataFrame, *partition_cols: str) -> DataFrame:
     """Rank by rounded score, then participants (both descending), then entity: 1..n, no ties."""
-    w = Window.partitionBy(*partition_cols).orderBy(
-        F.col("score").desc(), F.col("participants").desc(), F.col("entity")
-    )
-    return scored.withColumn("rank", F.row_number().over(w))
+    order = [F.col("score").desc(), F.col("participants").desc(), F.col("entity")]
+    return rank_rows(scored, order, "rank", partition_cols)
 
 
 def benchmark_ranking(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from festpulse.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
 from festpulse.functions.numeric import count_where, pct, round_half_even
+from festpulse.functions.ranking import rank_rows
 from festpulse.functions.scaling import minmax_columns
 from festpulse.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
 from festpulse.functions.text import (
@@ -257,8 +258,8 @@ def with_risk_score(metrics: DataFrame, partition_cols: list[str] | tuple[str, .
 def risk_ranking(df: DataFrame, dim: str = "event_name") -> DataFrame:
     """Every entity with its risk score (0..100), highest first, ranked 1..n."""
     scored = with_risk_score(risk_metrics(df, dim))
-    w = Window.orderBy(F.col("risk_score").desc(), F.col("entity"))
-    return scored.withColumn("rank", F.row_number().over(w)).select(
+    ranked = rank_rows(scored, [F.col("risk_score").desc(), F.col("entity")])
+    return ranked.select(
         "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
     )
 
@@ -342,7 +343,7 @@ def risk_all_dimensions(df: DataFrame) -> DataFrame:
         F.avg("confidence").alias("avg_confidence"),
     )
     scored_rows = with_risk_score(metrics, ["dimension"])
-    w = Window.partitionBy("dimension").orderBy(F.col("risk_score").desc(), F.col("entity"))
-    return scored_rows.withColumn("rank", F.row_number().over(w)).select(
+    ranked = rank_rows(scored_rows, [F.col("risk_score").desc(), F.col("entity")], "rank", ["dimension"])
+    return ranked.select(
         "dimension", "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
     )
