@@ -14,26 +14,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from festpulse.plans.storage import run_folder
+
 _ROW_BITS = 33
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the session's checkpoint folder and read it back.
+    """Write `df` as a table under the session's checkpoint folder and read it back.
 
     Later steps that read it several times (bounds, totals, numbering) see
-    the same rows without recomputing the plan that produced them.
+    the same stored rows without recomputing the plan that produced them,
+    and the plan is computed once (an RDD checkpoint would compute it twice).
     """
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# Up to this many rows, one task numbers the table with a window; beyond it
+# the distributed numbering below takes over.
+MAX_SINGLE_TASK_ROWS = 100_000
 
 
 def rank_rows(
-    df: DataFrame, order: list[Column], name: str = "rank", partition_cols: list[str] | tuple[str, ...] = ()
+    df: DataFrame,
+    order: list[Column],
+    name: str = "rank",
+    partition_cols: list[str] | tuple[str, ...] = (),
+    max_single_task_rows: int = MAX_SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Number rows 1..n in `order` (within each `partition_cols` group), without a single-task window.
+    """Number rows 1..n in `order` (within each `partition_cols` group).
 
     `order` must be a total order (end it with a unique key) so the numbers
-    are deterministic.
+    are deterministic. `df` should be cheap to count (a stored table): its
+    size decides between a window in one task (at most
+    `max_single_task_rows` rows) and the distributed numbering.
     """
+    if df.count() <= max_single_task_rows:
+        w = Window.partitionBy(*[F.col(c) for c in partition_cols]).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w))
+    return _distributed_rank(df, order, name, partition_cols)
+
+
+def _distributed_rank(
+    df: DataFrame, order: list[Column], name: str, partition_cols: list[str] | tuple[str, ...]
+) -> DataFrame:
     ordered = materialize(
         df.orderBy(*[F.col(c) for c in partition_cols], *order).withColumn(
             "_pos", F.monotonically_increasing_id()

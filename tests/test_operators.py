@@ -203,3 +203,21 @@ def test_funnel_and_goal(spark):
     capped = sm.revenue_goal(df, 100.0).first()
     assert capped.pct == 100.0
     assert sm.revenue_goal(df, 0.0).first().pct == 0.0
+
+
+def test_distributed_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from festpulse.functions.ranking import rank_rows
+
+    # Made-up entity rows with ties in the first sort key and two groups.
+    rows = [(g, f"e{i:03d}", float(i % 7)) for g in ("a", "b") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, entity string, score double").repartition(5)
+    order = [F.col("score").desc(), F.col("entity")]
+    window = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    forced = rank_rows(df, order, "got", ["g"], max_single_task_rows=0)
+    joined = forced.join(window, ["g", "entity", "score"])
+    assert joined.count() == 600
+    assert joined.where(F.col("got") != F.col("want")).count() == 0
+    overall = rank_rows(df, order, "r", max_single_task_rows=0)
+    assert sorted(r.r for r in overall.collect()) == list(range(1, 601))
