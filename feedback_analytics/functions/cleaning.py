@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from festpulse.schema import NULL_TOKENS, NUMBER_PATTERN
+from feedback_analytics.schema import NULL_TOKENS, NUMBER_PATTERN
 
 _TRIM_PATTERN = r"^\s+|\s+$"
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from festpulse.plans.storage import run_folder
+from feedback_analytics.plans.storage import run_folder
 
 _ROW_BITS = 33
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.ranking import materialize
+from feedback_analytics.functions.ranking import materialize
 
 
 def join_group_values(df: DataFrame, values: DataFrame, partition_cols: list[str] | tuple[str, ...]) -> DataFrame:

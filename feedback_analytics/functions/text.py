@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.lexicons import (
+from feedback_analytics.functions.lexicons import (
     EMOTION_WORDS,
     NO_EMOTION,
     NO_THEME,
     THEME_WORDS,
 )
-from festpulse.functions.numeric import round_half_even
+from feedback_analytics.functions.numeric import round_half_even
 
 # Signal tokens: maximal runs of three or more ASCII letters of the
 # lower-cased text, in order, with repeats ("Café lab42" -> caf, lab).

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import sum_or_zero
-from festpulse.operators.signals import top_k_words, word_occurrences
+from feedback_analytics.functions.numeric import sum_or_zero
+from feedback_analytics.operators.signals import top_k_words, word_occurrences
 
 # log2 of the sketch's register count: 2^12 registers, about 1.6% relative error.
 HLL_LG_K = 12

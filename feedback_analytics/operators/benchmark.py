@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import count_where, pct, round_half_even, sum_or_zero
-from festpulse.functions.ranking import rank_rows
-from festpulse.functions.scaling import join_group_values, minmax_columns
-from festpulse.schema import DIMENSIONS
+from feedback_analytics.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+from feedback_analytics.functions.ranking import rank_rows
+from feedback_analytics.functions.scaling import join_group_values, minmax_columns
+from feedback_analytics.schema import DIMENSIONS
 
 
 @dataclass(frozen=True)

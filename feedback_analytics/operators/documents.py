@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.text import emotion_of, signal_tokens, themes_of
-from festpulse.operators.signals import top_k_words, word_occurrences
+from feedback_analytics.functions.text import emotion_of, signal_tokens, themes_of
+from feedback_analytics.operators.signals import top_k_words, word_occurrences
 
 
 def document_signal_tags(docs: DataFrame, text_col: str = "text", key: str = "doc_id") -> DataFrame:

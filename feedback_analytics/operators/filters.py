@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import count_where, pct
-from festpulse.schema import SENTIMENTS
+from feedback_analytics.functions.numeric import count_where, pct
+from feedback_analytics.schema import SENTIMENTS
 
 
 @dataclass(frozen=True)

@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from festpulse.functions.cleaning import (
+from feedback_analytics.functions.cleaning import (
     is_bad_number,
     is_blank,
     is_null_token,
     null_tokens_to_null,
     parse_number,
 )
-from festpulse.functions.sentiment import score_sentiment
-from festpulse.schema import NUMERIC_TEXT_COLUMNS, STRING_COLUMNS
+from feedback_analytics.functions.sentiment import score_sentiment
+from feedback_analytics.schema import NUMERIC_TEXT_COLUMNS, STRING_COLUMNS
 
 
 def clean_registrations(raw: DataFrame) -> DataFrame:

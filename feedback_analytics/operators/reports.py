@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import count_where, pct
-from festpulse.operators.benchmark import DEFAULT_WEIGHTS, Weights, benchmark_ranking
-from festpulse.functions.text import confidence_band, signal_confidence, with_signal_columns
-from festpulse.operators.signals import with_risk_score
+from feedback_analytics.functions.numeric import count_where, pct
+from feedback_analytics.operators.benchmark import DEFAULT_WEIGHTS, Weights, benchmark_ranking
+from feedback_analytics.functions.text import confidence_band, signal_confidence, with_signal_columns
+from feedback_analytics.operators.signals import with_risk_score
 
 FINDING_COLUMNS = ["seq", "code", "subject", "other", "value", "other_value", "message"]
 NEGATIVE_THRESHOLD = 15.0

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from festpulse.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
-from festpulse.functions.numeric import count_where, pct, round_half_even
-from festpulse.functions.ranking import rank_rows
-from festpulse.functions.scaling import minmax_columns
-from festpulse.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
-from festpulse.functions.text import (
+from feedback_analytics.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
+from feedback_analytics.functions.numeric import count_where, pct, round_half_even
+from feedback_analytics.functions.ranking import rank_rows
+from feedback_analytics.functions.scaling import minmax_columns
+from feedback_analytics.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
+from feedback_analytics.functions.text import (
     confidence_band,
     content_words_as_written,
     signal_confidence,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+from feedback_analytics.functions.numeric import count_where, pct, round_half_even, sum_or_zero
 
 
 def _ordered_pos(df: DataFrame, *order, name: str = "pos") -> DataFrame:

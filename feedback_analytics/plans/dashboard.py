@@ -15,15 +15,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from festpulse.operators import benchmark as bm
-from festpulse.operators import filters as fl
-from festpulse.operators import reports as rp
-from festpulse.operators import signals as sg
-from festpulse.operators import summaries as sm
-from festpulse.operators.ingest import ingest_registrations
-from festpulse.plans.storage import run_folder
-from festpulse.schema import SCORED_COLUMNS
-from festpulse.sources import tables as tb
+from feedback_analytics.operators import benchmark as bm
+from feedback_analytics.operators import filters as fl
+from feedback_analytics.operators import reports as rp
+from feedback_analytics.operators import signals as sg
+from feedback_analytics.operators import summaries as sm
+from feedback_analytics.operators.ingest import ingest_registrations
+from feedback_analytics.plans.storage import run_folder
+from feedback_analytics.schema import SCORED_COLUMNS
+from feedback_analytics.sources import tables as tb
 
 
 def _tab_outputs(

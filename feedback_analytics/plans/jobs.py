@@ -13,21 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from festpulse.operators import approx as ax
-from festpulse.operators import benchmark as bm
-from festpulse.operators import documents as dc
-from festpulse.operators import filters as fl
-from festpulse.operators import ingest as ig
-from festpulse.operators import reports as rp
-from festpulse.operators import signals as sg
-from festpulse.operators import summaries as sm
-from festpulse.plans.storage import run_folder
-from festpulse.streaming import incremental as si
-from festpulse.streaming import registrations as st
-from festpulse.streaming import views as sv
-from festpulse.schema import SCORED_COLUMNS
-from festpulse.sources import csv_io
-from festpulse.sources import tables as tb
+from feedback_analytics.operators import approx as ax
+from feedback_analytics.operators import benchmark as bm
+from feedback_analytics.operators import documents as dc
+from feedback_analytics.operators import filters as fl
+from feedback_analytics.operators import ingest as ig
+from feedback_analytics.operators import reports as rp
+from feedback_analytics.operators import signals as sg
+from feedback_analytics.operators import summaries as sm
+from feedback_analytics.plans.storage import run_folder
+from feedback_analytics.streaming import incremental as si
+from feedback_analytics.streaming import registrations as st
+from feedback_analytics.streaming import views as sv
+from feedback_analytics.schema import SCORED_COLUMNS
+from feedback_analytics.sources import csv_io
+from feedback_analytics.sources import tables as tb
 
 # ---------------------------------------------------------------- inputs
 

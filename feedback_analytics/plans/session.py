@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    app_name: str = "festpulse",
+    app_name: str = "feedback_analytics",
     checkpoint_dir: str | None = None,
     shuffle_partitions: int = 2000,
     advisory_partition_mb: int = 128,

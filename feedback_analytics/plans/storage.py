@@ -26,4 +26,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` (nothing is overwritten across runs)."""
-    return f"{checkpoint_root(spark)}/festpulse/{job}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/feedback_analytics/{job}/{uuid.uuid4().hex}"

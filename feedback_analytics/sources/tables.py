@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from festpulse.schema import DOCUMENTS, TABLE_SCHEMAS
+from feedback_analytics.schema import DOCUMENTS, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -32,10 +32,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from festpulse.functions.numeric import pct
-from festpulse.operators.filters import default_slice
-from festpulse.operators.ingest import ingest_registrations, latest_versions
-from festpulse.schema import SCORED_COLUMNS
+from feedback_analytics.functions.numeric import pct
+from feedback_analytics.operators.filters import default_slice
+from feedback_analytics.operators.ingest import ingest_registrations, latest_versions
+from feedback_analytics.schema import SCORED_COLUMNS
 
 
 @dataclass(frozen=True)

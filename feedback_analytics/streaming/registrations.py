@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from festpulse.operators.ingest import ingest_registrations, latest_versions
-from festpulse.schema import RAW_REGISTRATIONS, SCORED_COLUMNS
+from feedback_analytics.operators.ingest import ingest_registrations, latest_versions
+from feedback_analytics.schema import RAW_REGISTRATIONS, SCORED_COLUMNS
 
 
 def registration_stream(

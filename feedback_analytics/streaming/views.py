@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from festpulse.functions.numeric import count_where, pct, sum_or_zero
-from festpulse.operators.filters import default_slice
-from festpulse.operators.signals import build_signal_table
+from feedback_analytics.functions.numeric import count_where, pct, sum_or_zero
+from feedback_analytics.operators.filters import default_slice
+from feedback_analytics.operators.signals import build_signal_table
 
 NEGATIVE_THRESHOLD = 15.0
 MIN_WINDOW_ROWS = 10

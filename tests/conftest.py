@@ -26,10 +26,10 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    scratch = tempfile.mkdtemp(prefix="festpulse-tests-")
+    scratch = tempfile.mkdtemp(prefix="feedback_analytics-tests-")
     session = (
         SparkSession.builder.master("local[*]")
-        .appName("festpulse-tests")
+        .appName("feedback_analytics-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

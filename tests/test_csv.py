@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from festpulse.operators.ingest import clean_registrations
-from festpulse.sources import csv_io
+from feedback_analytics.operators.ingest import clean_registrations
+from feedback_analytics.sources import csv_io
 
 
 def test_registration_csv_reader(spark):

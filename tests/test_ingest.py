@@ -5,8 +5,8 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from festpulse.operators.ingest import ingest_registrations
-from festpulse.sources import tables as tb
+from feedback_analytics.operators.ingest import ingest_registrations
+from feedback_analytics.sources import tables as tb
 from tests import reference_impl as ref
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from festpulse.functions.scaling import minmax_columns
-from festpulse.functions.text import (
+from feedback_analytics.functions.scaling import minmax_columns
+from feedback_analytics.functions.text import (
     confidence_band,
     content_words,
     emotion_of,
@@ -14,11 +14,11 @@ from festpulse.functions.text import (
     signal_tokens,
     themes_of,
 )
-from festpulse.operators import benchmark as bm
-from festpulse.operators import filters as fl
-from festpulse.operators import reports as rp
-from festpulse.operators import summaries as sm
-from festpulse.operators.signals import risk_ranking
+from feedback_analytics.operators import benchmark as bm
+from feedback_analytics.operators import filters as fl
+from feedback_analytics.operators import reports as rp
+from feedback_analytics.operators import summaries as sm
+from feedback_analytics.operators.signals import risk_ranking
 
 
 def _one(spark, expr, text):
@@ -208,7 +208,7 @@ def test_funnel_and_goal(spark):
 def test_distributed_rank_matches_window_rank(spark):
     from pyspark.sql import Window
 
-    from festpulse.functions.ranking import rank_rows
+    from feedback_analytics.functions.ranking import rank_rows
 
     # Made-up entity rows with ties in the first sort key and two groups.
     rows = [(g, f"e{i:03d}", float(i % 7)) for g in ("a", "b") for i in range(300)]

@@ -8,8 +8,8 @@ import os
 import duckdb
 import pytest
 
-from festpulse.operators.reference_sql import REFERENCE_SQL
-from festpulse.plans import jobs
+from feedback_analytics.operators.reference_sql import REFERENCE_SQL
+from feedback_analytics.plans import jobs
 
 
 def _norm(v):

@@ -9,8 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from festpulse.plans import jobs
-from festpulse.sources import tables as tb
+from feedback_analytics.plans import jobs
+from feedback_analytics.sources import tables as tb
 from tests import reference_impl as ref
 
 

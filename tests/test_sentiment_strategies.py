@@ -7,9 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from festpulse.functions.sentiment import score_sentiment, score_with_join, score_with_map
-from festpulse.operators.ingest import current_registrations
-from festpulse.sources import tables as tb
+from feedback_analytics.functions.sentiment import score_sentiment, score_with_join, score_with_map
+from feedback_analytics.operators.ingest import current_registrations
+from feedback_analytics.sources import tables as tb
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

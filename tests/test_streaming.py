@@ -8,10 +8,10 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from festpulse.operators.ingest import ingest_registrations
-from festpulse.sources import tables as tb
-from festpulse.streaming import registrations as st
-from festpulse.streaming import views as sv
+from feedback_analytics.operators.ingest import ingest_registrations
+from feedback_analytics.sources import tables as tb
+from feedback_analytics.streaming import registrations as st
+from feedback_analytics.streaming import views as sv
 
 
 def _rows(df, key):
@@ -67,8 +67,8 @@ def test_late_arrivals_match_batch(spark, data_root):
 
 
 def test_incremental_views_retract_corrections_across_batches(spark, data_root):
-    from festpulse.operators.filters import default_slice
-    from festpulse.streaming import incremental as si
+    from feedback_analytics.operators.filters import default_slice
+    from feedback_analytics.streaming import incremental as si
 
     data_dir = os.path.join(data_root, "sf0.01")
     raw = tb.read_registrations(spark, data_dir)
