@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, mixing
+from feedback_analytics.llm import decontamination, mixing, near_duplicates, personal_data, token_files
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated"
     )
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate documents: 3-word shingles, at least 85 per cent in common; the smallest id is kept."""
+    found = near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document."""
+    return personal_data.personal_data(_read(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as entropy-coded token files and list what the files hold."""
+    return token_files.token_index(_read(spark, data_dir, "documents"))
