@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, mixing, near_duplicates, personal_data, token_files
+from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, token_files
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as entropy-coded token files and list what the files hold."""
     return token_files.token_index(_read(spark, data_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return html_content.page_texts(_read(spark, data_dir, "pages"))

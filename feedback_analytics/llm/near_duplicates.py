@@ -54,7 +54,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[
         elif b > a:
             short = np.uint64(b - a)
             for k in range(a, b):
-                short = short + mix(hashes[k : k + 1], k - a)
+                short = short + mix(hashes[k : k + 1], int(k - a))
             yield mix(short, words)
         else:
             yield joined[:0]
