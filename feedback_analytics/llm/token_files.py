@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ from feedback_analytics.plans.storage import run_folder
 #: A segment is closed after the document that takes it to so many tokens.
 SEGMENT = 3 << 20
 END = 2
+#: How byte-level BPE files split a text into words, and the letters in which they write its bytes.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PLAIN)}
+SPACE = chr(BYTE_LETTERS[32])
 #: Chunks of text whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 _SEGMENT_TYPE = (
     "part int, segment long, doc_ids array<long>, lengths array<long>, frequencies binary, "
@@ -38,11 +45,12 @@ _BLOCK = pa.struct(
 
 
 class ChunkEncoder:
-    """Encodes texts with a tokenizer that splits words at their leading space, each different chunk once.
+    """Encodes texts with a byte-level BPE file of the tokenizers library, each different word once.
 
     A single space between two other characters always starts a new word of
-    such a tokenizer, so the chunks between these spaces are encoded by
-    themselves. A text with other white space next to a space is encoded whole.
+    such a tokenizer, so texts are cut there and the pieces looked up. Only new
+    pieces are split into words as the tokenizer does it, and only new words go
+    through its merges. A text with other white space next to a space is encoded whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -50,46 +58,54 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
         self.new: list[str] = []
         self.known = _Numbered(self.new)
+        self.words: dict[str, list[int]] = {}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self) -> None:
+        """Encode the new chunks and append their ids."""
+        added, sizes, words, tokenize = [], [], self.words, self.model.tokenize
+        for chunk in self.new:
+            before = len(added)
+            if chunk.isascii() and chunk.isalpha():
+                added += [token.id for token in tokenize(f"{SPACE}{chunk}")]
+            else:
+                for word in WORDS.findall(chunk[1:] if chunk[0] == "\0" else f" {chunk}"):
+                    if (ids := words.get(word)) is None:
+                        letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                        ids = words[word] = [token.id for token in tokenize(letters)]
+                    added += ids
+            sizes.append(len(added) - before)
+        self.ids = np.concatenate((self.ids, np.array(added, np.uint32)))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)))
+        self.new.clear()
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        number, plain, whole, numbers = self.known.__getitem__, [], [], []
-        for k, text in enumerate(texts):
-            chunks = text.split(" ")
-            chunks[0] = f"\0{chunks[0]}"  # has no space before it
-            found = list(map(number, chunks))
-            if -1 in found:
-                whole.append(k)
-                found = []
-            plain.append(len(found))
-            numbers.append(np.array(found, np.int64))
+        chunks = [f"\0{text}".split(" ") for text in texts]  # the first has no space before it
+        edges = np.cumsum([0, *map(len, chunks)])
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64, edges[-1])
         if self.new:
-            added = self._ids([c[1:] if c[0] == "\0" else f" {c}" for c in self.new])
-            sizes = np.fromiter(map(len, added), np.int64, len(added))
-            self.ids = np.concatenate((self.ids, *(np.array(a, np.uint32) for a in added)))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-            self.new.clear()
-        every = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
-        sizes = self.ends[every + 1] - self.ends[every]
+            self._learn()
+        odd = np.flatnonzero(np.minimum.reduceat(numbers, edges[:-1]) < 0) if texts else []
+        for k in odd:
+            numbers[edges[k] : edges[k + 1]] = -1
+        sizes = np.where(numbers < 0, 0, self.ends[numbers + 1] - self.ends[numbers])
         ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[every] - ends + sizes, sizes)]
-        per_text = np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(plain)))].astype(np.int64))
-        if whole:
+        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[numbers] - ends + sizes, sizes)]
+        per_text = np.add.reduceat(sizes, edges[:-1]) if texts else np.empty(0, np.int64)
+        if len(odd):
             parts = np.split(ids, np.cumsum(per_text)[:-1])
-            for k, found in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
-                parts[k], per_text[k] = np.array(found, np.uint32), len(found)
+            for k, found in zip(odd, self.tokenizer.encode_batch_fast([texts[k] for k in odd], add_special_tokens=False), strict=True):
+                parts[k], per_text[k] = np.array(found.ids, np.uint32), len(found.ids)
             ids = np.concatenate(parts)
         return ids, per_text
 
@@ -101,10 +117,11 @@ class _Numbered(dict):
         self.new, self.next = new, 0
 
     def __missing__(self, chunk: str) -> int:
-        bare = chunk[1:] if chunk[:1] == "\0" else chunk
-        if not bare or bare[0].isspace() or bare[-1].isspace() or "\0" in bare:
-            self[chunk] = -1
-            return -1
+        if not chunk.isalnum():
+            bare = chunk[1:] if chunk[:1] == "\0" else chunk
+            if not bare or bare[0].isspace() or bare[-1].isspace() or "\0" in bare:
+                self[chunk] = -1
+                return -1
         self[chunk] = number = self.next
         self.next += 1
         self.new.append(chunk)
