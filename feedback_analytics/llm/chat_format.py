@@ -55,8 +55,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = paths.alias("above")
         reaches = F.col("p.tree_id").eqNullSafe(F.col("above.tree_id")) & (F.col("p.up") == F.col("above.leaf_id"))
         closed = F.arrays_overlap("above.path", "p.path")
-        paths = (
-            paths.alias("p")
+        longer = (
+            paths.where("up is not null").alias("p")
             .join(above, reaches, "left")
             .select(
                 "p.tree_id", "p.leaf_id",
@@ -64,8 +64,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                 F.when(closed | F.col("above.path").isNull(), F.col("p.path")).otherwise(F.concat("above.path", "p.path")).alias("path"),
                 (F.col("p.score") + F.when(~closed, F.col("above.score")).otherwise(0.0)).alias("score"),
             )
-            .checkpoint()
         )
+        paths = paths.where("up is null").union(longer).checkpoint()
     answered = messages.select(F.col("tree_id").alias("tree"), F.col("parent_id").alias("answered")).distinct()
     leaves = paths.join(answered, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("leaf_id") == F.col("answered")), "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
