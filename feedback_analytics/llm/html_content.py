@@ -140,7 +140,8 @@ def learn_weights(pages: DataFrame, most_pages: int = 2000, most_features: int =
     hash of the page, and kept for the `most_features` most frequent features.
     """
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("html").alias("place"))
-    sample = marked.orderBy("place").limit(most_pages).select("html").repartition(8)
+    last = marked.select("place").orderBy("place").limit(most_pages).agg(F.max("place")).first()[0]
+    sample = marked.where(F.col("place") <= F.lit(last)).select("html")
     counts = sample.mapInArrow(_count, "feature string, inside long, outside long").groupBy("feature")
     counts = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     rows = {r.feature: (r.inside, r.outside) for r in counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "feature").limit(most_features).collect()}

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, token_files
+from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, token_files
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return html_content.page_texts(_read(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a network learnt from four fifths of the labels."""
+    docs = _read(spark, data_dir, "documents")
+    net = quality.learn_quality(docs, _read(spark, data_dir, "labels"))
+    scored = quality.quality_scores(docs, net)
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
