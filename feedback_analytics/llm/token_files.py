@@ -33,7 +33,7 @@ _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PLAIN)}
 SPACE = chr(BYTE_LETTERS[32])
 #: Chunks of text whose ids a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 700_000
 
 _SEGMENT_TYPE = (
     "part int, segment long, doc_ids array<long>, lengths array<long>, frequencies binary, "
@@ -59,15 +59,19 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
-        self._forget()
-
-    def _forget(self) -> None:
         self.new: list[str] = []
         self.known = _Numbered(self.new)
         self.words: dict[str, list[int]] = {}
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _forget(self, first: int) -> None:
+        """Drop the chunks from number `first` on. The frequent ones came early and stay."""
+        for chunk in self.new:
+            del self.known[chunk]
+        self.known.next = first
+        self.ids, self.ends = self.ids[: self.ends[first]], self.ends[: first + 1]
+
     def _learn(self) -> None:
         """Encode the new chunks and append their ids."""
         added, sizes, words, tokenize = [], [], self.words, self.model.tokenize
@@ -79,17 +83,17 @@ class ChunkEncoder:
                 for word in WORDS.findall(chunk[1:] if chunk[0] == "\0" else f" {chunk}"):
                     if (ids := words.get(word)) is None:
                         letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-                        ids = words[word] = [token.id for token in tokenize(letters)]
+                        ids = [token.id for token in tokenize(letters)]
+                        if len(words) < REMEMBERED:
+                            words[word] = ids
                     added += ids
             sizes.append(len(added) - before)
         self.ids = np.concatenate((self.ids, np.array(added, np.uint32)))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)))
-        self.new.clear()
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
+        first = self.known.next
         chunks = [f"\0{text}".split(" ") for text in texts]  # the first has no space before it
         edges = np.cumsum([0, *map(len, chunks)])
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(chunks)), np.int64, edges[-1])
@@ -102,6 +106,9 @@ class ChunkEncoder:
         ends = np.cumsum(sizes)
         ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[numbers] - ends + sizes, sizes)]
         per_text = np.add.reduceat(sizes, edges[:-1]) if texts else np.empty(0, np.int64)
+        if self.known.next > REMEMBERED:
+            self._forget(first)
+        self.new.clear()
         if len(odd):
             parts = np.split(ids, np.cumsum(per_text)[:-1])
             for k, found in zip(odd, self.tokenizer.encode_batch_fast([texts[k] for k in odd], add_special_tokens=False), strict=True):
