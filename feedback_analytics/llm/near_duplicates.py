@@ -10,9 +10,11 @@ confirmed on the full shingle sets. Links then join documents into components.
 What keeps large groups cheap without losing links:
 
 * Documents with equal sets count as one document from the start.
-* Within a band, every document is first compared with the band's smallest id
-  only. Then just those pairs are compared whose documents are still in
-  different components.
+* Within a band, every document is compared with the band's smallest id only.
+* Where that leaves a band's documents in different components, these documents
+  are compared anew by an exact rule: two similar sets share one of their rarest
+  shingles. What makes copies differ is rare and what they have in common is not,
+  so copies that are too different never meet, however many there are.
 * Sets of up to `SHORT` shingles, for which bands are unreliable, meet by an
   exact rule: two sets that similar share one of their few smallest hashes.
 """
@@ -23,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_analytics.llm.components import connected_components
@@ -32,6 +34,8 @@ from feedback_analytics.llm.text_bytes import lowered_words, mix, pieces
 BUCKETS, BANDS, MANTISSA = 128, 25, 10
 ROWS = BUCKETS // BANDS
 SHORT = 64
+#: Shingles are counted in so many slots; a set's size class spans 5 per cent.
+SLOTS, SIZE_CLASS = 1 << 16, 1.05
 #: Standard deviations by which an estimate may fall short of the threshold before a pair is dropped.
 SLACK = 5.0
 _FIRST = (np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57))
@@ -122,26 +126,48 @@ def _likely(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def _confirmed(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keep pairs (a, b, text, other) whose full shingle sets are similar enough."""
-
+def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in pieces(batch):
-                linked = []
-                others = (s for _, d, o in pieces(rows, "other") for s in shingle_sets(d, o, words))
-                for one, other in zip(shingle_sets(data, offsets, words), others, strict=True):
-                    common = len(one) + len(other) - len(np.union1d(one, other))
-                    linked.append(100 * common >= percent * (len(one) + len(other) - common))
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                found = [one.tobytes() for one in shingle_sets(data, offsets, words)]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    return run
+
+
+def _held_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of the documents in `ids`."""
+    return docs.join(ids.distinct(), "doc_id").select("doc_id", "text").mapInArrow(_sets(words), "doc_id long, shingles binary").checkpoint()
+
+
+def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep pairs (a, b, and their sets) that have enough in common."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for one, other in zip(batch.column(2), batch.column(3), strict=True):
+                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+                both = np.concatenate((one, other))
+                both.sort()
+                common = np.count_nonzero(both[1:] == both[:-1])
+                linked.append(100 * common >= percent * (len(both) - common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are similar: estimated from registers, then confirmed on the texts."""
+def _confirm(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    one, other = (held.withColumnsRenamed({"doc_id": name, "shingles": f"{name}_set"}) for name in "ab")
+    sides = pairs.join(one, "a").join(other, "b").select("a", "b", "a_set", "b_set")
+    return sides.mapInArrow(_confirmed(percent), "a long, b long").checkpoint()
+
+
+def _likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose sizes and registers don't rule a link out."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"{name}_r"), F.col("n_shingles").alias(f"{name}_n"))
-    near = (
+    return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
@@ -149,14 +175,62 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, perce
         .mapInArrow(_likely(percent / 100), "a long, b long")
         .checkpoint()
     )
-    texts = docs.select("doc_id", "text").join(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
-    return (
-        near.join(texts.withColumnsRenamed({"doc_id": "a"}), "a")
-        .join(texts.withColumnsRenamed({"doc_id": "b", "text": "other"}), "b")
-        .select("a", "b", "text", "other")
-        .mapInArrow(_confirmed(words, percent), "a long, b long")
-        .checkpoint()
-    )
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for one in batch.column(0):
+            total += np.bincount((np.frombuffer(one.as_buffer(), np.uint64) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(total)], ["slot", "n"])
+
+
+def _rare_keys(counts: np.ndarray, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keys of which any two similar sets share one: a rare shingle, and the size classes of both sets.
+
+    A set of n shingles that is to have `least` of them in common with another
+    shares one of its n - least + 1 rarest with the other's rarest.
+    """
+    share, log = similarity / (1 + similarity), np.log(SIZE_CLASS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, keys = [], []
+            for row, one in enumerate(batch.column(2)):
+                found = np.frombuffer(one.as_buffer(), np.uint64)
+                n, slots = len(found), (found % np.uint64(SLOTS)).astype(np.int64)
+                found = found[np.lexsort((found, counts[slots]))]
+                own = int(np.log(n) / log + 1e-9)
+                for other in range(int(np.log(n * similarity) / log - 1e-9) if n > 1 else 0, int(np.log(n / similarity) / log + 1e-9) + 1):
+                    smallest = max(np.ceil(SIZE_CLASS**other * (1 - 1e-9)), np.ceil(n * similarity - 1e-9))
+                    least = int(np.ceil(share * (n + smallest) - 1e-9))
+                    rarest = found[: max(0, n - least + 1)]
+                    keys.append(mix(rarest ^ np.uint64(min(own, other) << 32 | max(own, other)), 5))
+                    owners.append(np.full(len(rarest), row))
+            at = pa.array(np.concatenate(owners) if owners else np.empty(0, np.int64))
+            keys = pa.array(_signed(np.concatenate(keys)) if keys else np.empty(0, np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), keys], ["doc_id", "component_id", "key"])
+
+    return run
+
+
+def _pairs_apart(held: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that may be similar and are in different components.
+
+    In each key, only documents outside its largest component are paired with the others.
+    """
+    slots = held.select("shingles").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect()
+    counts = np.zeros(SLOTS, np.int64)
+    for slot, n in slots:
+        counts[slot] = n
+    placed = held.join(labels, "doc_id").select("doc_id", "component_id", "shingles")
+    keyed = placed.mapInArrow(_rare_keys(counts, similarity), "doc_id long, component_id long, key long").checkpoint()
+    sizes = keyed.groupBy("key", "component_id").count()
+    major = sizes.groupBy("key").agg(F.max_by("component_id", F.struct("count", "component_id")).alias("major"), F.count("*").alias("n"))
+    keyed = keyed.join(major.where("n > 1"), "key")
+    minor = keyed.where("component_id != major").select("key", F.col("doc_id").alias("one"), F.col("component_id").alias("one_in"))
+    pairs = minor.join(keyed, "key").where("one_in != component_id")
+    return pairs.select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,18 +252,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met = firsts.select("doc_id", F.explode("keys").alias("key"))
     centres = met.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     met = met.join(centres, "key").select("key", "a", F.col("doc_id").alias("b")).checkpoint()
-    links = _links(met.where("a < b").select("a", "b").distinct(), firsts, docs, words, percent)
+    near = _likely_pairs(met.where("a < b").select("a", "b").distinct(), firsts, percent)
+    links = _confirm(near, _held_sets(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")), words), percent)
     labels = connected_components(links)
 
-    # Pairs that share a key but are still in different components.
-    label = F.coalesce("component_id", "b")
-    placed = met.join(labels.withColumnRenamed("doc_id", "b"), "b", "left").select("key", "b", label.alias("component_id"))
+    label = F.coalesce("component_id", "b").alias("component_id")
+    placed = met.join(labels.withColumnRenamed("doc_id", "b"), "b", "left").select("key", F.col("b").alias("doc_id"), label)
     mixed = placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    placed = placed.join(mixed, "key", "left_semi")
-    one = placed.select("key", F.col("b").alias("one"), F.col("component_id").alias("one_in"))
-    apart = one.join(placed, "key").where("one_in < component_id").select(F.least("one", "b").alias("a"), F.greatest("one", "b").alias("b"))
-    tried = met.select("a", "b").distinct()
-    late = _links(apart.distinct().join(tried, ["a", "b"], "left_anti"), firsts, docs, words, percent)
+    open_docs = placed.join(mixed, "key", "left_semi").select("doc_id", "component_id").distinct().checkpoint()
+    held = _held_sets(docs, open_docs.select("doc_id"), words)
+    late = _confirm(_likely_pairs(_pairs_apart(held, open_docs, percent / 100), firsts, percent), held, percent)
     labels = connected_components(links.union(late))
 
     first_of = some.join(names, ["set_a", "set_b"]).select("doc_id", "first_id")
