@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, token_files
+from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, token_files
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     net = quality.learn_quality(docs, _read(spark, data_dir, "labels"))
     scored = quality.quality_scores(docs, net)
     return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document what repeats 50 bytes or more of an earlier one."""
+    return repeated_passages.removal_report(_read(spark, data_dir, "documents"))
