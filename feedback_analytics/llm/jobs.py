@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, token_files
+from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, text_search, token_files
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document what repeats 50 bytes or more of an earlier one."""
     return repeated_passages.removal_report(_read(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents most like each twentieth document, among all."""
+    return text_search.similar_documents(_read(spark, data_dir, "documents"))

@@ -42,6 +42,8 @@ _BYTE = mix(np.arange(256, dtype=np.uint64), 7)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+#: All ASCII characters but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -56,14 +58,14 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def lowered_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word (runs without ASCII white space, A-Z lower-cased).
+def lowered_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word (runs without bytes marked in `between`, by default ASCII white space; A-Z lower-cased).
 
     Returns the 64-bit hashes of all words in order, and at which word each text starts.
     """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(~space & (edge[:-1] | np.concatenate(([True], space[:-1]))))
