@@ -31,11 +31,11 @@ K1, B = 1.2, 0.75
 #: Impacts and weights are stored as multiples of 1 / UNIT.
 UNIT = 256
 #: A shard is closed after so many bytes of text; its documents are looked at in blocks of `DOCS`.
-SHARD, DOCS = 12 << 20, 256
+SHARD, DOCS = 8 << 20, 256
 #: So many words of a shard at most count as frequent.
 FREQUENT = 1024
 #: Queries are spread in blocks of about so many words, and scored so many at a time.
-QUERY_WORDS, TOGETHER = 2_000_000, 64
+QUERY_WORDS, TOGETHER = 1_000_000, 32
 _INDEX = "n_docs long, n_words long, ids binary, members binary, lengths binary, terms binary, sizes binary, docs binary, counts binary"
 
 
