@@ -32,8 +32,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PLAIN)}
 SPACE = chr(BYTE_LETTERS[32])
-#: Chunks of text whose ids a Python worker remembers.
-REMEMBERED = 700_000
+#: Chunks of text, and words inside them, whose ids a Python worker remembers.
+REMEMBERED, REMEMBERED_WORDS = 500_000, 100_000
 
 _SEGMENT_TYPE = (
     "part int, segment long, doc_ids array<long>, lengths array<long>, frequencies binary, "
@@ -84,7 +84,7 @@ class ChunkEncoder:
                     if (ids := words.get(word)) is None:
                         letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
                         ids = [token.id for token in tokenize(letters)]
-                        if len(words) < REMEMBERED:
+                        if len(words) < REMEMBERED_WORDS:
                             words[word] = ids
                     added += ids
             sizes.append(len(added) - before)
