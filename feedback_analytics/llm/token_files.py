@@ -33,7 +33,7 @@ _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PLAIN)}
 SPACE = chr(BYTE_LETTERS[32])
 #: Chunks of text, and words inside them, whose ids a Python worker remembers.
-REMEMBERED, REMEMBERED_WORDS = 500_000, 100_000
+REMEMBERED, REMEMBERED_WORDS = 400_000, 100_000
 
 _SEGMENT_TYPE = (
     "part int, segment long, doc_ids array<long>, lengths array<long>, frequencies binary, "
