@@ -27,6 +27,11 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def exact_avg(col: str) -> Column:
+    """Mean of values with up to 8 decimals. They are summed as decimals, so it is the same in any order of rows."""
+    return F.try_divide(F.sum(F.col(col).cast("decimal(18,8)")).cast("double"), F.count(col))
+
+
 def sum_or_zero(col: Column | str) -> Column:
     """Sum of non-null values, 0 when there is none."""
     c = F.col(col) if isinstance(col, str) else col

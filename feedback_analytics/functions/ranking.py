@@ -1,82 +1,37 @@
-"""Distributed numbering of a sorted table, and stable materialisation of small tables.
-
-A window ordered over a whole table sends every row to one task. Here the
-table is range-partitioned and sorted instead (`orderBy`), each row takes
-`monotonically_increasing_id` (partition index in the high bits, position in
-the partition in the low 33 bits), and each partition's offset comes from a
-count per partition: a table with one row per partition, not per entity.
-The sorted, numbered table is checkpointed first, so the count and the
-numbering read the same partitions.
-"""
+"""Ranking entities by a score between 0 and 100, without gathering them in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedback_analytics.plans.storage import run_folder
-
-_ROW_BITS = 33
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` as a table under the session's checkpoint folder and read it back.
-
-    Later steps that read it several times (bounds, totals, numbering) see
-    the same stored rows without recomputing the plan that produced them,
-    and the plan is computed once (an RDD checkpoint would compute it twice).
-    """
-    path = run_folder(df.sparkSession, "materialized")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
 
-# Up to this many rows, one task numbers the table with a window; beyond it
-# the distributed numbering below takes over.
-MAX_SINGLE_TASK_ROWS = 100_000
-
-
-def rank_rows(
+def rank_by_score(
     df: DataFrame,
-    order: list[Column],
+    score: str,
+    then: list[Column],
     name: str = "rank",
     partition_cols: list[str] | tuple[str, ...] = (),
-    max_single_task_rows: int = MAX_SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Number rows 1..n in `order` (within each `partition_cols` group).
+    """Number rows 1..n by `score` (0 to 100, highest first), then by `then`, within each `partition_cols` group.
 
-    `order` must be a total order (end it with a unique key) so the numbers
-    are deterministic. `df` should be cheap to count (a stored table): its
-    size decides between a window in one task (at most
-    `max_single_task_rows` rows) and the distributed numbering.
+    `then` must end with a unique key. Rows are numbered within each whole
+    point of the score, and start after the rows with more points, which are
+    counted per point. So windows over a whole table see about a hundred rows.
     """
-    if df.count() <= max_single_task_rows:
-        w = Window.partitionBy(*[F.col(c) for c in partition_cols]).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
-    return _distributed_rank(df, order, name, partition_cols)
+    groups = list(partition_cols)
+    pointed = df.withColumn("_points", F.floor(score))
+    per_point = pointed.groupBy(*groups, "_points").agg(F.count("*").alias("_n"))
+    better = Window.partitionBy(*groups).orderBy(F.desc("_points")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_point.select(*groups, "_points", F.coalesce(F.sum("_n").over(better), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*groups, "_points").orderBy(F.desc(score), *then)
+    return (
+        pointed.join(starts, [*groups, "_points"])
+        .withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("int"))
+        .drop("_points", "_before")
+    )
 
 
-def _distributed_rank(
-    df: DataFrame, order: list[Column], name: str, partition_cols: list[str] | tuple[str, ...]
-) -> DataFrame:
-    ordered = materialize(
-        df.orderBy(*[F.col(c) for c in partition_cols], *order).withColumn(
-            "_pos", F.monotonically_increasing_id()
-        )
-    )
-    part = F.shiftright(F.col("_pos"), _ROW_BITS)
-    within = F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = ordered.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
-        "_global", F.col("_offset") + within
-    )
-    if partition_cols:
-        starts = numbered.groupBy(*partition_cols).agg(F.min("_global").alias("_start"))
-        numbered = numbered.join(F.broadcast(starts), list(partition_cols)).withColumn(
-            name, (F.col("_global") - F.col("_start") + 1).cast("int")
-        ).drop("_start")
-    else:
-        numbered = numbered.withColumn(name, (F.col("_global") + 1).cast("int"))
-    return numbered.drop("_pos", "_part", "_offset", "_global")
+def first_ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first k rows in `order`, numbered from 1. Every task sends k rows at most."""
+    return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

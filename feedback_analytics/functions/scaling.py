@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.ranking import materialize
-
 
 def join_group_values(df: DataFrame, values: DataFrame, partition_cols: list[str] | tuple[str, ...]) -> DataFrame:
     """Attach per-group values (one row per group, or one row overall) to every row."""
@@ -22,15 +20,13 @@ def minmax_columns(
 
     Missing values count as 0 before the bounds are taken; then
     (x - min) / (max - min) * 100, or 50 for every row when max = min. An
-    empty input stays empty. The input is materialised once; the bounds are
-    an aggregate of it with one row per `partition_cols` group (one row
-    overall when none), broadcast back to the rows. No step gathers the
-    entity rows into one task.
+    empty input stays empty. The bounds are an aggregate of the input with one
+    row per `partition_cols` group (one row overall when none), broadcast back to
+    the rows. No step gathers the entity rows into one task.
     """
     filled = df
     for name, expr in cols.items():
         filled = filled.withColumn(f"{name}__x", F.coalesce(expr.cast("double"), F.lit(0.0)))
-    filled = materialize(filled)
     aggs = [
         *[F.min(f"{n}__x").alias(f"{n}__lo") for n in cols],
         *[F.max(f"{n}__x").alias(f"{n}__hi") for n in cols],

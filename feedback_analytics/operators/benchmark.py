@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.numeric import count_where, pct, round_half_even, sum_or_zero
-from feedback_analytics.functions.ranking import rank_rows
+from feedback_analytics.functions.ranking import first_ranked, rank_by_score
 from feedback_analytics.functions.scaling import join_group_values, minmax_columns
 from feedback_analytics.schema import DIMENSIONS
 
@@ -124,8 +124,7 @@ def score_entities(
 
 def rank_entities(scored: DataFrame, *partition_cols: str) -> DataFrame:
     """Rank by rounded score, then participants (both descending), then entity: 1..n, no ties."""
-    order = [F.col("score").desc(), F.col("participants").desc(), F.col("entity")]
-    return rank_rows(scored, order, "rank", partition_cols)
+    return rank_by_score(scored, "score", [F.desc("participants"), F.col("entity")], "rank", partition_cols)
 
 
 def benchmark_ranking(
@@ -136,11 +135,18 @@ def benchmark_ranking(
     return ranked.select(*RANKING_COLUMNS)
 
 
+def leading_entities(df: DataFrame, dim: str, weights: Weights, k: int) -> DataFrame:
+    """The first k rows of the benchmark table, without ranking the others."""
+    scored = score_entities(benchmark_metrics(df, dim), weights)
+    order = [F.desc("score"), F.desc("participants"), F.col("entity")]
+    return first_ranked(scored, order, k).select(*RANKING_COLUMNS)
+
+
 def benchmark_scorecard(
     df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS, top_n: int = 10
 ) -> DataFrame:
     """The first top_n ranked entities with display rounding of rating and positive rate."""
-    ranked = benchmark_ranking(df, dim, weights).where(F.col("rank") <= top_n)
+    ranked = leading_entities(df, dim, weights, top_n)
     return ranked.select(
         "rank",
         "entity",
@@ -157,11 +163,11 @@ def benchmark_headline(
     df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """Entities compared, the leader and its score; no row when nothing is ranked."""
-    ranked = benchmark_ranking(df, dim, weights)
-    return ranked.agg(
+    best = F.struct(-F.col("score"), -F.col("participants"), "entity")
+    return score_entities(benchmark_metrics(df, dim), weights).agg(
         F.count("*").alias("entities"),
-        F.min_by("entity", "rank").alias("leader"),
-        F.min_by("score", "rank").alias("best_score"),
+        F.min_by("entity", best).alias("leader"),
+        F.min_by("score", best).alias("best_score"),
     ).where(F.col("entities") > 0)
 
 
@@ -186,7 +192,7 @@ def benchmark_profiles(
     df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS, top_n: int = 10
 ) -> DataFrame:
     """Radar data: the four scaled metrics of the first min(4, top_n) entities."""
-    lead = benchmark_ranking(df, dim, weights).where(F.col("rank") <= min(4, top_n))
+    lead = leading_entities(df, dim, weights, min(4, top_n))
     return lead.select(
         "rank",
         "entity",

@@ -154,7 +154,7 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
     def total(cond):
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
 
-    return per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         total(v.isNull()).alias("nulls"),
         total(token).alias("null_tokens"),
@@ -162,3 +162,6 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
         total(bad).alias("bad_numbers"),
         F.count(v).alias("distinct_values"),
     )
+    # An empty table also has its columns.
+    names = raw.sparkSession.createDataFrame([(f.name,) for f in raw.schema.fields], "column_name string")
+    return names.join(counted, "column_name", "left").na.fill(0)

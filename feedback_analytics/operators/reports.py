@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.numeric import count_where, pct
-from feedback_analytics.operators.benchmark import DEFAULT_WEIGHTS, Weights, benchmark_ranking
+from feedback_analytics.functions.numeric import count_where, exact_avg, pct
+from feedback_analytics.operators.benchmark import DEFAULT_WEIGHTS, Weights, leading_entities
 from feedback_analytics.functions.text import confidence_band, signal_confidence, with_signal_columns
 from feedback_analytics.operators.signals import with_risk_score
 
@@ -278,8 +278,8 @@ def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
         F.count("student_name").alias("participants"),
         F.avg("rating").alias("avg_rating"),
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
-        F.avg("confidence").alias("avg_confidence"),
-        F.avg("polarity").alias("avg_polarity"),
+        exact_avg("confidence").alias("avg_confidence"),
+        exact_avg("polarity").alias("avg_polarity"),
         pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
     )
     is_entity = F.col("_by_dim") & F.col(dim).isNotNull()
@@ -329,7 +329,7 @@ def benchmark_findings(
     df: DataFrame, dim: str = "college", weights: Weights = DEFAULT_WEIGHTS, top_n: int = 10
 ) -> DataFrame:
     """Six findings about the top_n ranked entities; no rows when none are ranked."""
-    top = benchmark_ranking(df, dim, weights).where(F.col("rank") <= top_n)
+    top = leading_entities(df, dim, weights, top_n)
 
     def best(metric: str) -> Column:
         return F.struct((-F.col(metric)).alias("m"), F.col("rank").alias("r"))
@@ -363,12 +363,12 @@ def benchmark_findings(
                                       F.col("last_score"), gap))
                  .otherwise(F.lit("Only one entity is ranked, so there is no gap to report."))),
         _finding(3, F.lit("best_rating"), F.col("rating_entity"), _null_s(), F.col("rating_value"), _null_d(),
-                 _fmt("%s has the best mean rating (%.2f).", F.col("rating_entity"), F.col("rating_value"))),
+                 _fmt("Students rate %s highest, at %.2f on average.", F.col("rating_entity"), F.col("rating_value"))),
         _finding(4, F.lit("best_positive"), F.col("positive_entity"), _null_s(), F.col("positive_value"), _null_d(),
-                 _fmt("%s has the most positive feedback (%.1f%%).", F.col("positive_entity"), F.col("positive_value"))),
+                 _fmt("Praise is most common at %s: %.1f%% of its responses.", F.col("positive_entity"), F.col("positive_value"))),
         _finding(5, F.lit("largest_revenue"), F.col("revenue_entity"), _null_s(), F.col("revenue_share"),
                  F.col("revenue_value"),
-                 _fmt("%s earns the most revenue (%,.0f, %.1f%% of the total).", F.col("revenue_entity"),
+                 _fmt("%s brings in %,.0f, the largest amount, or %.1f%% of all fees.", F.col("revenue_entity"),
                       F.col("revenue_value"), F.col("revenue_share"))),
         _finding(6, F.lit("action"), _null_s(), _null_s(), _null_d(), _null_d(),
                  F.lit("Study what the leaders do well and pair them with the trailing entities.")),

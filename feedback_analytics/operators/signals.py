@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
-from feedback_analytics.functions.numeric import count_where, pct, round_half_even
-from feedback_analytics.functions.ranking import rank_rows
+from feedback_analytics.functions.numeric import count_where, exact_avg, pct, round_half_even
+from feedback_analytics.functions.ranking import first_ranked, rank_by_score
 from feedback_analytics.functions.scaling import minmax_columns
 from feedback_analytics.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
 from feedback_analytics.functions.text import (
@@ -112,11 +112,6 @@ def _theme_counts(signal: DataFrame, by: list[str]) -> DataFrame:
     return grouped.select(*by, F.inline(rows)).where(F.col("total") > 0)
 
 
-def theme_mentions(signal: DataFrame) -> DataFrame:
-    """One (reg_id, theme, sentiment) row per theme a response hits, for drill-down views."""
-    return signal.select("reg_id", F.explode("themes").alias("theme"), "sentiment")
-
-
 def theme_sentiment_matrix(signal: DataFrame) -> DataFrame:
     """Theme mentions by sentiment; a response counts once for each theme it hits."""
     return _theme_counts(signal, [])
@@ -148,15 +143,15 @@ def average_confidence(df: DataFrame) -> DataFrame:
     """Mean signal confidence over the slice (0 when empty) and the row count."""
     return with_confidence(df).agg(
         F.count("*").alias("responses"),
-        F.coalesce(F.avg("confidence"), F.lit(0.0)).alias("avg_confidence"),
+        F.coalesce(exact_avg("confidence"), F.lit(0.0)).alias("avg_confidence"),
     )
 
 
 def sentiment_signal(df: DataFrame) -> DataFrame:
     """Overall tone: mean polarity and subjectivity, direction label, 0..100 strength."""
     means = df.agg(
-        F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("avg_polarity"),
-        F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("avg_subjectivity"),
+        F.coalesce(exact_avg("polarity"), F.lit(0.0)).alias("avg_polarity"),
+        F.coalesce(exact_avg("subjectivity"), F.lit(0.0)).alias("avg_subjectivity"),
     )
     p = F.col("avg_polarity")
     return means.select(
@@ -231,7 +226,7 @@ def risk_metrics(df: DataFrame, dim: str = "event_name") -> DataFrame:
             F.count("student_name").alias("participants"),
             F.avg("rating").alias("avg_rating"),
             pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
-            F.avg("confidence").alias("avg_confidence"),
+            exact_avg("confidence").alias("avg_confidence"),
         )
     )
 
@@ -258,7 +253,7 @@ def with_risk_score(metrics: DataFrame, partition_cols: list[str] | tuple[str, .
 def risk_ranking(df: DataFrame, dim: str = "event_name") -> DataFrame:
     """Every entity with its risk score (0..100), highest first, ranked 1..n."""
     scored = with_risk_score(risk_metrics(df, dim))
-    ranked = rank_rows(scored, [F.col("risk_score").desc(), F.col("entity")])
+    ranked = rank_by_score(scored, "risk_score", [F.col("entity")])
     return ranked.select(
         "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
     )
@@ -266,7 +261,7 @@ def risk_ranking(df: DataFrame, dim: str = "event_name") -> DataFrame:
 
 def risk_alerts(df: DataFrame, dim: str = "event_name", k: int = 8) -> DataFrame:
     """The k highest-risk entities, drivers rounded to 2 dp after ranking."""
-    ranked = risk_ranking(df, dim).where(F.col("rank") <= k)
+    ranked = first_ranked(with_risk_score(risk_metrics(df, dim)), [F.desc("risk_score"), F.col("entity")], k)
     return ranked.select(
         "rank",
         "entity",
@@ -285,8 +280,8 @@ def signal_trend(df: DataFrame, dim: str = "event_name") -> DataFrame:
         .groupBy(F.col(dim).alias("entity"))
         .agg(
             F.count("student_name").alias("participants"),
-            F.avg("polarity").alias("avg_polarity"),
-            F.avg("subjectivity").alias("avg_subjectivity"),
+            exact_avg("polarity").alias("avg_polarity"),
+            exact_avg("subjectivity").alias("avg_subjectivity"),
             pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
         )
     )
@@ -340,10 +335,10 @@ def risk_all_dimensions(df: DataFrame) -> DataFrame:
         F.count("student_name").alias("participants"),
         F.avg("rating").alias("avg_rating"),
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
-        F.avg("confidence").alias("avg_confidence"),
+        exact_avg("confidence").alias("avg_confidence"),
     )
     scored_rows = with_risk_score(metrics, ["dimension"])
-    ranked = rank_rows(scored_rows, [F.col("risk_score").desc(), F.col("entity")], "rank", ["dimension"])
+    ranked = rank_by_score(scored_rows, "risk_score", [F.col("entity")], "rank", ["dimension"])
     return ranked.select(
         "dimension", "rank", "entity", "participants", "avg_rating", "negative_rate", "avg_confidence", "risk_score"
     )

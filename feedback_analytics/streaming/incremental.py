@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedback_analytics.functions.numeric import pct
+from feedback_analytics.functions.times import utc_date, utc_hour
 from feedback_analytics.operators.filters import default_slice
 from feedback_analytics.operators.ingest import ingest_registrations, latest_versions
 from feedback_analytics.schema import SCORED_COLUMNS
@@ -74,7 +75,7 @@ EVENT_KPIS = AdditiveView(
 
 HOURLY_SENTIMENT = AdditiveView(
     "hourly_sentiment",
-    lambda: [F.date_trunc("hour", F.col("registered_at")).alias("window_start"), F.col("event_name")],
+    lambda: [utc_hour("registered_at").alias("window_start"), F.col("event_name")],
     lambda: [
         _is("Positive").alias("positive"),
         _is("Neutral").alias("neutral"),
@@ -86,7 +87,7 @@ HOURLY_SENTIMENT = AdditiveView(
 
 DAILY_REVENUE = AdditiveView(
     "daily_revenue",
-    lambda: [F.to_date("registered_at").alias("day")],
+    lambda: [utc_date("registered_at").alias("day")],
     lambda: [_one().alias("registrations"), _amount().alias("revenue")],
     "registrations",
 )
@@ -107,7 +108,9 @@ def _last_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | N
     """The newest snapshot written by a batch before `before`, or None for the first batch."""
     try:
         snaps = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     last = snaps.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
@@ -154,7 +157,6 @@ def apply_batch(
         snapshot = (
             merged.groupBy(*key_names)
             .agg(*[F.sum(m).alias(m) for m in measure_names])
-            .where(F.col(view.count_measure) > 0)
         )
         snapshot.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     newer.unpersist()
@@ -176,10 +178,14 @@ def start_incremental_views(
 
 
 def read_view(spark: SparkSession, root: str, view: AdditiveView) -> DataFrame:
-    """The latest snapshot of a view: one row per key with its summed measures."""
+    """The latest snapshot of a view: one row per key with its summed measures.
+
+    Keys that have lost all their rows stay in the snapshots, which are therefore
+    never empty again, and are left out here.
+    """
     snaps = spark.read.parquet(f"{root}/views/{view.name}")
     last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(last, "batch_id").drop("batch_id")
+    return snaps.join(last, "batch_id").drop("batch_id").where(F.col(view.count_measure) > 0)
 
 
 def event_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -217,8 +223,3 @@ def daily_revenue(spark: SparkSession, root: str, goal: float = 150000.0) -> Dat
         else F.lit(0.0)
     )
     return out.select("day", "registrations", "revenue", "cumulative_revenue", progress.alias("goal_pct"))
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every registration merged so far (merge on read of the log)."""
-    return latest_versions(spark.read.parquet(f"{root}/log")).select(*SCORED_COLUMNS)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedback_analytics.functions.times import utc_date
 from feedback_analytics.operators.ingest import ingest_registrations, latest_versions
 from feedback_analytics.schema import RAW_REGISTRATIONS, SCORED_COLUMNS
 
@@ -79,7 +80,7 @@ def start_late_arrival_monitor(
     writes the full, small result as a snapshot folder `batch_id=<n>`.
     """
     delay_sec = F.unix_micros("received_at") - F.unix_micros("registered_at")
-    per_day = stream.groupBy(F.to_date("received_at").alias("day")).agg(
+    per_day = stream.groupBy(utc_date("received_at").alias("day")).agg(
         F.count("*").alias("rows"),
         F.count_if(delay_sec > F.lit(24 * 3600 * 1_000_000)).alias("late"),
         F.max(delay_sec / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.numeric import count_where, pct, sum_or_zero
+from feedback_analytics.functions.times import utc_date
 from feedback_analytics.operators.filters import default_slice
 from feedback_analytics.operators.signals import build_signal_table
 
@@ -71,7 +72,7 @@ def daily_revenue(current: DataFrame, goal: float = 150000.0) -> DataFrame:
     """
     per_day = (
         default_slice(current)
-        .groupBy(F.to_date("registered_at").alias("day"))
+        .groupBy(utc_date("registered_at").alias("day"))
         .agg(F.count("*").alias("registrations"), sum_or_zero("amount_paid").alias("revenue"))
     )
     running = F.sum("revenue").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))

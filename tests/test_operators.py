@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from feedback_analytics.functions.ranking import rank_by_score
 from feedback_analytics.functions.scaling import minmax_columns
 from feedback_analytics.functions.text import (
     confidence_band,
@@ -26,19 +27,19 @@ def _one(spark, expr, text):
 
 
 def test_signal_tokens(spark):
-    assert _one(spark, signal_tokens("t"), "Great Fun, a bit Slow at 5 PM!") == ["great", "fun", "bit", "slow"]
+    assert _one(spark, signal_tokens("t"), "Long QUEUE, no tea... 20 of us LEFT") == ["long", "queue", "tea", "left"]
     assert _one(spark, signal_tokens("t"), None) == []
-    assert _one(spark, signal_tokens("t"), "Café lab42") == ["caf", "lab"]
+    assert _one(spark, signal_tokens("t"), "Señor x9quiz7") == ["quiz"]
 
 
 @pytest.mark.parametrize(
     "text,label",
     [
-        ("The event was really well organized and smooth", "Trust"),
-        ("It was okay I guess", "Neutral"),
-        ("", "Neutral"),
-        ("bad and hard", "Anger"),
-        ("fun fun fun bad worst", "Anger"),
+        ("helpful staff managed every round", "Trust"),
+        ("we played two rounds", "Neutral"),
+        (None, "Neutral"),
+        ("slow and unclear", "Fear"),
+        ("late late late unfair waste", "Anger"),
     ],
 )
 def test_emotion(spark, text, label):
@@ -48,10 +49,10 @@ def test_emotion(spark, text, label):
 @pytest.mark.parametrize(
     "text,themes",
     [
-        ("the venue was crowded", ["Logistics"]),
-        ("nothing relevant here", ["General"]),
-        ("the mentor helped with the schedule", ["Mentorship", "Scheduling"]),
-        ("crowded", ["General"]),
+        ("no seat in the room", ["Logistics"]),
+        ("we played two rounds", ["General"]),
+        ("judges gave no guidance", ["Mentorship", "Judging"]),
+        ("seats, queues, judging", ["General"]),
     ],
 )
 def test_themes(spark, text, themes):
@@ -59,9 +60,8 @@ def test_themes(spark, text, themes):
 
 
 def test_content_words(spark):
-    assert _one(spark, content_words("t"), "The event was fantastic and the food was great") == [
-        "the", "event", "was", "fantastic", "and", "the", "food", "was", "great"]
-    assert _one(spark, content_words("t"), "Café lab42") == []
+    assert _one(spark, content_words("t"), "Tea ran out by 4, so we LEFT") == ["tea", "ran", "out", "left"]
+    assert _one(spark, content_words("t"), "Señor x9quiz7") == []
 
 
 def test_confidence_and_band(spark):
@@ -90,49 +90,54 @@ BENCH_SCHEMA = "student_name string, college string, rating double, sentiment st
 
 
 def test_benchmark_ranking(spark):
-    rows = [("a", "X", 5.0, "Positive", 100.0), ("b", "X", 5.0, "Positive", 100.0),
-            ("c", "Y", 1.0, "Negative", 10.0), ("d", "Y", 1.0, "Negative", 10.0)]
+    rows = [("p", "North", 4.0, "Neutral", 300.0), ("q", "North", 4.0, "Positive", 300.0), ("r", "North", 4.0, "Negative", 0.0),
+            ("s", "East", 4.5, "Positive", 200.0), ("t", "West", 3.5, "Negative", None)]
     df = spark.createDataFrame(rows, BENCH_SCHEMA)
-    ones = bm.Weights(1, 1, 1, 1)
-    got = {r.entity: r for r in bm.benchmark_ranking(df, "college", ones).collect()}
-    assert got["X"].rank == 1 and got["X"].score == 87.5 and got["Y"].score == 12.5
-    assert got["X"].revenue_share == 90.91 and got["Y"].revenue_share == 9.09
-    zeros = bm.benchmark_ranking(df, "college", bm.Weights(0, 0, 0, 0)).collect()
-    assert {r.score for r in zeros} == {0.0}
+    got = {r.entity: r for r in bm.benchmark_ranking(df, "college", bm.Weights(2, 1, 0, 1)).collect()}
+    assert {e: (r.rank, r.score, r.revenue_share) for e, r in got.items()} == {
+        "North": (1, 87.5, 75.0), "East": (2, 33.33, 25.0), "West": (3, 0.0, 0.0)}
+    unweighted = bm.benchmark_ranking(df, "college", bm.Weights(0, 0, 0, 0)).orderBy("rank").collect()
+    assert [(r.entity, r.score) for r in unweighted] == [("North", 0.0), ("East", 0.0), ("West", 0.0)]
 
 
-def test_benchmark_zero_revenue_and_null_dimension(spark):
-    df = spark.createDataFrame([("a", "X", 5.0, "Positive", 0.0), ("b", "Y", 4.0, "Neutral", 0.0)], BENCH_SCHEMA)
-    got = {r.entity: r for r in bm.benchmark_ranking(df, "college", bm.Weights(1, 1, 1, 1)).collect()}
-    assert got["X"].revenue_share == 0.0 and got["X"].score == 75.0 and got["Y"].score == 25.0
-    nulls = spark.createDataFrame([("a", None, 5.0, "Positive", 10.0), ("b", None, 4.0, "Neutral", 20.0)], BENCH_SCHEMA)
-    assert bm.benchmark_ranking(nulls).count() == 0
-    only_state = spark.createDataFrame([("a", 5.0, "Positive", 1.0)], "state string, rating double, sentiment string, amount_paid double")
-    assert bm.benchmark_metrics(only_state, "college").count() == 0
+def test_benchmark_without_revenue_or_entities(spark):
+    free = spark.createDataFrame([("p", "North", 2.0, "Neutral", None), ("q", "East", 3.0, "Neutral", 0.0)], BENCH_SCHEMA)
+    got = {r.entity: (r.score, r.revenue_share) for r in bm.benchmark_ranking(free, "college", bm.Weights(0, 3, 0, 1)).collect()}
+    assert got == {"East": (87.5, 0.0), "North": (12.5, 0.0)}
+    assert bm.benchmark_ranking(free.withColumn("college", F.lit(None).cast("string"))).count() == 0
+    assert bm.benchmark_metrics(free.drop("college"), "college").count() == 0
 
 
 def test_benchmark_findings(spark):
-    rows = [("a", "X", 5.0, "Positive", 100.0)] * 3 + [("b", "Y", 2.0, "Negative", 10.0)]
+    rows = [("p", "North", 4.0, "Positive", 60.0), ("q", "North", 3.0, "Positive", 60.0), ("r", "East", 2.5, "Neutral", 40.0)]
     df = spark.createDataFrame(rows, BENCH_SCHEMA)
     got = {r.code: r for r in rp.benchmark_findings(df).collect()}
-    assert got["leader"].subject == "X" and got["laggard"].subject == "Y"
-    assert got["laggard"].other_value == got["leader"].value - got["laggard"].value
-    single = rp.benchmark_findings(spark.createDataFrame(rows[:1], BENCH_SCHEMA)).collect()
-    assert [r.code for r in single] == ["leader", "single_entity", "best_rating", "best_positive", "largest_revenue", "action"]
+    assert (got["leader"].subject, got["leader"].value, got["laggard"].subject, got["laggard"].other_value) == ("North", 100.0, "East", 100.0)
+    assert (got["largest_revenue"].value, got["largest_revenue"].other_value) == (75.0, 120.0)
+    lone = rp.benchmark_findings(df.where("college = 'East'")).collect()
+    assert [r.code for r in lone] == ["leader", "single_entity", "best_rating", "best_positive", "largest_revenue", "action"]
 
 
 def test_risk_scores(spark):
     schema = "student_name string, event_name string, rating double, sentiment string, feedback string, polarity double"
-    rows = [("a", "A", 5.0, "Positive", "excellent fun", 0.9),
-            ("b", "B", 1.0, "Negative", "bad", -0.7),
-            ("c", "B", 3.0, "Neutral", "", 0.0)]
+    rows = [("p", "chess", 2.0, "Negative", "unfair score", -0.6), ("q", "robots", 4.0, "Positive", "stimulating tasks", 0.5),
+            ("r", "robots", 3.5, "Neutral", None, 0.0)]
     ranked = risk_ranking(spark.createDataFrame(rows, schema)).orderBy("rank").collect()
-    assert [r.entity for r in ranked] == ["B", "A"]
-    assert ranked[0].risk_score == 100.0 and ranked[1].risk_score == 0.0
+    # The confidence of chess is the higher one, so that driver counts for robots only.
+    assert [(r.entity, r.risk_score) for r in ranked] == [("chess", 85.0), ("robots", 15.0)]
     lone = risk_ranking(spark.createDataFrame(rows[:1], schema)).collect()
     assert lone[0].risk_score == 50.0
 
 
+def test_equal_responses_get_equal_risk_in_any_order(spark):
+    schema = "student_name string, event_name string, rating double, sentiment string, feedback string, polarity double"
+    one = [(f"s{i}", "chess", float(i % 5 + 1), "Neutral", "word " * (i % 19), i * 0.0007) for i in range(60)]
+    other = [(a, "robots", *rest) for a, _, *rest in reversed(one)]
+    for parts in (1, 3):
+        df = spark.createDataFrame(one + other, schema).repartition(parts)
+        assert [r.risk_score for r in risk_ranking(df).collect()] == [50.0, 50.0]
+
+
 INSIGHT_SCHEMA = "event_name string, state string, sentiment string, rating double, amount_paid double, event_type string, college string"
 
 
@@ -141,23 +146,23 @@ def _codes(df):
 
 
 def test_insight_report_cases(spark):
-    rows = [("A", "Karnataka", "Positive", 5.0, 100.0, "Individual", "X"),
-            ("A", "Karnataka", "Negative", 2.0, 50.0, "Group", "X"),
-            ("B", "Kerala", "Negative", 3.0, 200.0, "Individual", "Y")]
-    report = rp.insight_report(spark.createDataFrame(rows, INSIGHT_SCHEMA)).orderBy("seq").collect()
+    # Made-up slice: chess and robots both have one negative response in two.
+    rows = [("robots", "Goa", "Negative", 3.0, 80.0, "Individual", "North"), ("robots", "Goa", "Neutral", 5.0, 20.0, "Individual", "East"),
+            ("chess", "Assam", "Negative", 1.0, 300.0, "Individual", "North"), ("chess", "Goa", "Positive", 2.0, None, "Individual", "North")]
+    slice_ = spark.createDataFrame(rows, INSIGHT_SCHEMA)
+    report = rp.insight_report(slice_).orderBy("seq").collect()
     assert [r.code for r in report] == ["top_event", "state_reach", "negative_alert", "rating_gap",
                                         "revenue_concentration", "encourage_teams", "college_diversity"]
-    assert report[0].subject == "A" and report[1].subject == "Karnataka" and report[1].other == "Kerala"
-    assert report[2].subject == "B" or report[2].subject == "A"
-    shared = [("Positive", 5.0), ("Positive", 4.0), ("Neutral", 5.0)]
-    one_state = [(e, "Karnataka", s, r, 100.0, "Individual", "X") for e, (s, r) in zip("AAB", shared)]
-    assert _codes(rp.insight_report(spark.createDataFrame(one_state, INSIGHT_SCHEMA)))[1] == "single_state"
-    one_event = [("A", st, s, r, 100.0, "Individual", "X") for st, (s, r) in zip(["Karnataka", "Kerala", "Karnataka"], shared)]
-    codes = _codes(rp.insight_report(spark.createDataFrame(one_event, INSIGHT_SCHEMA)))
-    assert codes[3] == "single_event" and codes[2] == "healthy"
-    empty = rp.insight_report(spark.createDataFrame([], INSIGHT_SCHEMA)).collect()
-    assert [r.code for r in empty] == ["no_data"]
-    assert rp.single_insight(spark.createDataFrame([], INSIGHT_SCHEMA), "top_event").count() == 0
+    assert report[0].subject == "chess"
+    assert (report[1].subject, report[1].other) == ("Goa", "Assam")
+    assert report[2].subject == "chess"
+    assert (report[4].subject, report[4].value) == ("chess", 75.0)
+    assert _codes(rp.insight_report(slice_.where("state = 'Goa'")))[1] == "single_state"
+    calm = _codes(rp.insight_report(slice_.where("event_name = 'chess' and sentiment = 'Positive'")))
+    assert calm[2:4] == ["healthy", "single_event"]
+    nothing = slice_.where("false")
+    assert _codes(rp.insight_report(nothing)) == ["no_data"]
+    assert rp.single_insight(nothing, "top_event").count() == 0
 
 
 def test_insight_thresholds_are_strict(spark):
@@ -205,19 +210,16 @@ def test_funnel_and_goal(spark):
     assert sm.revenue_goal(df, 0.0).first().pct == 0.0
 
 
-def test_distributed_rank_matches_window_rank(spark):
+def test_ranks_by_score_match_one_window(spark):
     from pyspark.sql import Window
 
-    from feedback_analytics.functions.ranking import rank_rows
-
-    # Made-up entity rows with ties in the first sort key and two groups.
-    rows = [(g, f"e{i:03d}", float(i % 7)) for g in ("a", "b") for i in range(300)]
+    # Made-up entity rows with many ties in the score and two groups.
+    rows = [(g, f"e{i:03d}", float(i % 7) * 16.5) for g in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, entity string, score double").repartition(5)
     order = [F.col("score").desc(), F.col("entity")]
-    window = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    forced = rank_rows(df, order, "got", ["g"], max_single_task_rows=0)
-    joined = forced.join(window, ["g", "entity", "score"])
-    assert joined.count() == 600
-    assert joined.where(F.col("got") != F.col("want")).count() == 0
-    overall = rank_rows(df, order, "r", max_single_task_rows=0)
-    assert sorted(r.r for r in overall.collect()) == list(range(1, 601))
+    for groups in ([], ["g"]):
+        key = [*order, F.col("g")]
+        want = df.withColumn("want", F.row_number().over(Window.partitionBy(*groups).orderBy(*key)))
+        got = rank_by_score(want, "score", key[1:], "got", groups)
+        assert got.count() == 600
+        assert got.where(F.col("got") != F.col("want")).count() == 0

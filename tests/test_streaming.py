@@ -106,3 +106,34 @@ def test_incremental_views_retract_corrections_across_batches(spark, data_root):
     want_daily = sv.daily_revenue(batch).select("day", "registrations", "revenue")
     got_daily = si.daily_revenue(spark, root).select("day", "registrations", "revenue")
     assert _rows(got_daily, ["day"]) == _rows(want_daily, ["day"])
+
+
+def test_correction_that_empties_a_view_in_another_time_zone(spark):
+    import datetime as dt
+
+    from feedback_analytics.schema import RAW_REGISTRATIONS
+    from feedback_analytics.streaming import incremental as si
+
+    lexicon = spark.createDataFrame([], "word string, kind string, polarity double, subjectivity double, intensity double")
+    root = tempfile.mkdtemp(prefix="run-")
+    at = dt.datetime(2025, 3, 1, 20, 40, tzinfo=dt.timezone.utc)
+
+    def batch(rating, minutes):
+        # Made-up registration, re-sent with another rating.
+        row = {"reg_id": 1, "event_name": "chess", "rating": rating, "amount_paid": "100", "feedback": "fine",
+               "registered_at": at, "received_at": at + dt.timedelta(minutes=minutes)}
+        return spark.createDataFrame([tuple(row.get(f.name) for f in RAW_REGISTRATIONS.fields)], RAW_REGISTRATIONS)
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        si.apply_batch(spark, batch("4", 1), 0, lexicon, root)
+        hours = si.hourly_sentiment(spark, root).select(F.unix_seconds("window_start")).collect()
+        assert [r[0] for r in hours] == [int(at.timestamp()) // 3600 * 3600]
+        assert [str(r.day) for r in si.daily_revenue(spark, root).collect()] == ["2025-03-01"]
+        si.apply_batch(spark, batch("0", 2), 1, lexicon, root)
+        assert si.event_kpis(spark, root).count() == 0
+        si.apply_batch(spark, batch("5", 3), 2, lexicon, root)
+        assert [r.registrations for r in si.event_kpis(spark, root).collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
