@@ -48,7 +48,8 @@ _OTHER = frozenset(
     "form menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-TAG, WORD, NEVER = -0.5, 0.5, -8.0
+#: Words that are never article text count little, so that an advert of some length doesn't cut an article in two.
+TAG, WORD, NEVER = -0.5, 0.5, -0.5
 MOST = 2.0
 
 Node = tuple[tuple[str, ...], str, bool]

@@ -86,6 +86,8 @@ def train(texts: list[bytes], labels: np.ndarray, steps: int = 400, batch: int =
     random = np.random.default_rng(seed)
     draw = lambda *shape: random.normal(0, 0.15, shape).astype(np.float32)
     net = Network(draw(WIDTH, FILTERS), draw(WIDTH, FILTERS), np.zeros(FILTERS, np.float32), draw(2 * FILTERS), np.zeros(1, np.float32))
+    if not texts:
+        net.out[:] = 0
     names = list(vars(net))
     first, second = ({k: np.zeros_like(v) for k, v in vars(net).items()} for _ in range(2))
     epochs, step = max(1, round(steps * batch / max(1, len(texts)))), 0
@@ -131,7 +133,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_texts: int = 3000) ->
     """Train on at most `most_texts` labelled documents (doc_id, quality 0 or 1) that aren't held out, picked by a hash of the id.
 
     Labels that are null, belong to no document, or to one of more than `PART`
-    bytes, are left out. Without any label, every text scores about 0.5.
+    bytes, are left out. Without any label, every text scores 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)  # small enough to broadcast

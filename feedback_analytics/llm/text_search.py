@@ -180,7 +180,8 @@ class Shard:
         query, term, weight = query[~often], term[~often], weight[~often]
         sizes = self.sizes[term]
         at = _each(self.starts[term], sizes)
-        rare = np.bincount(np.repeat(query * n, sizes) + self.docs[at], np.repeat(weight, sizes) * self.impacts[at], queries * n).reshape(queries, n)
+        rare = np.bincount(np.repeat(query * n, sizes) + self.docs[at], np.repeat(weight, sizes) * self.impacts[at], queries * n)
+        rare = rare.astype(np.float64).reshape(queries, n)  # whole numbers if there are no rare words
 
         most = np.maximum.reduceat(rare, self.blocks, axis=1) + wanted @ self.highest
         reaches = most * (1 + 1e-5) >= np.maximum(least, 1)[:, None]
