@@ -7,6 +7,10 @@ One linear scan then finds the contiguous run with the highest sum. Passages
 inside it that score below zero by themselves, such as an advert between two
 paragraphs, are left out.
 
+A name such as "sidebar" or "widget" rules out the words in its element, unless
+the element is a wrapper: one around the marked article or around most of the
+page's words. <html> and <body> are around everything, so their names say nothing.
+
 Labelled pages are those that mark their article with <article> or <main>. The
 weights learnt from them are those of element names, classes and ids, so they
 also serve pages without such marks.
@@ -19,6 +23,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,19 +45,33 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 #: A new one of these closes an open one of the same name.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _ARTICLE = frozenset(("article", "main"))
-#: Elements that never hold article text.
-_NEVER = frozenset("head title nav footer aside form button dialog".split())
+_PAGE = frozenset(("html", "body"))
+#: Elements that never hold article text; a form may be a wrapper.
+_NEVER = frozenset("head title nav footer aside button dialog".split())
 #: Parts of class names, ids and roles that stand for something other than the article.
 _OTHER = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "form menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: An <article> with one of these names is an entry in a list beside the article.
+_ENTRY = frozenset(".comment .comments .related .replies".split())
 #: Words that are never article text count little, so that an advert of some length doesn't cut an article in two.
 TAG, WORD, NEVER = -0.5, 0.5, -0.5
 MOST = 2.0
 
-Node = tuple[tuple[str, ...], str, bool]
+
+class Element(NamedTuple):
+    """An open element: its number on the page, its features, and whether it rules words out, unless it is a wrapper or in any case."""
+
+    number: int
+    features: tuple[str, ...]
+    listed: bool
+    never: bool
+
+
+#: The elements around a text, the text, and whether a new block starts.
+Node = tuple[tuple[Element, ...], str, bool]
 
 
 def _features(name: str, attributes: str) -> tuple[str, ...]:
@@ -60,16 +79,26 @@ def _features(name: str, attributes: str) -> tuple[str, ...]:
     return (name, *(f".{part}" for part in parts if part))
 
 
-def read_page(page: str) -> Iterator[Node]:
-    """Tags and texts in order: (features of all elements around it, text, whether a new block starts).
+def _is_listed(feature: str) -> bool:
+    return feature == "form" or feature[0] == "." and feature[1:] in _OTHER
 
-    Tags have no text. Elements left open are closed with the one around them.
-    """
-    around: list[tuple[str, tuple[str, ...]]] = []
-    for token in _TOKEN.finditer(page):
+
+def _element(number: int, name: str, attributes: str, around: list[tuple[str, Element]]) -> Element:
+    if name in _PAGE:
+        return Element(number, (), False, False)
+    features = _features(name, attributes)
+    # The header of an article belongs to it.
+    never = name in _NEVER or name == "header" and all(open_name not in _ARTICLE for open_name, _ in around)
+    return Element(number, features, any(map(_is_listed, features)), never)
+
+
+def read_page(page: str) -> Iterator[Node]:
+    """Tags and texts in order. Tags have no text. Elements left open are closed with the one around them."""
+    around: list[tuple[str, Element]] = []
+    for number, token in enumerate(_TOKEN.finditer(page)):
         _, closing, name, attributes, text = token.groups()
         if text:
-            yield tuple(f for _, own in around for f in own), html.unescape(text), False
+            yield tuple(element for _, element in around), html.unescape(text), False
         elif name:
             name = name.lower()
             if closing:
@@ -81,26 +110,62 @@ def read_page(page: str) -> Iterator[Node]:
                     inside = open_names[len(open_names) - open_names[::-1].index(name) :]
                     if all(n in _INLINE for n in inside):
                         del around[len(around) - len(inside) - 1 :]
-                around.append((name, _features(name, attributes)))
+                around.append((name, _element(number, name, attributes, around)))
             yield (), "", name not in _INLINE
 
 
-def _is_other(features: tuple[str, ...]) -> bool:
-    """Whether an element around a text rules it out; the header of an article belongs to it."""
-    inside = False
-    for feature in features:
-        inside |= feature in _ARTICLE
-        if feature in _NEVER or feature[1:] in _OTHER and feature[0] == "." or feature == "header" and not inside:
-            return True
-    return False
+def _wrappers(nodes: list[Node]) -> tuple[set[Element], set[Element]]:
+    """Elements that rule nothing out although their names are listed: those around the marked article, and those around most words."""
+    words: Counter[tuple[Element, ...]] = Counter()
+    for around, text, _ in nodes:
+        if n := len(text.split()):
+            words[around] += n
+    if not any(element.listed or element.never for around in words for element in around):
+        return set(), set()
+
+    marked: Counter[tuple[Element, ...]] = Counter()
+    for around, n in words.items():
+        for at, element in enumerate(around):
+            if element.features and element.features[0] in _ARTICLE and not any(e.listed or e.never for e in around[at + 1 :]):
+                outer = around[: at + 1]
+                # Only <main> can't be in a menu or footer: there, these were left open.
+                if element.features[0] == "main" or _ENTRY.isdisjoint(element.features) and not any(e.never for e in outer):
+                    marked[outer] += n
+    ruling = lambda around: [e for e in around if e.listed or e.never]
+    article = set(ruling(min(marked, key=lambda outer: (len(ruling(outer)), -marked[outer])))) if marked else set()
+
+    large: set[Element] = set()
+    while True:
+        held, total = Counter(), 0
+        for around, n in words.items():
+            left = [e for e in ruling(around) if e not in article and e not in large]
+            if not any(e.never for e in left):
+                total += n
+                if left:
+                    held[left[0]] += n
+        element, n = max(held.items(), key=lambda item: item[1], default=(None, 0))
+        if 2 * n <= total:
+            return article, large
+        large.add(element)
+
+
+def scored_features(page: str) -> Iterator[tuple[tuple[str, ...] | None, str, bool]]:
+    """Tags and texts in order, with the features to score a text by; None if an element rules it out."""
+    nodes = list(read_page(page))
+    article, large = _wrappers(nodes)
+    for around, text, block in nodes:
+        if any((e.listed or e.never) and e not in article and e not in large for e in around):
+            yield None, text, block
+        else:
+            yield tuple(f for e in around for f in e.features if e not in article or not _is_listed(f)), text, block
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The page's article: white space runs become one space, and so do the ends of blocks."""
     nodes, scores = [], []
-    for features, text, block in read_page(page):
+    for features, text, block in scored_features(page):
         if text and not text.isspace():
-            weight = NEVER if _is_other(features) else max(-MOST, min(MOST, WORD + sum(weights.get(f, 0.0) for f in set(features))))
+            weight = NEVER if features is None else max(-MOST, min(MOST, WORD + sum(weights.get(f, 0.0) for f in set(features))))
             scores.append(weight * len(text.split()))
         else:
             scores.append(0.0 if text else TAG)
@@ -123,10 +188,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         inside, outside = Counter(), Counter()
         for page in batch.column(0).to_pylist():
-            for features, text, _ in read_page(page or ""):
-                if (n := len(text.split())) and not _is_other(features):
+            for features, text, _ in scored_features(page or ""):
+                if features is not None and (n := len(text.split())):
                     marked = not _ARTICLE.isdisjoint(features)
-                    for feature in {*features, ""}:
+                    # Long comments speak against their name, not against the paragraphs in them.
+                    listed = () if marked else {*filter(_is_listed, features)}
+                    for feature in listed or {*features, ""}:
                         (inside if marked else outside)[feature] += n
         names = list({*inside, *outside})
         yield pa.RecordBatch.from_arrays(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from feedback_analytics.llm.html_content import page_texts
 
 PAGE = """<html><head><title>T</title><script>if (a<b) {}</script></head><body><nav><ul><li><a href=/>Home</a><li>News</ul></nav>
@@ -16,3 +18,20 @@ def test_pages(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in page_texts(pages).collect()}
     assert got == {1: (TEXT, len(TEXT)), 2: (TEXT, len(TEXT)), 3: ("", 0), 4: ("", 0), 5: ("", 0)}
     assert page_texts(pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_of_wrappers(spark, tag):
+    page = PAGE % (tag, tag)
+    inside = lambda start, end: page.replace("<body>", f"<body>{start}").replace("</body>", f"{end}</body>")
+    wrapped = page.replace(f"<{tag}>", f"<div class=widget><{tag}>").replace(f"</{tag}>", f"</{tag}></div>")
+    pages = [page.replace("<body>", '<body class="has-sidebar">'), inside("<form id=form1>", "</form>"), inside('<div class="social page">', "</div>"), wrapped, PAGE % ("article", "article")]
+    table = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_texts(table).collect()} == dict.fromkeys(range(5), TEXT)
+
+
+def test_comments_longer_than_the_article(spark):
+    long = "I disagree with all of this" + " and more" * 200
+    pages = [(i, "u", (PAGE % (tag, tag)).replace("I disagree with all of this", long)) for i, tag in enumerate(("article", "div"))]
+    got = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {0: TEXT, 1: TEXT}
