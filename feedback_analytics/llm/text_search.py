@@ -11,8 +11,10 @@ lists of rare words and from each frequent word's highest impact in the block.
 Blocks that can't reach a query's k-th best score so far are skipped, and a task
 carries these scores on from shard to shard.
 
-Impacts and word weights are whole numbers, so a score is the same in any order
-of summing, and ties are true ties; they go to the smaller doc_id.
+Documents are picked by sums of single precision, with a margin for their error,
+and then scored in double precision. There, what each word adds is a multiple of
+one power of two, chosen by query so that no sum is rounded. A score is thus the
+same in any order of summing, and ties are true ties; they go to the smaller doc_id.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 from feedback_analytics.llm.text_bytes import PUNCTUATION, lowered_words, mix, pieces
 
 K1, B = 1.2, 0.75
-#: Impacts and weights are stored as multiples of 1 / UNIT.
-UNIT = 256
+#: Sums of single precision are wrong by a smaller share than this.
+MARGIN = 1e-4
 #: A shard is closed after so many bytes of text; its documents are looked at in blocks of `DOCS`.
 SHARD, DOCS = 8 << 20, 256
 #: So many words of a shard at most count as frequent.
@@ -155,7 +157,7 @@ class Shard:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.docs = read("docs", np.uint32).astype(np.int64)
         count, norm = read("counts", np.uint32), K1 * (1 - B + B * read("lengths") / average)
-        self.impacts = np.rint(UNIT * (K1 + 1) * count / (count + norm[self.docs]))
+        self.impacts = (K1 + 1) * count / (count + norm[self.docs])
         n = len(self.members)
         frequent = np.argsort(-self.sizes, kind="stable")[:FREQUENT]
         frequent = frequent[self.sizes[frequent] * 64 > n]
@@ -163,42 +165,53 @@ class Shard:
         self.column[frequent] = np.arange(len(frequent))
         self.dense = np.zeros((n, len(frequent)), np.float32)
         at = _each(self.starts[frequent], self.sizes[frequent])
-        self.dense[self.docs[at], np.repeat(np.arange(len(frequent)), self.sizes[frequent])] = self.impacts[at]
+        columns = np.repeat(np.arange(len(frequent)), self.sizes[frequent])
+        self.dense[self.docs[at], columns] = self.impacts[at]
+        by_doc = np.argsort(self.docs[at], kind="stable")
+        self.held, self.held_column = at[by_doc], columns[by_doc]  # the frequent words of each document
+        self.n_held = np.bincount(self.docs[at], minlength=n)
+        self.first_held = np.cumsum(self.n_held) - self.n_held
         self.blocks = np.arange(0, n, DOCS)
         self.highest = np.maximum.reduceat(self.dense, self.blocks).T if n else self.dense.T
 
-    def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, scale: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Query, doc_id and score of all that may be among the k best of each query.
 
-        Words come as (query, term, weight); `least` is the score that each query's results must reach.
+        Words come as (query, term, weight). Each query's scores are multiples of 1 / `scale`;
+        `least` is the score that its results must reach.
         """
         n, queries = len(self.members), len(least)
         column = self.column[term]
         often = column >= 0
-        wanted = np.zeros((queries, self.dense.shape[1]), np.float32)
-        wanted[query[often], column[often]] = weight[often]
+        adds = lambda query, weight, at: np.rint(weight * self.impacts[at] * scale[query]) / scale[query]
+        weights = np.zeros((queries, self.dense.shape[1]))
+        weights[query[often], column[often]] = weight[often]
+        wanted = weights.astype(np.float32)
         query, term, weight = query[~often], term[~often], weight[~often]
         sizes = self.sizes[term]
-        at = _each(self.starts[term], sizes)
-        rare = np.bincount(np.repeat(query * n, sizes) + self.docs[at], np.repeat(weight, sizes) * self.impacts[at], queries * n)
+        at, owner = _each(self.starts[term], sizes), np.repeat(query, sizes)
+        rare = np.bincount(owner * n + self.docs[at], adds(owner, np.repeat(weight, sizes), at), queries * n)
         rare = rare.astype(np.float64).reshape(queries, n)  # whole numbers if there are no rare words
 
         most = np.maximum.reduceat(rare, self.blocks, axis=1) + wanted @ self.highest
-        reaches = most * (1 + 1e-5) >= np.maximum(least, 1)[:, None]
+        reaches = (most > 0) & (most * (1 + MARGIN) >= least[:, None])
         about = np.zeros((queries, n), np.float32)
         for block, start in enumerate(self.blocks):
             if len(some := np.flatnonzero(reaches[:, block])):
                 part = slice(start, start + DOCS)
                 about[some, part] = rare[some, part] + wanted[some] @ self.dense[part].T
         if n > k:
-            least = np.maximum(least, np.partition(about, n - k, axis=1)[:, n - k] * (1 - 1e-5))
-        query, doc = np.nonzero(about >= np.maximum(least * (1 - 1e-5), 0.5)[:, None])
+            least = np.maximum(least, np.partition(about, n - k, axis=1)[:, n - k] * (1 - MARGIN))
+        query, doc = np.nonzero((about > 0) & (about >= (least * (1 - MARGIN))[:, None]))
         score = rare[query, doc]
         for start in range(0, len(doc), 4096):
             part = slice(start, start + 4096)
-            score[part] += np.einsum("ij,ij->i", self.dense[doc[part]], wanted[query[part]], dtype=np.float64)
+            sizes = self.n_held[doc[part]]
+            at, pair = _each(self.first_held[doc[part]], sizes), np.repeat(np.arange(len(sizes)), sizes)
+            owner = query[part][pair]
+            score[part] += np.bincount(pair, adds(owner, weights[owner, self.held_column[at]], self.held[at]), len(sizes))
         copies = np.minimum(self.members[doc], k)
-        return np.repeat(query, copies), self.ids[_each(self.first_id[doc], copies)], np.repeat(score, copies).astype(np.int64)
+        return np.repeat(query, copies), self.ids[_each(self.first_id[doc], copies)], np.repeat(score, copies)
 
 
 def _best(query: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -215,7 +228,10 @@ def _searcher(shared, average: float, k: int) -> Callable[[Iterator[pa.RecordBat
         queries: Queries = shared.value
         distinct, number = np.unique(queries.terms, return_inverse=True)
         ends = np.cumsum(queries.sizes)
-        best = [np.empty(0, np.int64)] * 3
+        # No sum of a query's words reaches 2**52 multiples of 1 / scale.
+        highest = (K1 + 1) * np.add.reduceat(queries.weights, ends - queries.sizes) if len(ends) else np.empty(0)
+        scale = np.exp2(52 - np.frexp(highest)[1])
+        best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         least = np.zeros(len(queries.ids))
         for batch in batches:
             for row in range(len(batch)):
@@ -231,7 +247,7 @@ def _searcher(shared, average: float, k: int) -> Callable[[Iterator[pa.RecordBat
                     term = at[number[words]]
                     here = term >= 0
                     query = np.repeat(np.arange(stop - start), queries.sizes[start:stop])
-                    query, doc, score = shard.search(query[here], term[here], queries.weights[words][here], least[start:stop], k)
+                    query, doc, score = shard.search(query[here], term[here], queries.weights[words][here], scale[start:stop], least[start:stop], k)
                     found.append([query + start, doc, score])
                 *best, rank = _best(*map(np.concatenate, zip(*found, strict=True)), k)
                 least[best[0][rank == k - 1]] = best[2][rank == k - 1]
@@ -253,24 +269,24 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     average = (n_words or 0) / max(1, n_docs or 0)
     terms = queries.where("query_id is not null").select("query_id", "text").mapInArrow(_query_terms, "query_id long, term long")
     holding = index.select("terms", "sizes").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    weight = F.round(F.log(1 + (F.lit(n_docs or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5)) * UNIT).cast("int")
+    weight = F.log1p((F.lit(n_docs or 0) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = terms.join(holding, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("words")).checkpoint()
 
     total = weighed.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = -(-total // QUERY_WORDS)
     tasks = index.coalesce(2 * spark.sparkContext.defaultParallelism)  # few, as each goes on from its own best scores
-    found = spark.createDataFrame([], "query_id long, doc_id long, score long")
+    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
     for block in range(blocks):
         rows = weighed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         words = rows.column("words").combine_chunks()
         held = Queries(
             np.asarray(rows.column("query_id")), np.diff(np.asarray(words.offsets)),
-            np.asarray(words.flatten().field("term")).view(np.uint64), np.asarray(words.flatten().field("weight")).astype(np.float64),
+            np.asarray(words.flatten().field("term")).view(np.uint64), np.asarray(words.flatten().field("weight")),
         )
         shared = spark.sparkContext.broadcast(held)
-        found = found.union(tasks.mapInArrow(_searcher(shared, average, k), "query_id long, doc_id long, score long"))
+        found = found.union(tasks.mapInArrow(_searcher(shared, average, k), "query_id long, doc_id long, score double"))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "doc_id", "rank", (F.col("score") / UNIT**2).alias("score"))
+    return ranked.where(F.col("rank") <= k).select("query_id", "doc_id", "rank", "score")
 
 
 def similar_documents(docs: DataFrame, one_in: int = 20, k: int = 10) -> DataFrame:

@@ -6,7 +6,9 @@ import math
 import re
 from collections import Counter, defaultdict
 
-from feedback_analytics.llm.text_search import B, K1, UNIT, build_index, search, similar_documents
+import pytest
+
+from feedback_analytics.llm.text_search import B, K1, build_index, search, similar_documents
 
 
 def scored(docs, queries, k):
@@ -18,17 +20,17 @@ def scored(docs, queries, k):
     for i, words in held.items():
         norm = K1 * (1 - B + B * sum(words.values()) / average)
         for word, n in words.items():
-            lists[word].append((i, round(UNIT * (K1 + 1) * n / (n + norm))))
+            lists[word].append((i, (K1 + 1) * n / (n + norm)))
     found = []
     for query, text in queries:
-        total = Counter()
+        added = defaultdict(list)
         for word in read(text):
-            weight = round(UNIT * math.log(1 + (count - len(lists[word]) + 0.5) / (len(lists[word]) + 0.5))) if lists[word] else 0
+            weight = math.log1p((count - len(lists[word]) + 0.5) / (len(lists[word]) + 0.5))
             for i, impact in lists[word]:
-                total[i] += weight * impact
-        best = sorted(total.items(), key=lambda hit: (-hit[1], hit[0]))[:k]
-        found += [(query, i, rank + 1, total / UNIT**2) for rank, (i, total) in enumerate(best)]
-    return sorted(found)
+                added[i].append(weight * impact)
+        best = sorted(((i, math.fsum(parts)) for i, parts in added.items()), key=lambda hit: (-hit[1], hit[0]))[:k]
+        found += [(query, i, rank + 1, pytest.approx(total, rel=1e-12)) for rank, (i, total) in enumerate(best)]
+    return sorted(found, key=lambda hit: hit[:2])
 
 
 def test_search_is_exact_over_several_shards(odd_docs, odd_rows):
@@ -38,6 +40,15 @@ def test_search_is_exact_over_several_shards(odd_docs, odd_rows):
     assert got == scored(docs, [d for d in docs if d[0] % 20 == 0], 4)
 
 
+def test_close_scores_and_words_of_all_documents(spark):
+    """Lengths that differ by one word in hundreds, and a word that is in every document."""
+    docs = [(i, "all " + "rare " * (i < 20) + "filler " * (40 - i if i < 20 else 800)) for i in range(600)]
+    queries = [(1, "rare"), (2, "all"), (3, "all rare filler")]
+    index = build_index(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    got = search(index, spark.createDataFrame(queries, "query_id long, text string"), 10)
+    assert sorted(map(tuple, got.collect())) == scored(docs, queries, 10)
+
+
 def test_copies_come_by_id(spark):
     docs = spark.createDataFrame([(i, "same words") for i in range(30)] + [(99, "other words")], "doc_id long, text string").repartition(3)
     queries = spark.createDataFrame([(1, "same"), (2, "unknown"), (3, None), (None, "same")], "query_id long, text string")
