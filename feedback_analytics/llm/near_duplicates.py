@@ -273,6 +273,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest doc_id, as it came."""
-    dropped = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of every group of near duplicates, the one with the smallest doc_id, as it came.
+
+    Of rows that repeat both doc_id and text, one is kept.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    dropped = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").checkpoint()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
+    # Only rows with a repeated doc_id are compared by text.
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1").select("doc_id").checkpoint()
+    copies = kept.join(repeated, "doc_id", "left_semi").select(*columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*columns).union(copies)

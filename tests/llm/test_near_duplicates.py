@@ -49,3 +49,9 @@ def test_kept_documents(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert kept.where("text is null").count() == 1
     assert without_near_duplicates(no_docs).count() == 0
+
+
+def test_repeated_rows(spark):
+    rows = [(1, "a text that comes twice"), (1, "a text that comes twice"), (2, "A text that comes twice"), (3, None), (3, None), (4, "another one")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect())) == [(1, rows[0][1]), (3, None), (4, "another one")]
