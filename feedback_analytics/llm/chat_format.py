@@ -45,16 +45,20 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The `branches` root-to-leaf paths of each tree with the highest sum of scores: tree_id, leaf_id, path.
 
     A message whose parent is null or missing is a root. Replies in a circle
-    are cut where the circle would close. Equal scores go to the smaller leaf_id.
+    are cut at their smallest message_id, which becomes a root. Equal scores go to
+    the smaller leaf_id.
     """
     paths = messages.select(
         "tree_id", F.col("message_id").alias("leaf_id"), F.col("parent_id").alias("up"),
         F.array("message_id").alias("path"), F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.lit(False).alias("closes"),
     ).checkpoint()
     while paths.where("up is not null").limit(1).count():
         above = paths.alias("above")
         reaches = F.col("p.tree_id").eqNullSafe(F.col("above.tree_id")) & (F.col("p.up") == F.col("above.leaf_id"))
         closed = F.arrays_overlap("above.path", "p.path")
+        # A message that is above itself has its whole circle above it.
+        first = F.array_contains("above.path", F.col("p.leaf_id")) & (F.col("p.leaf_id") == F.array_min(F.concat("above.path", "p.path")))
         longer = (
             paths.where("up is not null").alias("p")
             .join(above, reaches, "left")
@@ -63,9 +67,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                 F.when(~closed, F.col("above.up")).alias("up"),
                 F.when(closed | F.col("above.path").isNull(), F.col("p.path")).otherwise(F.concat("above.path", "p.path")).alias("path"),
                 (F.col("p.score") + F.when(~closed, F.col("above.score")).otherwise(0.0)).alias("score"),
+                F.coalesce(first, F.lit(False)).alias("closes"),
             )
         )
         paths = paths.where("up is null").union(longer).checkpoint()
+    closing = paths.where("closes").select(F.col("tree_id").alias("tree"), "leaf_id")
+    if closing.limit(1).count():
+        cut = messages.join(closing, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("message_id") == F.col("leaf_id")), "left")
+        return best_paths(cut.select("tree_id", "message_id", F.when(F.col("leaf_id").isNull(), F.col("parent_id")).alias("parent_id"), "score"), branches)
     answered = messages.select(F.col("tree_id").alias("tree"), F.col("parent_id").alias("answered")).distinct()
     leaves = paths.join(answered, F.col("tree_id").eqNullSafe(F.col("tree")) & (F.col("leaf_id") == F.col("answered")), "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")

@@ -26,8 +26,9 @@ def test_round_trip(spark):
 
 def test_best_branches(spark):
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 3, 1, "assistant", "good", 0.9), (1, 4, 3, "user", "more", None),
-            (1, 5, 3, "user", "other", 0.2), (2, 1, 9, "user", "lost parent", 1.0), (3, 1, 2, "user", "circle", 1.0), (3, 2, 1, "user", "circle", 1.0)]
+            (1, 5, 3, "user", "other", 0.2), (2, 1, 9, "user", "lost parent", 1.0), (3, 1, 2, "user", "circle", 1.0), (3, 2, 1, "user", "back", 1.0),
+            (4, 7, 7, "user", "answers itself", 0.0), (5, 3, 4, "user", "c", 0.0), (5, 4, 2, "user", "b", 0.0), (5, 2, 3, "user", "a", 0.0), (5, 1, 3, "user", "aside", 0.0)]
     messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
     made = format_conversations(messages, branches=2)
     texts = [(r.tree_id, [t.text for t in r.turns]) for r in made.select("tree_id", read_turns(made.formatted).alias("turns")).collect()]
-    assert sorted(texts) == [(1, ["q", "good", "more"]), (1, ["q", "good", "other"]), (2, ["lost parent"])]
+    assert sorted(texts) == [(1, ["q", "good", "more"]), (1, ["q", "good", "other"]), (2, ["lost parent"]), (3, ["circle", "back"]), (4, ["answers itself"]), (5, ["a", "b", "c", "aside"])]
