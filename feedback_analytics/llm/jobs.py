@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, text_search, token_files
+from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, text_search, token_files, vector_clusters
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten documents most like each twentieth document, among all."""
     return text_search.similar_documents(_read(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all vectors of 64 components around 16 centroids."""
+    return vector_clusters.cluster_report(_read(spark, data_dir, "embeddings"))
