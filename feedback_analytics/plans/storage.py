@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` (nothing is overwritten across runs)."""
     return f"{checkpoint_root(spark)}/feedback_analytics/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet and read it back: later steps start from the files, whichever executor is lost."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
