@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, text_search, token_files, vector_clusters
+from feedback_analytics.llm import decontamination, html_content, mixing, near_duplicates, personal_data, quality, repeated_passages, repeated_windows, text_search, token_files, vector_clusters
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster all vectors of 64 components around 16 centroids."""
     return vector_clusters.cluster_report(_read(spark, data_dir, "embeddings"))
+
+
+def document_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the passages of 50 words or more that an earlier one has."""
+    return repeated_windows.removal_report(_read(spark, data_dir, "documents"))

@@ -58,19 +58,30 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def lowered_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word (runs without bytes marked in `between`, by default ASCII white space; A-Z lower-cased).
-
-    Returns the 64-bit hashes of all words in order, and at which word each text starts.
-    """
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and ends; words are runs without bytes marked in `between`, by default ASCII white space."""
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     space = between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(~space & (edge[:-1] | np.concatenate(([True], space[:-1]))))
     ends = np.flatnonzero(~space & (edge[1:] | np.concatenate((space[1:], [True])))) + 1
+    return starts, ends
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, wherever it stands."""
     power, inverse = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[_LOWER[data]] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    np.cumsum(_BYTE[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def lowered_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word, with A-Z lower-cased.
+
+    Returns the 64-bit hashes of all words in order, and at which word each text starts.
+    """
+    starts, ends = word_spans(data, offsets, between)
+    return span_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.ranking import first_ranked
-from feedback_analytics.plans.storage import run_folder
+from feedback_analytics.plans.storage import run_folder, stored
 
 WIDTH = 32
 #: Larger components would not fit the 64-bit distances.
@@ -42,11 +42,6 @@ def _unpack(data: pa.BinaryScalar, columns: int = 1) -> np.ndarray:
     return np.frombuffer(raw, f"<i{raw[0]}", offset=1).astype(np.int64).reshape(-1, columns)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def whole_vectors(vectors: DataFrame, components: int, scale: int) -> DataFrame:
     """(vec_id, v): the vectors with the given number of components, each as the whole number below `scale` times it.
 
@@ -170,16 +165,16 @@ def cluster_vectors(
     """
     folder = run_folder(vectors.sparkSession, "vector_clusters")
     whole = whole_vectors(vectors, components, scale)
-    tiles = _stored(whole.mapInArrow(_tiles, "vectors long, shard int, ids array<long>, tile binary"), f"{folder}/tiles")
+    tiles = stored(whole.mapInArrow(_tiles, "vectors long, shard int, ids array<long>, tile binary"), f"{folder}/tiles")
     drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
     first = first_ranked(whole.select(drawn.alias("drawn"), "v"), [F.col("drawn"), F.col("v")], clusters)
     centroids = first.select((F.col("rank") - 1).alias("cluster"), F.posexplode("v").alias("component", "value"))
-    centroids = _stored(centroids, f"{folder}/centroids_0")
+    centroids = stored(centroids, f"{folder}/centroids_0")
     for k in range(rounds):
-        centroids = _stored(_renewed(tiles, _assigned(tiles, centroids), centroids), f"{folder}/centroids_{k + 1}")
+        centroids = stored(_renewed(tiles, _assigned(tiles, centroids), centroids), f"{folder}/centroids_{k + 1}")
     ids = tiles.where("shard = 0").select("vectors", "ids")
     rows = ids.join(_assigned(tiles, centroids), "vectors").select("ids", "nearest", "distance")
-    return _stored(rows.mapInArrow(_rows, "vec_id long, cluster int, distance long"), f"{folder}/rows"), centroids
+    return stored(rows.mapInArrow(_rows, "vec_id long, cluster int, distance long"), f"{folder}/rows"), centroids
 
 
 def cluster_report(vectors: DataFrame, **options: int) -> DataFrame:
