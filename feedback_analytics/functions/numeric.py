@@ -27,12 +27,23 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def exact_avg(col: str) -> Column:
-    """Mean of values with up to 8 decimals. They are summed as decimals, so it is the same in any order of rows."""
-    return F.try_divide(F.sum(F.col(col).cast("decimal(18,8)")).cast("double"), F.count(col))
+def exact_sum(col: Column | str) -> Column:
+    """Sum of the non-null values, the same in any order of rows and on any number of tasks.
+
+    Doubles are added as decimals with 8 places. Values too large for that (from 1e20) are
+    added as they are. Null when there is no value.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    value = c.try_cast("decimal(28,8)")
+    exact, large = F.sum(value).cast("double"), F.sum(F.when(value.isNull(), c))
+    return F.coalesce(exact + large, exact, large)
+
+
+def exact_avg(col: Column | str) -> Column:
+    """Mean of the non-null values by `exact_sum`."""
+    return F.try_divide(exact_sum(col), F.count(col))
 
 
 def sum_or_zero(col: Column | str) -> Column:
-    """Sum of non-null values, 0 when there is none."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    """`exact_sum`, or 0 when there is no value."""
+    return F.coalesce(exact_sum(col), F.lit(0.0))

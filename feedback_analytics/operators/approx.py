@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.numeric import sum_or_zero
+from feedback_analytics.functions.numeric import exact_avg, sum_or_zero
 from feedback_analytics.operators.signals import top_k_words, word_occurrences
 
 # log2 of the sketch's register count: 2^12 registers, about 1.6% relative error.
@@ -31,7 +31,7 @@ def approx_headline_kpis(df: DataFrame) -> DataFrame:
         F.count("*").alias("registrations"),
         F.coalesce(approx_distinct("college"), F.lit(0)).cast("bigint").alias("colleges"),
         F.coalesce(approx_distinct("state"), F.lit(0)).cast("bigint").alias("states"),
-        F.avg("rating").alias("avg_rating"),
+        exact_avg("rating").alias("avg_rating"),
         sum_or_zero("amount_paid").alias("revenue"),
         F.mode("event_name", deterministic=True).alias("top_event"),
     )

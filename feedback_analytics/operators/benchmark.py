@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+from feedback_analytics.functions.numeric import count_where, exact_avg, exact_sum, pct, round_half_even, sum_or_zero
 from feedback_analytics.functions.ranking import first_ranked, rank_by_score
 from feedback_analytics.functions.scaling import join_group_values, minmax_columns
 from feedback_analytics.schema import DIMENSIONS
@@ -71,7 +71,7 @@ def benchmark_metrics(df: DataFrame, dim: str = "college") -> DataFrame:
         .groupBy(F.col(dim).alias("entity"))
         .agg(
             F.count("student_name").alias("participants"),
-            F.avg("rating").alias("avg_rating"),
+            exact_avg("rating").alias("avg_rating"),
             pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
             sum_or_zero("amount_paid").alias("revenue"),
         )
@@ -110,8 +110,8 @@ def score_entities(
         + F.col("n_positive") * F.lit(ws)
         + F.col("n_revenue") * F.lit(wv)
     ) / F.lit(total_w)
-    totals = scaled.groupBy(*partition_cols).agg(F.sum("revenue").alias("_total_revenue")) if partition_cols \
-        else scaled.agg(F.sum("revenue").alias("_total_revenue"))
+    totals = scaled.groupBy(*partition_cols).agg(exact_sum("revenue").alias("_total_revenue")) if partition_cols \
+        else scaled.agg(exact_sum("revenue").alias("_total_revenue"))
     scaled = join_group_values(scaled, totals, partition_cols)
     total_rev = F.col("_total_revenue")
     return scaled.withColumn("score", round_half_even(raw, 2)).withColumn(
@@ -225,7 +225,7 @@ def benchmark_all_dimensions(df: DataFrame, weights: Weights = DEFAULT_WEIGHTS)
     ).where(F.col("entity").isNotNull())
     metrics = keyed.groupBy("dimension", "entity").agg(
         F.count("student_name").alias("participants"),
-        F.avg("rating").alias("avg_rating"),
+        exact_avg("rating").alias("avg_rating"),
         pct(count_where(F.col("sentiment") == "Positive"), F.count("*")).alias("positive_rate"),
         sum_or_zero("amount_paid").alias("revenue"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.numeric import count_where, exact_avg, pct
+from feedback_analytics.functions.numeric import count_where, exact_avg, pct, sum_or_zero
 from feedback_analytics.operators.benchmark import DEFAULT_WEIGHTS, Weights, leading_entities
 from feedback_analytics.functions.text import confidence_band, signal_confidence, with_signal_columns
 from feedback_analytics.operators.signals import with_risk_score
@@ -77,8 +77,8 @@ def insight_facts(df: DataFrame, by: list[str] | None = None) -> DataFrame:
         *[(F.grouping(d) == 0).alias(f"_by_{d}") for d in dims if d not in by],
         F.count("*").alias("rows"),
         count_where(F.col("sentiment") == "Negative").alias("negative"),
-        F.avg("rating").alias("avg_rating"),
-        F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("revenue"),
+        exact_avg("rating").alias("avg_rating"),
+        sum_or_zero("amount_paid").alias("revenue"),
         count_where(F.col("event_type") == "Group").alias("group_rows"),
     )
 
@@ -276,7 +276,7 @@ def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
         count_where(F.col("band") == "High").alias("high"),
         count_where(F.col("sentiment") == "Negative").alias("negative"),
         F.count("student_name").alias("participants"),
-        F.avg("rating").alias("avg_rating"),
+        exact_avg("rating").alias("avg_rating"),
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
         exact_avg("confidence").alias("avg_confidence"),
         exact_avg("polarity").alias("avg_polarity"),
@@ -319,7 +319,7 @@ def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
                       F.coalesce(F.col("performer_rate"), F.lit(0.0)))),
     )
     rows = F.when(_n() > 0, five).otherwise(F.array(_no_data()))
-    return facts.select(F.inline(rows)).select(*FINDING_COLUMNS)
+    return facts.select(F.inline(rows)).select(*(c for c in FINDING_COLUMNS if c != "other"))
 
 
 BENCHMARK_FINDING_COLUMNS = ["seq", "code", "subject", "value", "other_value", "message"]

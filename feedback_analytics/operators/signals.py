@@ -224,7 +224,7 @@ def risk_metrics(df: DataFrame, dim: str = "event_name") -> DataFrame:
         .groupBy(F.col(dim).alias("entity"))
         .agg(
             F.count("student_name").alias("participants"),
-            F.avg("rating").alias("avg_rating"),
+            exact_avg("rating").alias("avg_rating"),
             pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
             exact_avg("confidence").alias("avg_confidence"),
         )
@@ -333,7 +333,7 @@ def risk_all_dimensions(df: DataFrame) -> DataFrame:
     ).where(F.col("entity").isNotNull())
     metrics = keyed.groupBy("dimension", "entity").agg(
         F.count("student_name").alias("participants"),
-        F.avg("rating").alias("avg_rating"),
+        exact_avg("rating").alias("avg_rating"),
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
         exact_avg("confidence").alias("avg_confidence"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+from feedback_analytics.functions.numeric import count_where, exact_avg, exact_sum, pct, round_half_even, sum_or_zero
 
 
 def _ordered_pos(df: DataFrame, *order, name: str = "pos") -> DataFrame:
@@ -25,7 +25,7 @@ def headline_kpis(df: DataFrame) -> DataFrame:
         F.count("*").alias("registrations"),
         F.count_distinct("college").alias("colleges"),
         F.count_distinct("state").alias("states"),
-        F.avg("rating").alias("avg_rating"),
+        exact_avg("rating").alias("avg_rating"),
         sum_or_zero("amount_paid").alias("revenue"),
         F.mode("event_name", deterministic=True).alias("top_event"),
     )
@@ -221,8 +221,8 @@ def kpi_cube(df: DataFrame) -> DataFrame:
         .otherwise(F.lit("all"))
         .alias("level"),
         F.count("*").alias("registrations"),
-        F.avg("rating").alias("avg_rating"),
-        F.sum("amount_paid").alias("revenue"),
+        exact_avg("rating").alias("avg_rating"),
+        exact_sum("amount_paid").alias("revenue"),
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_pct"),
     )
     kept = cube.where(
@@ -271,7 +271,7 @@ def event_scorecards(df: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("event_name")
         .agg(
             F.count("*").alias("registrations"),
-            F.avg("rating").alias("avg_rating"),
+            exact_avg("rating").alias("avg_rating"),
             count_where(F.col("sentiment") == "Positive").alias("positive"),
             count_where(F.col("sentiment") == "Neutral").alias("neutral"),
             count_where(F.col("sentiment") == "Negative").alias("negative"),

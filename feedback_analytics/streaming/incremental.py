@@ -57,8 +57,9 @@ def _one() -> Column:
     return F.lit(1).cast("bigint")
 
 
-def _amount() -> Column:
-    return F.coalesce(F.col("amount_paid"), F.lit(0.0))
+def _decimal(name: str) -> Column:
+    """A number as a decimal, so that a correction takes away exactly what it replaces. Values from 1e20 count as 0."""
+    return F.coalesce(F.col(name).try_cast("decimal(28,8)"), F.lit(0).cast("decimal(28,8)"))
 
 
 EVENT_KPIS = AdditiveView(
@@ -66,8 +67,8 @@ EVENT_KPIS = AdditiveView(
     lambda: [F.col("event_name")],
     lambda: [
         _one().alias("registrations"),
-        F.col("rating").alias("rating_sum"),
-        _amount().alias("revenue"),
+        _decimal("rating").alias("rating_sum"),
+        _decimal("amount_paid").alias("revenue"),
         _is("Negative").alias("negative"),
     ],
     "registrations",
@@ -88,7 +89,7 @@ HOURLY_SENTIMENT = AdditiveView(
 DAILY_REVENUE = AdditiveView(
     "daily_revenue",
     lambda: [utc_date("registered_at").alias("day")],
-    lambda: [_one().alias("registrations"), _amount().alias("revenue")],
+    lambda: [_one().alias("registrations"), _decimal("amount_paid").alias("revenue")],
     "registrations",
 )
 
@@ -101,7 +102,7 @@ def _contributions(rows: DataFrame, view: AdditiveView, sign: int) -> DataFrame:
     key_names = keyed.columns[: len(view.keys())]
     measure_names = keyed.columns[len(view.keys()):]
     keyed = keyed.where(F.col("event_name").isNotNull()) if "event_name" in key_names else keyed
-    return keyed.select(*key_names, *[(F.col(m) * F.lit(sign)).alias(m) for m in measure_names])
+    return keyed.select(*key_names, *[(F.col(m) if sign > 0 else -F.col(m)).alias(m) for m in measure_names])
 
 
 def _last_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | None:
@@ -193,8 +194,8 @@ def event_kpis(spark: SparkSession, root: str) -> DataFrame:
     return v.select(
         "event_name",
         "registrations",
-        (F.col("rating_sum") / F.col("registrations")).alias("avg_rating"),
-        "revenue",
+        (F.col("rating_sum").cast("double") / F.col("registrations")).alias("avg_rating"),
+        F.col("revenue").cast("double").alias("revenue"),
         "negative",
     )
 
@@ -222,4 +223,5 @@ def daily_revenue(spark: SparkSession, root: str, goal: float = 150000.0) -> Dat
         if goal > 0
         else F.lit(0.0)
     )
-    return out.select("day", "registrations", "revenue", "cumulative_revenue", progress.alias("goal_pct"))
+    revenue = [F.col(c).cast("double").alias(c) for c in ("revenue", "cumulative_revenue")]
+    return out.select("day", "registrations", *revenue, progress.cast("double").alias("goal_pct"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedback_analytics.functions.numeric import count_where, pct, sum_or_zero
+from feedback_analytics.functions.numeric import count_where, exact_avg, pct, sum_or_zero
 from feedback_analytics.functions.times import utc_date
 from feedback_analytics.operators.filters import default_slice
 from feedback_analytics.operators.signals import build_signal_table
@@ -31,7 +31,7 @@ def event_kpis(current: DataFrame) -> DataFrame:
         .groupBy("event_name")
         .agg(
             F.count("*").alias("registrations"),
-            F.avg("rating").alias("avg_rating"),
+            exact_avg("rating").alias("avg_rating"),
             sum_or_zero("amount_paid").alias("revenue"),
             count_where(F.col("sentiment") == "Negative").alias("negative"),
         )
