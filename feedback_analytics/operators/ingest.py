@@ -66,6 +66,12 @@ def ingest_registrations(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_sentiment(current_registrations(raw), lexicon, key_cols=["reg_id"])
 
 
+def score_export(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every row of a registration desk's export, cleaned and scored. It has no ids, so equal rows all stay."""
+    numbered = clean_registrations(raw).withColumn("_row", F.monotonically_increasing_id())
+    return score_sentiment(numbered, lexicon, key_cols=["_row"]).select(*raw.columns, "polarity", "subjectivity", "sentiment")
+
+
 def score_feedback_versions(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Sentiment of every distinct (reg_id, received_at) version, before deduplication."""
     versions = raw.select("reg_id", "received_at", "feedback").dropDuplicates(

@@ -68,6 +68,22 @@ def ingest_registrations(spark: SparkSession, data_dir: str, out_path: str | Non
     return _write_parquet(scored, out_path or run_folder(spark, "scored_registrations"))
 
 
+def load_registration_export(
+    spark: SparkSession, csv_path: str, lexicon: DataFrame, out_path: str | None = None
+) -> DataFrame:
+    """Load the registration desk's CSV export into a scored table, one row per record; return it as stored.
+
+    The job stops when the file or one of its columns is missing, and when the table
+    has not as many rows as the export.
+    """
+    export = csv_io.read_registration_csv(spark, csv_path)
+    table = _write_parquet(ig.score_export(export, lexicon), out_path or run_folder(spark, "scored_export"))
+    records, rows = export.count(), table.count()
+    if records != rows:
+        raise RuntimeError(f"{records} records were exported, but {rows} rows stored")
+    return table
+
+
 def score_feedback_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.score_feedback_versions(tb.read_registrations(spark, data_dir), tb.read_lexicon(spark, data_dir))
 

@@ -80,12 +80,19 @@ EXPORT_HEADER_COLUMNS = {
 def read_registration_csv(
     spark: SparkSession, path: str, header_columns: dict[str, str] | None = None
 ) -> DataFrame:
-    """Read a headed registration CSV export, renaming its headers to column names.
+    """Read a headed registration CSV export (a file, or a folder of files), renaming its headers to column names.
 
-    Every field is read as text, exactly as typed; the cleaning rules of the
-    ingest operators then apply. A missing file fails the read.
+    Columns are found by header, in any order; further columns are ignored. Every
+    field is read as text, exactly as typed, line breaks inside quotes included; an
+    empty field is null. A missing file or column stops the read, and so does a file
+    of the folder whose header differs from the first one's. A single file is read by
+    one task, because only a reader from its start can tell quoted line breaks.
     """
     mapping = header_columns or EXPORT_HEADER_COLUMNS
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in mapping])
-    raw = spark.read.schema(schema).options(**_CSV_OPTIONS).option("enforceSchema", "false").csv(path)
-    return raw.select([F.col(f"`{h}`").alias(c) for h, c in mapping.items()])
+    found = spark.read.options(**_CSV_OPTIONS).csv(path)  # reads the first record only
+    at = {name.strip("\ufeff \t"): name for name in found.columns}
+    missing = [header for header in mapping if header not in at]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    raw = spark.read.schema(found.schema).options(**_CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    return raw.select([raw[f"`{at[header]}`"].alias(column) for header, column in mapping.items()])

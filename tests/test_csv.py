@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from feedback_analytics.operators.ingest import clean_registrations
-from feedback_analytics.sources import csv_io
+from feedback_analytics.plans import jobs
+from feedback_analytics.sources import csv_io, tables
 
 
 def test_registration_csv_reader(spark):
@@ -35,3 +39,45 @@ def test_export_round_trip_keeps_null_apart_from_empty(spark):
     csv_io.write_csv(df, path)
     back = csv_io.read_csv_strings(spark, path, ["k", "v"])
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+HEADER = "Rating,Student Name,Desk,Feedback on Fest,College,Phone Number,Place,State,Event Name,Event Type,Amount Paid"
+LEXICON = "word string, kind string, polarity double, subjectivity double, intensity double"
+
+
+def _export(text: str) -> str:
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "export.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    return path
+
+
+def test_load_export_by_header_in_any_order(spark):
+    lexicon = spark.createDataFrame([("great", "word", 0.8, 0.6, None)], LEXICON)
+    # Made-up rows: another order of columns, a further column, equal rows, and a record over three lines.
+    row = '4.5,Zoë,2," great\r\n\nday ",Elm,1,Pune,Goa,chess,Group,"1,200"\n'
+    table = jobs.load_registration_export(spark, _export(f"﻿{HEADER}\n{row}{row}five,,2,,,,,,,,300\n"), lexicon)
+    assert table.columns == [*csv_io.EXPORT_HEADER_COLUMNS.values(), "polarity", "subjectivity", "sentiment"]
+    zoe = ("Zoë", "Elm", "1", "Pune", "Goa", "chess", "Group", None, " great\r\n\nday ", 4.5, 0.8, 0.6, "Positive")
+    empty = (None, None, None, None, None, None, None, 300.0, "", None, 0.0, 0.0, "Neutral")
+    assert sorted(map(tuple, table.collect()), key=str) == sorted([zoe, zoe, empty], key=str)
+
+
+def test_load_export_stops_without_file_or_column(spark):
+    lexicon = spark.createDataFrame([], LEXICON)
+    with pytest.raises(AnalysisException):
+        jobs.load_registration_export(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "none.csv"), lexicon)
+    with pytest.raises(ValueError, match="Rating, ?Amount Paid|Amount Paid, ?Rating"):
+        jobs.load_registration_export(spark, _export("Score" + HEADER[6:].replace("Amount Paid", "Paid") + "\n"), lexicon)
+
+
+def test_load_export_of_all_registrations(spark, data_root):
+    """Every text of the raw table survives the way through a CSV folder."""
+    data = os.path.join(data_root, "sf0.01")
+    raw = tables.read_registrations(spark, data).select(*csv_io.EXPORT_HEADER_COLUMNS.values())
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "export")
+    csv_io.write_csv(raw.withColumnsRenamed({c: h for h, c in csv_io.EXPORT_HEADER_COLUMNS.items()}), path)
+    got = jobs.load_registration_export(spark, path, tables.read_lexicon(spark, data))
+    want = clean_registrations(raw)
+    assert got.count() == raw.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
