@@ -7,7 +7,7 @@ built from one tokenisation per row, with Spark array functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
@@ -49,13 +49,13 @@ def with_confidence(df: DataFrame) -> DataFrame:
     ).withColumn("band", confidence_band(F.col("confidence")))
 
 
-def build_signal_table(df: DataFrame) -> DataFrame:
-    """The slice with tokens, emotion, confidence, band and themes per response."""
+def build_signal_table(df: DataFrame, *more: str | Column) -> DataFrame:
+    """The slice with tokens, emotion, confidence, band and themes per response, and with `more` of its columns."""
     sig = with_signal_columns(df)
     sig = sig.withColumn(
         "confidence", signal_confidence(F.col("token_count"), F.col("polarity"), F.col("sentiment"))
     ).withColumn("band", confidence_band(F.col("confidence")))
-    return sig.select(*SIGNAL_COLUMNS)
+    return sig.select(*SIGNAL_COLUMNS, *more)
 
 
 def tag_feedback_emotion(df: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ from feedback_analytics.operators import summaries as sm
 from feedback_analytics.plans.storage import run_folder
 from feedback_analytics.streaming import incremental as si
 from feedback_analytics.streaming import registrations as st
-from feedback_analytics.streaming import views as sv
 from feedback_analytics.schema import SCORED_COLUMNS
 from feedback_analytics.sources import csv_io
 from feedback_analytics.sources import tables as tb
+from feedback_analytics.streaming.upserts import fold
 
 # ---------------------------------------------------------------- inputs
 
@@ -418,15 +418,21 @@ def document_top_terms(spark: SparkSession, data_dir: str, k: int = 60) -> DataF
 
 
 def stream_current_registrations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the registrations into the current-version table until caught up; return the table.
+    """Stream the registrations into the table of current versions until caught up; return the table.
 
     `root` holds the table and its checkpoint; running again with the same
     root resumes from the checkpoint and only merges rows not yet read.
     """
-    root = root or run_folder(spark, "stream_current")
     stream = st.registration_stream(spark, tb.table_path(data_dir, "registrations"))
-    query = st.start_current_table(stream, tb.read_lexicon(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
-    query.awaitTermination()
+    return compacted_registrations(spark, stream, tb.read_lexicon(spark, data_dir), root or run_folder(spark, "stream_current"))
+
+
+def compacted_registrations(
+    spark: SparkSession, stream: DataFrame, lexicon: DataFrame, root: str, fold_every: int = 20
+) -> DataFrame:
+    """Merge a stream of raw registrations until caught up, fold what is new into the snapshot, and return that."""
+    st.start_current_table(stream, lexicon, f"{root}/table", f"{root}/checkpoint", fold_every=fold_every).awaitTermination()
+    fold(spark, f"{root}/table")
     return st.read_current_table(spark, f"{root}/table")
 
 
@@ -458,9 +464,13 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, goal: float = 15000
     return si.daily_revenue(spark, run_incremental_stream(spark, data_dir), goal)
 
 
-def stream_signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signal table of the streamed current-version table: rows that leave the slice drop out."""
-    return sv.signal_table(stream_current_registrations(spark, data_dir))
+def stream_signal_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the registrations into the signal table until caught up; return the table. `root` is as above."""
+    root = root or run_folder(spark, "stream_signals")
+    stream = st.registration_stream(spark, tb.table_path(data_dir, "registrations"))
+    st.start_signal_table(stream, tb.read_lexicon(spark, data_dir), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    st.fold_signal_table(spark, f"{root}/table")
+    return st.read_signal_table(spark, f"{root}/table")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,16 +1,10 @@
-"""Registrations read as a stream: the current-version table and its live views.
-
-Each micro-batch of raw rows is cleaned, reduced to its latest version per
-`reg_id`, scored, and written to its own folder `batch_id=<n>` of a
-versioned table. A replayed batch (after a failure or restart) rewrites
-exactly that folder with the same rows, so nothing is lost or counted
-twice; the streaming checkpoint records which batches are done.
-
-The current table is the latest version per `reg_id` across all batch
-folders (merge on read): a correction in a later batch supersedes the
-stored row, an exact copy or an older version changes nothing, and a late
-row is merged like any other. Per-key views maintained batch by batch,
-with retraction of superseded versions, are in `incremental`.
+"""Registrations read as a stream: the current table, the signal table and late arrivals.
+
+Each micro-batch of raw rows is cleaned, reduced to its latest version per `reg_id`,
+scored, and merged into a table with one row per registration (see `upserts`): a
+correction replaces the stored row, an exact copy or an older version changes nothing,
+and a late row is merged like any other. Per-key views maintained batch by batch, with
+retraction of superseded versions, are in `incremental`.
 """
 
 from __future__ import annotations
@@ -22,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedback_analytics.functions.times import utc_date
-from feedback_analytics.operators.ingest import ingest_registrations, latest_versions
+from feedback_analytics.operators.filters import DEFAULT_FILTER, filter_condition
+from feedback_analytics.operators.ingest import ingest_registrations
+from feedback_analytics.operators.signals import SIGNAL_COLUMNS, build_signal_table
 from feedback_analytics.schema import RAW_REGISTRATIONS, SCORED_COLUMNS
+from feedback_analytics.streaming.upserts import fold, read_upserted, start_upserts
 
 
 def registration_stream(
@@ -49,25 +46,49 @@ def start_current_table(
     table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    fold_every: int = 20,
 ) -> StreamingQuery:
-    """Start merging the stream into the versioned current-version table."""
+    """Start merging the stream into the table of current registrations."""
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = ingest_registrations(batch, lexicon).select(*SCORED_COLUMNS)
-        scored.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    def scored(batch: DataFrame) -> DataFrame:
+        return ingest_registrations(batch, lexicon).select(*SCORED_COLUMNS)
 
-    writer = (
-        stream.writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint_path)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_upserts(stream, scored, table_path, checkpoint_path, fold_every, available_now)
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current version of every registration merged so far."""
-    log = spark.read.parquet(table_path)
-    return latest_versions(log).select(*SCORED_COLUMNS)
+    return read_upserted(spark, table_path).select(*SCORED_COLUMNS)
+
+
+def start_signal_table(
+    stream: DataFrame,
+    lexicon: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    fold_every: int = 20,
+) -> StreamingQuery:
+    """Start keeping the signal table: one row per registration of the dashboard's slice.
+
+    A registration whose correction leaves the slice moves from the part `listed=1` of
+    the table to `listed=0`. There its version is remembered, so that an older one
+    which arrives later doesn't bring it back.
+    """
+
+    def signals(batch: DataFrame) -> DataFrame:
+        listed = filter_condition(DEFAULT_FILTER).cast("int").alias("listed")
+        return build_signal_table(ingest_registrations(batch, lexicon), "received_at", listed)
+
+    return start_upserts(stream, signals, table_path, checkpoint_path, fold_every, available_now, partition_by=("listed",))
+
+
+def fold_signal_table(spark: SparkSession, table_path: str) -> None:
+    fold(spark, table_path, partition_by=("listed",))
+
+
+def read_signal_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_upserted(spark, table_path).where("listed = 1").select(*SIGNAL_COLUMNS)
 
 
 def start_late_arrival_monitor(

@@ -1,8 +1,8 @@
 """Views computed from a current-version registration table (streamed or batch).
 
 The streaming jobs keep per-key views incrementally (see `incremental`);
-these functions state the same views over a whole current table, for the
-signal table and for checking the incremental results.
+these functions state the same views over a whole current table, for
+checking the incremental results.
 
 All of them read the default slice (rated rows) of the current table, so a
 correction that changes a row's event, hour, rating or sentiment moves its
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedback_analytics.functions.numeric import count_where, exact_avg, pct, sum_or_zero
 from feedback_analytics.functions.times import utc_date
 from feedback_analytics.operators.filters import default_slice
-from feedback_analytics.operators.signals import build_signal_table
 
 NEGATIVE_THRESHOLD = 15.0
 MIN_WINDOW_ROWS = 10
@@ -84,7 +83,3 @@ def daily_revenue(current: DataFrame, goal: float = 150000.0) -> DataFrame:
     )
     return out.withColumn("goal_pct", progress)
 
-
-def signal_table(current: DataFrame) -> DataFrame:
-    """The signal table of the current default slice, one row per registration."""
-    return build_signal_table(default_slice(current))
