@@ -44,3 +44,19 @@ def is_bad_number(col: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """Non-empty text made only of white space."""
     return (col != "") & col.rlike(r"^\s+$")
+
+
+def ends_removed(col: Column) -> Column:
+    """The text without spaces, tabs and line breaks at both ends."""
+    return F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+
+
+def match_key(col: Column) -> Column:
+    """What two spellings of one name have in common: all but white space at the ends, and case. Accents count."""
+    return F.lower(ends_removed(col))
+
+
+def phone_digits(col: Column) -> Column:
+    """The digits of a phone number without a leading +00; null when there is none."""
+    digits = F.regexp_replace(F.regexp_replace(col, r"^[ \t\r\n]*\+00", ""), "[^0-9]", "")
+    return F.when(digits != "", digits)

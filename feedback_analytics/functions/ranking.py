@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedback_analytics.plans.storage import stored
 
 def rank_by_score(
     df: DataFrame,
@@ -32,6 +33,23 @@ def rank_by_score(
     )
 
 
+def numbered_in_order(df: DataFrame, group: str, order: list[str], name: str, path: str) -> DataFrame:
+    """Number the rows of each `group` 1..n by `order`, which must be unique in a group. `path` takes the sorted rows.
+
+    All rows are dealt into equal ranges of group and order, however many of them one
+    group holds, and stored with their place in the range. A row's number is that place
+    after the rows of its group in earlier ranges, which are counted per range.
+    """
+    place = F.monotonically_increasing_id()  # the range, and the row's place in it
+    ranged = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("_at", place)
+    rows = stored(ranged, path).withColumn("_range", F.shiftright("_at", 33))
+    counts = rows.groupBy(group, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return rows.join(starts, [group, "_range"]).withColumn(name, number).drop("_at", "_range", "_first", "_before")
+
+
 def first_ranked(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first k rows in `order`, numbered from 1. Every task sends k rows at most."""
     return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

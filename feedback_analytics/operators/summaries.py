@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.numeric import count_where, exact_avg, exact_sum, pct, round_half_even, sum_or_zero
+from feedback_analytics.functions.times import utc_date
 
 
 def _ordered_pos(df: DataFrame, *order, name: str = "pos") -> DataFrame:
@@ -199,6 +200,26 @@ def happiest_college(df: DataFrame) -> DataFrame:
     return per_college.orderBy(F.col("positive_pct").desc(), F.col("college")).limit(1)
 
 
+def college_quality_trend(df: DataFrame) -> DataFrame:
+    """Per college and month of registration (UTC): mean rating and negative share, beside those of its month before.
+
+    The month before is the latest earlier one with registrations. Rows are added up per
+    college and month first, so the comparison reads a row per month.
+    """
+    monthly = (
+        df.where(F.col("college").isNotNull())
+        .groupBy("college", F.trunc(utc_date("registered_at"), "month").alias("month"))
+        .agg(
+            F.count("*").alias("registrations"),
+            exact_avg("rating").alias("avg_rating"),
+            pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_pct"),
+        )
+    )
+    before = Window.partitionBy("college").orderBy("month")
+    figures = ("avg_rating", "negative_pct")
+    return monthly.select("*", *[F.lag(c).over(before).alias(f"previous_{c}") for c in figures])
+
+
 KPI_LEVELS = ["state_event", "state", "event", "all"]
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from feedback_analytics.operators import approx as ax
 from feedback_analytics.operators import benchmark as bm
 from feedback_analytics.operators import documents as dc
+from feedback_analytics.operators import entities as en
 from feedback_analytics.operators import filters as fl
 from feedback_analytics.operators import ingest as ig
 from feedback_analytics.operators import reports as rp
+from feedback_analytics.operators import saved_filters
 from feedback_analytics.operators import signals as sg
 from feedback_analytics.operators import summaries as sm
 from feedback_analytics.plans.storage import run_folder
@@ -117,6 +119,12 @@ def filter_coverage(spark: SparkSession, data_dir: str, spec: fl.FilterSpec = fl
     return fl.filter_coverage(scored_registrations(spark, data_dir), spec)
 
 
+def saved_filter_report(
+    spark: SparkSession, data_dir: str, filters: dict[str, fl.FilterSpec] | None = None, goal: float = 150000.0
+) -> DataFrame:
+    return saved_filters.saved_filter_report(scored_registrations(spark, data_dir), filters, goal)
+
+
 def search_feedback(spark: SparkSession, data_dir: str, keyword: str = "late") -> DataFrame:
     return fl.search_feedback(scored_slice(spark, data_dir), keyword)
 
@@ -211,6 +219,33 @@ def event_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.event_scorecards(scored_slice(spark, data_dir), tb.read_fest_events(spark, data_dir))
 
 
+def college_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sm.college_quality_trend(scored_slice(spark, data_dir))
+
+
+# ---------------------------------------------------------------- students, colleges and events
+
+
+def conform_registrations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write one spelling per college, event and event type for every registration; return that table."""
+    conformed = en.conform_registrations(current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir))
+    return _write_parquet(conformed, out_path or run_folder(spark, "conformed"))
+
+
+def duplicate_student_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return en.duplicate_student_registrations(current_registrations(spark, data_dir), run_folder(spark, "duplicate_students"))
+
+
+def event_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return en.event_overlap(current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir))
+
+
+def seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return en.seat_allocation(
+        current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir), run_folder(spark, "seat_allocation")
+    )
+
+
 # ---------------------------------------------------------------- signals
 
 
