@@ -19,6 +19,7 @@ from feedback_analytics.operators import documents as dc
 from feedback_analytics.operators import entities as en
 from feedback_analytics.operators import filters as fl
 from feedback_analytics.operators import ingest as ig
+from feedback_analytics.operators import learned_sentiment as ls
 from feedback_analytics.operators import reports as rp
 from feedback_analytics.operators import saved_filters
 from feedback_analytics.operators import signals as sg
@@ -266,6 +267,22 @@ def build_signal_table(spark: SparkSession, data_dir: str, out_path: str | None
     return _write_parquet(signal_slice(spark, data_dir), out_path or run_folder(spark, "signal_table"))
 
 
+def learned_feedback_sentiment(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every response's learnt sentiment, and beside it how often it is right on held-out rows; return the former."""
+    path = out_path or run_folder(spark, "learned_sentiment")
+    rows = _write_parquet(scored_slice(spark, data_dir).select("reg_id", "rating", "feedback", "sentiment"), f"{path}/rows")
+    labelled = _write_parquet(ls.learn_sentiment(rows), f"{path}/labels")
+    _write_parquet(ls.sentiment_quality(labelled, rows).coalesce(1), f"{path}/quality")
+    return labelled
+
+
+def learned_sentiment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the learnt sentiment and the word list agree with held-out ratings."""
+    path = run_folder(spark, "learned_sentiment")
+    learned_feedback_sentiment(spark, data_dir, path)
+    return spark.read.parquet(f"{path}/quality")
+
+
 def emotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.emotion_counts(sg.with_signal_columns(unscored_slice(spark, data_dir)))
 
