@@ -5,7 +5,9 @@ words of a text score by the elements around them: above zero where labelled
 pages have their article, below zero in menus, adverts, comments and the like.
 One linear scan then finds the contiguous run with the highest sum. Passages
 inside it that score below zero by themselves, such as an advert between two
-paragraphs, are left out.
+paragraphs, are left out. Where an element holds the whole run, the run grows to the
+first and last text in it that score above zero: a byline or a closing table has more
+tags than words, but belongs to the article.
 
 A name such as "sidebar" or "widget" rules out the words in its element, unless
 the element is a wrapper: one around the marked article or around most of the
@@ -23,6 +25,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,10 +33,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Comments and declarations; elements whose content isn't text; tags; texts.
+#: As in browsers, quotes count only after "=", and what is left open lasts until the end. So every character is read once.
+_ATTRIBUTES = r"(?>[^>=]+|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(script|style|noscript|template|textarea|svg|iframe|select)\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)"
     r"|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -46,6 +51,10 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _ARTICLE = frozenset(("article", "main"))
 _PAGE = frozenset(("html", "body"))
+#: Parts of an article, which don't hold one.
+_PARTS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption header".split())
+#: Elements nested deeper belong to the one around them. Browsers have such a limit too.
+DEEPEST = 256
 #: Elements that never hold article text; a form may be a wrapper.
 _NEVER = frozenset("head title nav footer aside button dialog".split())
 #: Parts of class names, ids and roles that stand for something other than the article.
@@ -95,14 +104,17 @@ def _element(number: int, name: str, attributes: str, around: list[tuple[str, El
 def read_page(page: str) -> Iterator[Node]:
     """Tags and texts in order. Tags have no text. Elements left open are closed with the one around them."""
     around: list[tuple[str, Element]] = []
+    path: tuple[Element, ...] | None = ()  # None: to be made anew
     for number, token in enumerate(_TOKEN.finditer(page)):
         _, closing, name, attributes, text = token.groups()
         if text:
-            yield tuple(element for _, element in around), html.unescape(text), False
+            path = tuple(element for _, element in around) if path is None else path
+            yield path, html.unescape(text), False
         elif name:
             name = name.lower()
             if closing:
                 if any(name == open_name for open_name, _ in around):
+                    path = None
                     while around.pop()[0] != name:
                         pass
             elif name not in _VOID:
@@ -110,16 +122,20 @@ def read_page(page: str) -> Iterator[Node]:
                     inside = open_names[len(open_names) - open_names[::-1].index(name) :]
                     if all(n in _INLINE for n in inside):
                         del around[len(around) - len(inside) - 1 :]
-                around.append((name, _element(number, name, attributes, around)))
+                        path = None
+                if len(around) < DEEPEST:
+                    path = None
+                    around.append((name, _element(number, name, attributes, around)))
             yield (), "", name not in _INLINE
 
 
 def _wrappers(nodes: list[Node]) -> tuple[set[Element], set[Element]]:
     """Elements that rule nothing out although their names are listed: those around the marked article, and those around most words."""
     words: Counter[tuple[Element, ...]] = Counter()
-    for around, text, _ in nodes:
-        if n := len(text.split()):
-            words[around] += n
+    for _, same in groupby(nodes, key=lambda node: id(node[0])):
+        same = list(same)
+        if n := sum(len(text.split()) for _, text, _ in same):
+            words[same[0][0]] += n
     if not any(element.listed or element.never for around in words for element in around):
         return set(), set()
 
@@ -149,27 +165,41 @@ def _wrappers(nodes: list[Node]) -> tuple[set[Element], set[Element]]:
         large.add(element)
 
 
-def scored_features(page: str) -> Iterator[tuple[tuple[str, ...] | None, str, bool]]:
-    """Tags and texts in order, with the features to score a text by; None if an element rules it out."""
+def scored_features(page: str) -> Iterator[tuple[tuple[str, ...] | None, str, bool, tuple[Element, ...]]]:
+    """Tags and texts in order, with the features to score a text by (None if an element rules it out) and the elements around it."""
     nodes = list(read_page(page))
     article, large = _wrappers(nodes)
+    before, features = None, None
     for around, text, block in nodes:
-        if any((e.listed or e.never) and e not in article and e not in large for e in around):
-            yield None, text, block
-        else:
-            yield tuple(f for e in around for f in e.features if e not in article or not _is_listed(f)), text, block
+        if around is not before:
+            before = around
+            ruled_out = any((e.listed or e.never) and e not in article and e not in large for e in around)
+            features = None if ruled_out else tuple(f for e in around for f in e.features if e not in article or not _is_listed(f))
+        yield features, text, block, around
+
+
+def _holder(paths: Iterator[tuple[Element, ...]]) -> Element | None:
+    """The innermost element around all given texts that can hold an article; None if only the page does."""
+    common = list(next(paths, ()))
+    for path in paths:
+        while common and (len(path) < len(common) or path[len(common) - 1] is not common[-1]):
+            common.pop()
+    while common and common[-1].features and common[-1].features[0] in _PARTS:
+        common.pop()
+    return common[-1] if common and common[-1].features else None
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The page's article: white space runs become one space, and so do the ends of blocks."""
-    nodes, scores = [], []
-    for features, text, block in scored_features(page):
+    nodes, scores, paths = [], [], []
+    for features, text, block, around in scored_features(page):
         if text and not text.isspace():
             weight = NEVER if features is None else max(-MOST, min(MOST, WORD + sum(weights.get(f, 0.0) for f in set(features))))
             scores.append(weight * len(text.split()))
         else:
-            scores.append(0.0 if text else TAG)
+            scores.append(TAG if block else 0.0)  # tags inside a line, such as <b>, are free
         nodes.append((text, block))
+        paths.append(around)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for at, score in enumerate(scores):
         if total <= 0:
@@ -177,6 +207,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         total += score
         if total > best:
             best, best_run = total, (start, at + 1)
+    if holder := _holder(paths[at] for at in range(*best_run) if scores[at] > 0):
+        inside = [at for at, path in enumerate(paths) if scores[at] > 0 and any(e is holder for e in path)]
+        best_run = min(best_run[0], inside[0]), max(best_run[1], inside[-1] + 1)
     kept = []
     for (text, block), score in zip(nodes[slice(*best_run)], scores[slice(*best_run)], strict=True):
         kept.append(" " if block else text if score >= 0 else "")
@@ -188,7 +221,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         inside, outside = Counter(), Counter()
         for page in batch.column(0).to_pylist():
-            for features, text, _ in scored_features(page or ""):
+            for features, text, _, _ in scored_features(page or ""):
                 if features is not None and (n := len(text.split())):
                     marked = not _ARTICLE.isdisjoint(features)
                     # Long comments speak against their name, not against the paragraphs in them.

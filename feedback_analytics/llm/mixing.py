@@ -141,7 +141,7 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
     sizes, plan = plan_documents(docs)
     taken = (F.col("d.size") * copies_taken("d", "m")).alias("taken")
     joined = sizes.alias("d").join(plan.alias("m"), _same_source("d", "m"))
-    return joined.select("d.doc_id", "d.source", "d.size", "m.source_size", "m.target", taken)
+    return joined.select("d.doc_id", "d.size", "m.source_size", "m.target", taken, "d.source")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
-from feedback_analytics.llm.html_content import page_texts
+from feedback_analytics.llm.html_content import main_text, page_texts
 
 PAGE = """<html><head><title>T</title><script>if (a<b) {}</script></head><body><nav><ul><li><a href=/>Home</a><li>News</ul></nav>
 <%s><h1>Rain &amp; sun</h1><p>The first   paragraph has <b>bold</b> words&nbsp;in it.<p>Another one follows here.
@@ -35,3 +37,28 @@ def test_comments_longer_than_the_article(spark):
     pages = [(i, "u", (PAGE % (tag, tag)).replace("I disagree with all of this", long)) for i, tag in enumerate(("article", "div"))]
     got = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {0: TEXT, 1: TEXT}
+
+
+LINKS = "<ul><li><a href=/x>Sun</a></li><li><a href=/y>Rain</a></li><li><a href=/z>Snow</a></li></ul>"
+TABLE = "<table><tr><th>Day</th><td>1</td></tr><tr><th>Rain</th><td>2</td></tr></table>"
+STORY = "<p>The first paragraph has quite a few words in it.</p><p>The second one has about as many words.</p>"
+
+
+@pytest.mark.parametrize("tag", ["article", "div class=story"])
+def test_short_parts_of_an_article(tag):
+    head = "<h1>Rain</h1><p><span>By</span> <span><a href=/ann>Ann</a></span></p>"
+    page = f"<body><nav>{LINKS}</nav><{tag}>{head}{STORY}{TABLE}{LINKS}</{tag.split()[0]}><div class=sidebar>{LINKS}</div></body>"
+    want = "Rain By Ann The first paragraph has quite a few words in it. The second one has about as many words. Day 1 Rain 2 Sun Rain Snow"
+    assert main_text(page, {}) == want
+
+
+def test_attributes_as_browsers_read_them():
+    assert main_text("<p><img alt='Bob's dog'>Dogs don't bark here.", {}) == "Dogs don't bark here."
+    assert main_text('<p title="a > b">One <b title=">">two</b> three.', {}) == "One two three."
+
+
+@pytest.mark.parametrize("part", ["<b ", "<a href='", "<!", '<p x="', "<b>x", "</p", "<"])
+def test_a_megabyte_of_broken_tags(part):
+    began = time.process_time()
+    main_text(part * (1_000_000 // len(part)), {})
+    assert time.process_time() - began < 60
