@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedback_analytics.functions.lexicons import CONFIDENCE_BANDS, NO_THEME, THEME_WORDS
-from feedback_analytics.functions.numeric import count_where, exact_avg, pct, round_half_even
+from feedback_analytics.functions.numeric import count_where, exact_avg, exact_sum, pct, round_half_even
 from feedback_analytics.functions.ranking import first_ranked, rank_by_score
 from feedback_analytics.functions.scaling import minmax_columns
 from feedback_analytics.functions.sentiment import NEGATIVE_BELOW, POSITIVE_ABOVE
 from feedback_analytics.functions.text import (
+    CONTENT_WORD_PATTERN,
     confidence_band,
     content_words_as_written,
     signal_confidence,
@@ -216,6 +217,26 @@ def top_terms(df: DataFrame, stop_words: DataFrame, k: int = 60) -> DataFrame:
     )
 
 
+def rating_drivers(df: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Words and two-word phrases of the feedback, with the ratings of the responses that have them.
+
+    `points` is what a term's responses add to the sum of ratings beyond the slice's mean:
+    negative for what to fix, positive for what to keep. A term counts once per response.
+    """
+    following = rf"{CONTENT_WORD_PATTERN}(?=[ \t\r\n]+({CONTENT_WORD_PATTERN}))"
+    found = lambda pattern, group: F.transform(F.regexp_extract_all("feedback", F.lit(pattern), F.lit(group)), F.lower)
+    pair = lambda a, b: F.struct(a.alias("word"), b.alias("next"))
+    single = F.transform(found(CONTENT_WORD_PATTERN, 0), lambda w: pair(w, F.lit(None).cast("string")))
+    terms = F.array_distinct(F.concat(single, F.zip_with(found(following, 0), found(following, 1), pair)))
+    stops = stop_words.select(F.lower("word").alias("word")).distinct()
+    rows = df.select("rating", F.inline(terms)).join(stops, "word", "left_anti").join(stops.toDF("next"), "next", "left_anti")
+    counted = rows.groupBy(F.concat_ws(" ", "word", "next").alias("term")).agg(
+        F.count("*").alias("responses"), exact_avg("rating").alias("avg_rating"), exact_sum("rating").alias("total")
+    )
+    mean = F.broadcast(df.agg(exact_avg("rating").alias("mean")))  # one row
+    return counted.join(mean).select("term", "responses", "avg_rating", (F.col("total") - F.col("responses") * F.col("mean")).alias("points"))
+
+
 def risk_metrics(df: DataFrame, dim: str = "event_name") -> DataFrame:
     """Per non-null entity: participants, mean rating, negative rate, mean confidence."""
     scored = with_confidence(df)

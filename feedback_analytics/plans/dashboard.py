@@ -66,6 +66,31 @@ def _tab_outputs(
     }
 
 
+def dashboard_view(
+    spark: SparkSession,
+    scored_path: str,
+    name: str,
+    spec: fl.FilterSpec = fl.DEFAULT_FILTER,
+    stop_words: DataFrame | None = None,
+    catalogue: DataFrame | None = None,
+    dim: str = "event_name",
+    bench_dim: str = "college",
+    weights: bm.Weights = bm.DEFAULT_WEIGHTS,
+    top_n: int = 10,
+    goal: float = 150000.0,
+) -> DataFrame:
+    """One dashboard view for one filter setting, over a scored table that is already stored.
+
+    `scored_path` is what `ingest_registrations` wrote, so nothing is cleaned or scored again.
+    `top_terms` needs the stop words and `event_scorecards` the event catalogue.
+    """
+    sliced = fl.apply_filters(spark.read.parquet(scored_path), spec)
+    outputs = _tab_outputs(sliced, sg.build_signal_table(sliced), stop_words, catalogue, dim, bench_dim, weights, top_n, goal)
+    if name not in outputs:
+        raise ValueError(f"no view {name}; there are {', '.join(sorted(outputs))}")
+    return outputs[name]()
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -18,6 +18,7 @@ from feedback_analytics.operators import benchmark as bm
 from feedback_analytics.operators import documents as dc
 from feedback_analytics.operators import entities as en
 from feedback_analytics.operators import filters as fl
+from feedback_analytics.operators import history
 from feedback_analytics.operators import ingest as ig
 from feedback_analytics.operators import learned_sentiment as ls
 from feedback_analytics.operators import reports as rp
@@ -168,6 +169,10 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.headline_kpis(unscored_slice(spark, data_dir))
 
 
+def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.kpi_history(tb.read_registrations(spark, data_dir))
+
+
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.state_summary(unscored_slice(spark, data_dir))
 
@@ -241,6 +246,14 @@ def event_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.event_overlap(current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir))
 
 
+def event_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return en.event_recommendations(current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir), k)
+
+
+def fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return en.fee_reconciliation(tb.read_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir))
+
+
 def seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.seat_allocation(
         current_registrations(spark, data_dir), tb.read_fest_events(spark, data_dir), run_folder(spark, "seat_allocation")
@@ -311,6 +324,10 @@ def top_terms(spark: SparkSession, data_dir: str, k: int = 60) -> DataFrame:
     return sg.top_terms(scored_slice(spark, data_dir), tb.read_stop_words(spark, data_dir), k)
 
 
+def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.rating_drivers(unscored_slice(spark, data_dir), tb.read_stop_words(spark, data_dir))
+
+
 def risk_metrics(spark: SparkSession, data_dir: str, dim: str = "event_name") -> DataFrame:
     return sg.risk_metrics(scored_slice(spark, data_dir), dim)
 

@@ -15,7 +15,7 @@ from feedback_analytics.operators import entities as en
 from feedback_analytics.operators.filters import FilterSpec
 from feedback_analytics.operators.saved_filters import EXAMPLE_FILTERS, saved_filter_report
 from feedback_analytics.operators.summaries import college_quality_trend
-from feedback_analytics.schema import FEST_EVENTS
+from feedback_analytics.schema import FEST_EVENTS, RAW_REGISTRATIONS
 
 FIELDS = ["reg_id", "student_name", "college", "phone_number", "state", "event_name", "event_type", "amount_paid", "rating", "feedback", "sentiment", "registered_at"]
 SCHEMA = (
@@ -137,6 +137,39 @@ def test_events_that_share_students(registrations, catalogue, rows):
     assert [g[5] for g in got] == pytest.approx([w[5] for w in sorted(want, key=str)])
 
 
+def test_recommended_events(registrations, catalogue, rows):
+    events, first = defaultdict(set), {}
+    for r in rows:
+        if student(r) and catalogue_row(r["event_name"]):
+            events[student(r)].add(catalogue_row(r["event_name"])[1])
+            first[student(r)] = min(first.get(student(r), 999), r["reg_id"])
+    want = []
+    for one, own in events.items():
+        scores = {}
+        for other in {e for s in events.values() for e in s} - own:
+            shares = [sum({e, other} <= s for s in events.values()) / sum(e in s for s in events.values()) for e in own]
+            scores[other] = round(sum(shares) / len(own), 9)
+        best = sorted((e for e in scores if scores[e] > 0), key=lambda e: (-scores[e], e))[:2]
+        want += [(first[one], n + 1, e, scores[e]) for n, e in enumerate(best)]
+    got = [(*r[:3], round(r[3], 9)) for r in en.event_recommendations(registrations, catalogue, k=2).collect()]
+    assert sorted(got) == sorted(want) and want
+
+
+def test_fees(spark, catalogue):
+    def raw(reg_id, event, amount, hour=0):
+        row = {"reg_id": reg_id, "event_name": event, "amount_paid": amount, "received_at": dt.datetime(2025, 1, 1, hour)}
+        return tuple(row.get(f.name) for f in RAW_REGISTRATIONS.fields)
+
+    rows = [raw(1, " quiz BOWL", "₹80"), raw(2, "Chess", " 5 0.00\t"), raw(3, "Chess", "1,200"), raw(4, "Chess", "40"), raw(5, "Chess", " Waived\n"),
+            raw(6, "Chess", "NA"), raw(7, "Chess", None), raw(8, "Darts", "waived"), raw(9, None, "50"), raw(1, "Quiz Bowl", "1", 3), raw(3, "Chess", "1,200")]
+    got = {r[0]: tuple(r[1:]) for r in en.fee_reconciliation(spark.createDataFrame(rows, RAW_REGISTRATIONS), catalogue).collect()}
+    assert got == {
+        1: ("Quiz Bowl", 80.0, 1.0, "underpaid", 79.0), 2: ("Chess", 50.0, 50.0, "paid", 0.0), 3: ("Chess", 50.0, 1200.0, "overpaid", -1150.0),
+        4: ("Chess", 50.0, 40.0, "underpaid", 10.0), 5: ("Chess", 50.0, None, "waived", 0.0), 6: ("Chess", 50.0, None, "unknown_amount", None),
+        7: ("Chess", 50.0, None, "unknown_amount", None), 8: (None, None, None, "unknown_event", None), 9: (None, None, 50.0, "unknown_event", None),
+    }
+
+
 def test_seats_of_an_event_with_most_rows(registrations, catalogue, rows):
     queues = defaultdict(list)
     for r in rows:

@@ -91,7 +91,7 @@ def test_filters_by_state_and_event(rows):
 
 def test_revenue_and_happiest_college(rows):
     assert found(sm.revenue_by_event(rows), "event_name", "revenue") == [("chess", 150.0), ("robots", 150.0)]
-    assert len(found(sm.happiest_college(rows), "college")) <= 1
+    assert found(sm.happiest_college(rows), "college", "positive_pct", "registrations") == [("North", 50.0, 2)]  # first of two with half
 
 
 def test_profile_of_an_empty_table_lists_its_columns(rows):
