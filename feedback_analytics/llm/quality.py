@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedback_analytics.llm.text_bytes import pieces
+from feedback_analytics.llm.token_files import release_encoders
 
 STEP, FILTERS, PASSAGE = 4, 24, 128
 #: Texts are read in parts of so many bytes, which bounds memory.
@@ -158,8 +159,18 @@ def quality_scores(docs: DataFrame, net: Network) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents that score at least `least`, as they came. The text is judged where it is read."""
+    """The documents that score at least `least`, as they came. The text is judged where it is read, and sent there once."""
     net = learn_quality(docs, labels)
-    packed = docs.select(F.struct("*").alias("doc"), "text")
-    scored = packed.mapInArrow(_scorer(net), f"doc {packed.schema['doc'].dataType.simpleString()}, score double")
-    return scored.where(F.col("score") >= least).select("doc.*")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
+        for batch in batches:
+            packed = batch.column(0)
+            texts = pa.RecordBatch.from_arrays([packed, packed.field("text")], ["doc", "text"])
+            for rows, data, offsets in pieces(texts):
+                pooled = np.stack([net.pooled(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+                good = pa.array(net.score(pooled) >= least)
+                yield pa.RecordBatch.from_arrays([rows.column(0).filter(good)], ["doc"])
+
+    packed = docs.select(F.struct("*").alias("doc"))
+    return packed.mapInArrow(run, f"doc {packed.schema['doc'].dataType.simpleString()}").select("doc.*")

@@ -148,6 +148,11 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
     return _encoders[key]
 
 
+def release_encoders() -> None:
+    """Free what earlier tasks of this Python worker remember of a tokenizer, for tasks that need the memory."""
+    _encoders.clear()
+
+
 def _segments(tokenizer_json: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, number = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
