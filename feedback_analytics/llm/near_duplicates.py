@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from feedback_analytics.llm.components import connected_components
 from feedback_analytics.llm.text_bytes import lowered_words, mix, pieces
+from feedback_analytics.plans.storage import run_folder, stored
 
 BUCKETS, BANDS, MANTISSA = 128, 25, 10
 ROWS = BUCKETS // BANDS
@@ -278,9 +279,11 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     Of rows that repeat both doc_id and text, one is kept.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    dropped = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").checkpoint()
+    folder = run_folder(docs.sparkSession, "near_duplicates")
+    # Stored tables have a known size, so that Spark sends small ones to the documents instead of moving all texts.
+    dropped = stored(near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id"), f"{folder}/dropped")
     kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
     # Only rows with a repeated doc_id are compared by text.
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1").select("doc_id").checkpoint()
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n_rows")).where("n_rows > 1").select("doc_id"), f"{folder}/repeated")
     copies = kept.join(repeated, "doc_id", "left_semi").select(*columns).dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").select(*columns).union(copies)
