@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedback_analytics.plans.storage import run_folder, stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Places are 63-bit numbers; the top 12 bits name a document's bin.
 BIN_SHIFT = 63 - 12
@@ -71,11 +73,15 @@ def seeded_place(doc_id: Column, seed: int) -> Column:
 def mixing_plan(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> DataFrame:
     """One row per source that says which documents are taken, and how often.
 
+    What is known per source is stored, so that Spark knows its size: if small, it is sent to
+    the documents, and a source that holds most of them is not gathered in one task.
+
     `sizes` has doc_id, source and size; `targets` is the result of
     `water_fill`. A document is taken `whole` times, and once more if its place
     is at most `last_place` or it is the `extra_id`: the document, among those
     not reached, whose size comes nearest to what is then still missing.
     """
+    folder = run_folder(sizes.sparkSession, "source_mixing")
     placed = sizes.withColumn("place", seeded_place(F.col("doc_id"), seed)).withColumn("bin", F.shiftright("place", BIN_SHIFT))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     wanted = targets.withColumn("whole", whole.cast("long")).withColumn(
@@ -89,6 +95,7 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> DataFra
         .where("bin_end > part and bin_end - bin_size <= part")
         .select("b.source", "bin", (F.col("part") - F.col("bin_end") + F.col("bin_size")).alias("room"))
     )
+    edges = stored(edges, f"{folder}/edges")
     edge_docs = placed.alias("p").join(edges.alias("e"), _same_source("p", "e") & (F.col("p.bin") == F.col("e.bin")))
     fits = F.col("end") <= F.col("room")
     reached = (
@@ -100,6 +107,7 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> DataFra
             (F.max("room") - F.coalesce(F.max(F.when(fits, F.col("end"))), F.lit(0))).alias("missing"),
         )
     )
+    reached = stored(reached, f"{folder}/reached")
     gap = F.abs(F.col("missing") - F.col("size"))
     extra = (
         placed.alias("p")
@@ -108,12 +116,13 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> DataFra
         .groupBy("p.source")
         .agg(F.min_by("doc_id", F.struct(gap, "place", "doc_id")).alias("extra_id"))
     )
-    return (
+    plan = (
         wanted.alias("w")
         .join(reached.alias("r"), _same_source("w", "r"), "left")
         .join(extra.alias("x"), _same_source("w", "x"), "left")
         .select("w.source", "source_size", "target", "whole", F.coalesce("last_place", F.lit(-1)).alias("last_place"), "extra_id")
     )
+    return stored(plan, f"{folder}/plan")
 
 
 def copies_taken(doc: str, plan: str, seed: int = 42) -> Column:

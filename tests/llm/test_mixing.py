@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from feedback_analytics.llm.mixing import mixed_documents, mixed_sizes, water_fill
+from feedback_analytics.llm.mixing import mixed_documents, mixed_sizes, seeded_place, water_fill
 
 
 def test_capped_targets(spark):
@@ -26,3 +29,25 @@ def test_mix(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns
     assert mixed.count() == sum(r.taken // r.size for r in rows if r.size) + sum(1 for _ in mixed.where("trim(coalesce(text, '')) = '' or text = ' \n\t '").collect())
     assert mixed_sizes(no_docs).count() == 0
+
+
+def test_words_taken_equal_a_plain_walk_through_each_source(spark):
+    random.seed(5)
+    docs = [(i, "w " * random.choice((0, 1, 7, 40, 90)), random.choice("aaaaab") if i % 9 else None) for i in range(500)]
+    docs.append((500, "w " * 6000, "b"))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    places = {r.doc_id: r.place for r in docs.select("doc_id", seeded_place(F.col("doc_id"), 42).alias("place")).collect()}
+    rows = mixed_sizes(docs).collect()
+    assert len(rows) == 501
+    for source in ("a", "b", None):
+        own = sorted((r for r in rows if r.source == source), key=lambda r: places[r.doc_id])
+        whole, missing = divmod(own[0].target, own[0].source_size)
+        once_more = set()
+        for r in own:
+            if r.size > missing:
+                break
+            missing -= r.size
+            once_more.add(r.doc_id)
+        rest = [r for r in own if r.doc_id not in once_more and 0 < r.size < 2 * missing]
+        once_more |= {r.doc_id for r in sorted(rest, key=lambda r: (abs(missing - r.size), places[r.doc_id]))[:1]}
+        assert [r.taken for r in own] == [r.size * (int(whole) + (r.doc_id in once_more)) for r in own]
