@@ -8,7 +8,7 @@ as a quoted empty string, so the two stay distinguishable on read-back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 # the unquoted empty field that means null.
 _EMPTY_MARK = "\u0000empty\u0000"
 
+# A file with quoted line breaks is read by one task, so a larger export has more files, not larger ones.
+RECORDS_PER_FILE = 200_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,13 +31,14 @@ _CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write `df` as a headed CSV folder at `path`."""
+    """Write `df` as a headed CSV folder at `path`, with at most `RECORDS_PER_FILE` records in a file."""
     (
         df.write.mode(mode)
         .options(**_CSV_OPTIONS)
         .option("quoteAll", "false")
         .option("emptyValue", '""')
         .option("nullValue", "")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .csv(path)
     )
 
@@ -45,7 +49,7 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
     Empty unquoted fields come back as null and quoted empty fields as ''.
     `multiLine` keeps quoted newlines inside their field; it also stops a
     single file from being split, so large exports should be written as many
-    part files (one per task, as Spark does by default).
+    part files, as `write_csv` does.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     raw = (
@@ -61,6 +65,26 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
     )
 
 
+def content_digest(columns: list[str]) -> list[Column]:
+    """Aggregates that are equal for two tables of texts only if they hold the same rows, in any order.
+
+    They are the number of rows, and the sums of two independent 64-bit hashes of each row.
+    A hash passes over nulls, so it is also told which values are null.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    hashes = [F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")) for salt in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), *(h.alias(f"digest_{k}") for k, h in enumerate(hashes))]
+
+
+def check_content(back: DataFrame, written: dict) -> None:
+    """Stop unless the rows read back have the `content_digest` of those written."""
+    found = back.agg(*content_digest(back.columns)).first().asDict()
+    if found["rows"] != written["rows"]:
+        raise RuntimeError(f"{written['rows']} rows were written as CSV, but {found['rows']} read back")
+    if found != written:
+        raise RuntimeError("the CSV rows read back differ from those written")
+
+
 # Header names of the registration desk's CSV export, in file order, and the
 # column each one becomes.
 EXPORT_HEADER_COLUMNS = {

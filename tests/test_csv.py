@@ -81,3 +81,32 @@ def test_load_export_of_all_registrations(spark, data_root):
     want = clean_registrations(raw)
     assert got.count() == raw.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_content_digest_tells_changed_rows(spark):
+    digest = lambda rows: spark.createDataFrame(rows, "k string, v string").agg(*csv_io.content_digest(["k", "v"])).first().asDict()
+    rows = [("a", "x"), ("a", "x"), ("b", ""), (None, "c")]
+    assert digest(rows) == digest(rows[::-1])
+    for changed in (("a", "y"), ("x", "a"), ("b", None), ("c", None), ("b", "")):
+        assert digest([changed, *rows[1:]]) != digest(rows)
+    assert digest([("b", None)]) != digest([("b", "")])
+    assert digest([("c", None)]) != digest([(None, "c")])
+    back = spark.createDataFrame(rows[1:], "k string, v string")
+    with pytest.raises(RuntimeError, match="4 rows were written"):
+        csv_io.check_content(back, digest(rows))
+    with pytest.raises(RuntimeError, match="differ"):
+        csv_io.check_content(back, digest([("a", "y"), *rows[2:]]))
+
+
+def test_slice_export_stores_no_second_copy(spark, data_root):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "slice")
+    jobs.export_filtered_slice(spark, os.path.join(data_root, "sf0.001"), out_path=out)
+    assert os.listdir(os.path.dirname(out)) == ["slice"]
+
+
+def test_large_exports_have_more_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 10)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "out")
+    csv_io.write_csv(spark.range(35).selectExpr("string(id) AS k").coalesce(1), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 4
+    assert csv_io.read_csv_strings(spark, path, ["k"]).count() == 35
