@@ -70,6 +70,19 @@ def read_upserted(spark: SparkSession, root: str, version: str = "received_at")
     return _current(spark, root, steps, version)
 
 
+def _copy_by_value(stored: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Write stored rows into one folder per value of whole-number columns that have few values.
+
+    Spark's partitioned writer sorts whole rows first, which spills when a task reads a large
+    part of a compressed file. Rows that are only copied can be read once per value instead.
+    """
+    for values in stored.select(*partition_by).distinct().collect():
+        rows, folder = stored, path
+        for column, value in zip(partition_by, values, strict=True):
+            rows, folder = rows.where(F.col(column) == value).drop(column), f"{folder}/{column}={value}"
+        rows.write.parquet(folder)
+
+
 def fold(spark: SparkSession, root: str, version: str = "received_at", partition_by: tuple[str, ...] = ()) -> None:
     """Write the current table as a snapshot, so that reads need neither the log nor a comparison of versions.
 
@@ -82,7 +95,11 @@ def fold(spark: SparkSession, root: str, version: str = "received_at", partition
     if _last_snapshot(steps)[0] >= last:
         return
     name = f"{last}-{uuid.uuid4().hex}"
-    _current(spark, root, steps, version).write.partitionBy(*partition_by).parquet(f"{root}/snapshots/{name}")
+    path, current = f"{root}/snapshots/{name}", _current(spark, root, steps, version)
+    if partition_by and steps.select("batch_id").distinct().count() == 1:
+        _copy_by_value(current, path, partition_by)
+    else:
+        current.write.partitionBy(*partition_by).parquet(path)
     _finish(spark, root, last, name)
 
 

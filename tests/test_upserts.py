@@ -98,3 +98,12 @@ def test_unfinished_work_is_not_seen(spark, lexicon):
     assert rows_of(st.read_current_table(spark, f"{work}/t")) == before
     upserts.fold(spark, f"{work}/t")
     assert rows_of(st.read_current_table(spark, f"{work}/t")) == before
+
+
+def test_first_batch_is_copied_by_value(spark):
+    path = tempfile.mkdtemp(prefix="run-")
+    rows = [(n, f"t{n}", n % 2, n % 3) for n in range(20)]
+    spark.createDataFrame(rows, "reg_id long, text string, listed int, kind int").write.parquet(f"{path}/log")
+    upserts._copy_by_value(spark.read.parquet(f"{path}/log"), f"{path}/copy", ("listed", "kind"))
+    assert sorted(os.listdir(f"{path}/copy")) == ["listed=0", "listed=1"]
+    assert sorted(map(tuple, spark.read.parquet(f"{path}/copy").collect())) == rows
