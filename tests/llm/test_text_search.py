@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from feedback_analytics.llm.text_search import B, K1, build_index, search, similar_documents
+from feedback_analytics.llm.text_search import B, K1, Shard, _shard, build_index, search, similar_documents
 
 
 def scored(docs, queries, k):
@@ -58,3 +60,17 @@ def test_copies_come_by_id(spark):
 
 def test_empty_tables(no_docs):
     assert similar_documents(no_docs).count() == 0
+
+
+def test_memory_of_scoring_does_not_follow_the_number_of_queries():
+    draw = np.random.default_rng(1)
+    index = _shard(np.arange(3000), draw.integers(0, 20_000, 300_000).astype(np.uint64), np.full(3000, 100))
+    shard = Shard({name: index.column(name)[0] for name in index.schema.names}, 100.0)
+    peaks = []
+    for queries in (16, 64):
+        query, term = np.repeat(np.arange(queries), 2000), np.tile(np.arange(2000), queries)
+        tracemalloc.start()
+        shard.search(query, term, np.ones(len(query)), np.full(queries, 2.0**30), np.zeros(queries), 10)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
