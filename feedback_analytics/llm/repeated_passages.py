@@ -12,8 +12,9 @@ it, but only a cover of the positions has to be sorted:
    text, then by document. A phrase whose neighbour has the same name and a
    smaller doc_id is repeated as a whole.
 3. Merge the rest. Where phrases share a sample but not a name, as at the edges of
-   a repeated passage, the first of each name is cut into its single strings;
-   these are sorted, and neighbours compared, in the same way.
+   a repeated passage, the first of each name travels as text to the others of its
+   sample. It is cut into its single strings only there, as these take several times
+   the room; strings are sorted, and neighbours compared, as phrases were.
 
 Sorted rows are read as a stream, so a passage that stands in very many documents
 needs no more memory than any other.
@@ -30,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedback_analytics.llm.text_bytes import mix, pieces
+from feedback_analytics.plans.storage import run_folder, stored
 
 LENGTH, SAMPLE = 50, 16
 _C = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
-_ROW = "sample long, name long, doc_id long, at int, n int"
-_NAMES = ["sample", "name", "doc_id", "at", "n"]
+#: A place is the first byte of a run of strings times 64, plus the number of strings.
+_ROW = "sample long, name long, doc_id long, place long"
+_NAMES = ["sample", "name", "doc_id", "place"]
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -60,9 +63,9 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sample, name, text, first string and number of strings of every phrase in the texts."""
+    """Sample, name, text and place of every phrase in the texts."""
     if len(data) < LENGTH:
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return tuple(np.empty(0, np.int64) for _ in range(4))
     eight = _eights(data)
     hashed = eight[:-8] * _C[0] + eight[8:] * _C[1]
     hashed = (hashed ^ (hashed >> np.uint64(32))) * _C[2]
@@ -82,15 +85,14 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     whole = start + LENGTH <= offsets[text + 1]
     start, n, text = start[whole], n[whole], text[whole]
     name = mix(_string_names(eight, start) ^ mix(_string_names(eight, start + n - 1), 11) ^ n.astype(np.uint64), 12)
-    return sample[start].view(np.int64), name.view(np.int64), text, start - offsets[text], n
+    return sample[start].view(np.int64), name.view(np.int64), text, (start - offsets[text]) * 64 + n
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in pieces(batch):
-            sample, name, text, at, n = phrases(data, offsets)
-            ids = rows.column(0).take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([pa.array(sample), pa.array(name), ids, pa.array(at, pa.int32()), pa.array(n, pa.int32())], _NAMES)
+            sample, name, text, place = phrases(data, offsets)
+            yield pa.RecordBatch.from_arrays([pa.array(sample), pa.array(name), rows.column(0).take(pa.array(text)), pa.array(place)], _NAMES)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +100,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
     The first rows of the last name are held back until the next name is known.
     """
-    held, before = [np.empty(0, np.int64)] * 5, None
+    held, before = [np.empty(0, np.int64)] * 4, None
 
     def sift(rows: list[np.ndarray], last: bool) -> tuple[pa.RecordBatch, list[np.ndarray], int | None]:
         sample, name, doc_id = rows[:3]
@@ -113,9 +115,9 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         repeated = doc_id > doc_id[starts][run]
         held_back = ~repeated & (run == run[-1]) & (not last)
         out = (repeated | shared[run]) & ~held_back
-        columns = [pa.array(doc_id[out]), pa.array(rows[3][out], pa.int32()), pa.array(rows[4][out], pa.int32()), pa.array(repeated[out])]
+        columns = [pa.array(c[out]) for c in (sample, doc_id, rows[3], repeated)]
         previous = of_run[-2] if len(starts) > 1 else before
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "n", "repeated"]), [r[held_back] for r in rows], previous
+        return pa.RecordBatch.from_arrays(columns, ["sample", "doc_id", "place", "repeated"]), [r[held_back] for r in rows], previous
 
     for batch in batches:
         if len(batch):
@@ -125,37 +127,55 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield sift(held, last=True)[0]
 
 
-def _sorted_neighbours(rows: DataFrame) -> DataFrame:
-    ordered = rows.repartition("sample").sortWithinPartitions("sample", "name", "doc_id")
-    return ordered.mapInArrow(_compare_neighbours, "doc_id long, at int, n int, repeated boolean")
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """What `_compare_neighbours` finds in each partition; rows of one sample must be in one partition."""
+    ordered = rows.sortWithinPartitions("sample", "name", "doc_id")
+    return ordered.mapInArrow(_compare_neighbours, "sample long, doc_id long, place long, repeated boolean")
 
 
-def _by_document(found: DataFrame) -> DataFrame:
-    """The runs of strings of each document: (doc_id, runs), a run as its start times 64, plus its length."""
-    return found.groupBy("doc_id").agg(F.collect_list(F.col("at").cast("long") * 64 + F.col("n")).alias("runs"))
+def _phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the chosen phrases (sample, place) of each text."""
+    for batch in batches:
+        for rows, data, offsets in pieces(batch):
+            chosen = rows.column(2)
+            text = np.repeat(np.arange(len(rows)), np.diff(np.asarray(chosen.offsets)))
+            sample, place = chosen.flatten().flatten()
+            start = offsets[text] + np.asarray(place) // 64
+            size = np.asarray(place) % 64 + LENGTH - 1
+            ends = np.cumsum(size)
+            copied = data[np.repeat(start - ends + size, size) + np.arange(size.sum())]
+            phrase = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(copied)])
+            yield pa.RecordBatch.from_arrays([sample, rows.column(0).take(pa.array(text)), place, phrase], ["sample", "doc_id", "place", "phrase"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every single string of the given runs, as a row of its own."""
+    """Every single string of the given phrases, as a row of its own that has its name for a sample."""
     for batch in batches:
-        for rows, data, offsets in pieces(batch):
-            runs = np.asarray(rows.column(2).flatten())
-            text = np.repeat(np.arange(len(rows)), np.diff(np.asarray(rows.column(2).offsets)))
-            n = runs % 64
-            each = np.repeat(np.arange(len(runs)), n)
-            at = (runs // 64)[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-            name = _string_names(_eights(data), at + offsets[text[each]]).view(np.int64)
-            ids = rows.column(0).take(pa.array(text[each]))
-            zeros = np.zeros(len(at), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(zeros), ids, pa.array(at, pa.int32()), pa.array(zeros + 1, pa.int32())], _NAMES)
+        if not len(batch):
+            continue
+        place = np.asarray(batch.column(2))
+        n = place % 64
+        phrase = np.repeat(np.arange(len(n)), n)
+        within = np.arange(len(phrase)) - np.repeat(np.cumsum(n) - n, n)
+        size = n + LENGTH - 1
+        data = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8)
+        name = _string_names(_eights(data), (np.cumsum(size) - size)[phrase] + within).view(np.int64)
+        ids = batch.column(1).take(pa.array(phrase))
+        yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(np.zeros_like(name)), ids, pa.array((place[phrase] // 64 + within) * 64 + 1)], _NAMES)
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """Runs of strings that also start in a document with a smaller doc_id: (doc_id, at, n), in bytes."""
-    found = _sorted_neighbours(docs.mapInArrow(_phrase_rows, _ROW)).checkpoint()
-    open_runs = _by_document(found.where("not repeated"))
-    strings = docs.join(open_runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_string_rows, _ROW)
-    return found.union(_sorted_neighbours(strings)).where("repeated").drop("repeated")
+    """Runs of strings that also start in a document with a smaller doc_id: (doc_id, place), in bytes."""
+    folder = run_folder(docs.sparkSession, "repeated_passages")
+    found = stored(_neighbours(docs.mapInArrow(_phrase_rows, _ROW).repartition("sample")), f"{folder}/phrases")
+    left = found.where("not repeated")
+    shared = left.groupBy("sample").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    chosen = left.join(shared, "sample").groupBy("doc_id").agg(F.collect_list(F.struct("sample", "place")).alias("chosen"))
+    texts = docs.join(chosen, "doc_id").select("doc_id", "text", "chosen")
+    texts = stored(texts.mapInArrow(_phrase_texts, "sample long, doc_id long, place long, phrase binary"), f"{folder}/texts")
+    # Equal strings have equal samples, so their rows are in one partition already.
+    strings = _neighbours(texts.repartition("sample").mapInArrow(_string_rows, _ROW))
+    return found.union(strings).where("repeated").select("doc_id", "place")
 
 
 def _kept(data: np.ndarray, runs: np.ndarray | None) -> tuple[np.ndarray, int]:
@@ -192,7 +212,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_runs(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
-    return docs.join(_by_document(repeated_strings(docs)), "doc_id", "left").select("doc_id", "text", "runs")
+    runs = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list("place").alias("runs"))
+    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
 
 
 def removal_report(docs: DataFrame) -> DataFrame:

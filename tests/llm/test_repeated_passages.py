@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from feedback_analytics.llm import repeated_passages
 from feedback_analytics.llm.repeated_passages import LENGTH, removal_report, without_repeated_passages
 
 
@@ -35,6 +36,17 @@ def test_repeated_letters_and_neighbouring_passages(spark):
     assert sorted(map(tuple, got.collect())) == removed(docs)
 
 
+def test_strings_that_share_a_sample_are_moved_as_phrases(spark, tmp_path, monkeypatch):
+    """A row for each string would take several times the room."""
+    monkeypatch.setattr(repeated_passages, "run_folder", lambda *_: str(tmp_path))
+    # Made-up texts: a passage that all share, between words of their own.
+    passage = "the part that every one of these documents has in common with the others"
+    docs = spark.range(300).selectExpr("id as doc_id", f"concat(sha2(string(id), 256), '{passage}', sha2(string(-id - 1), 256)) as text")
+    assert repeated_passages.repeated_strings(docs).select("doc_id").distinct().count() == 299
+    moved = spark.read.parquet(f"{tmp_path}/texts").selectExpr("count(*)", "sum(place % 64)", "sum(length(phrase))").first()
+    assert moved[1] > 5 * moved[0] and moved[2] < 10 * moved[1]
+
+
 def test_texts_and_empty_tables(odd_docs, no_docs):
     assert without_repeated_passages(odd_docs).count() == odd_docs.count()
     assert removal_report(no_docs).count() == 0
