@@ -18,9 +18,9 @@ Rules, applied to the lower-cased text:
 
 Two physical strategies give the same values:
 
-* `map` (default): the lexicon is folded into a one-row map and broadcast,
-  and each text is scored by higher-order array functions inside the
-  projection. No shuffle of the (large) text table at all.
+* `map` (default): every task gets the lexicon and finds the words of a whole
+  batch of texts at once, with numpy and Arrow. No shuffle of the (large) text
+  table at all.
 * `join`: for a lexicon too large to broadcast, tokens are exploded with
   their position and two predecessors, joined with the lexicon, and the
   scored words are folded back per text in text order. It needs a unique
@@ -33,21 +33,23 @@ Two physical strategies give the same values:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 SENTIMENT_TOKEN_PATTERN = "[a-z]+(?:'[a-z]+)?"
 POSITIVE_ABOVE = 0.05
 NEGATIVE_BELOW = -0.05
 NEGATION_FACTOR = -0.5
-# Upper bound on lexicon entries folded into one broadcast map. A lexicon of
+# Upper bound on lexicon entries sent to every task. A lexicon of
 # 200k short words is a few MB, well inside a broadcast.
 MAX_BROADCAST_WORDS = 200_000
 
-_LEX_MAP = "_sentiment_lexicon_buckets"
-LEXICON_BUCKETS = 1024
-
 
 def sentiment_label(polarity: Column) -> Column:
     """Three-way label; both 0.05 and -0.05 are Neutral."""
@@ -64,55 +66,74 @@ def sentiment_tokens(text: Column) -> Column:
     )
 
 
-def lexicon_map_frame(lexicon: DataFrame, buckets: int = LEXICON_BUCKETS) -> DataFrame:
-    """Fold the lexicon into one row: an array of `buckets` small maps, word -> entry.
-
-    A word lives in bucket pmod(hash(word), buckets). Looking a token up
-    hashes it once and searches one small map, instead of comparing it with
-    every lexicon word (a Spark map lookup compares keys one by one).
-    """
-    entry = F.struct(F.col("word"), F.struct("kind", "polarity", "subjectivity", "intensity"))
-    per_bucket = (
-        lexicon.where(F.col("word").isNotNull())
-        .groupBy(F.pmod(F.hash("word"), F.lit(buckets)).alias("_b"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    )
-    by_bucket = per_bucket.agg(F.map_from_entries(F.collect_list(F.struct("_b", "_m"))).alias("_bm"))
-    return by_bucket.select(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.try_element_at(F.col("_bm"), i)
-        ).alias(_LEX_MAP)
+def _find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.StringArray]:
+    """Where each token of lower-cased texts starts, and the tokens. Every text ends with a space."""
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    step = np.diff(letter.view(np.int8), prepend=np.int8(0))
+    starts, ends = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
+    # Runs of letters with one apostrophe between them are joined in twos.
+    close = (starts[1:] - ends[:-1] == 1) & (data[ends[:-1]] == ord("'"))
+    at = np.arange(len(close))
+    joined = close & ((at - np.maximum.accumulate(np.where(close, -1, at))) % 2 == 1)
+    letter[ends[:-1][joined]] = True
+    first, last = np.ones(len(starts), bool), np.ones(len(starts), bool)
+    first[1:], last[:-1] = ~joined, ~joined
+    starts, ends = starts[first], ends[last]
+    bounds = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=bounds[1:])
+    return starts, pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[letter]))
+
+
+def _sums(values: np.ndarray, missing: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Per text: how many values there are, and their exact sum as billionths and 10^-18."""
+    different, which = np.unique(np.where(missing, 0.0, values), return_inverse=True)
+    # As when Spark makes a decimal of a double: its shortest text counts, to 18 places.
+    units = [int(Decimal(repr(x)).scaleb(18).quantize(Decimal(1), ROUND_HALF_UP)) if np.isfinite(x) else 0 for x in different.tolist()]
+    parts = np.array([divmod(x, 10**9) for x in units], np.int64).reshape(-1, 2)[which]
+    count, high, low = (np.diff(np.concatenate(([0], np.cumsum(x)))[bounds]) for x in (~missing, parts[:, 0], parts[:, 1]))
+    return [count, high + low // 10**9, low % 10**9]
+
+
+def _text_sums(lexicon: list[Row]) -> Callable[[pa.Array], pa.Array]:
+    """Sums of the word scores of each lower-cased text, after intensifiers and negators."""
+    if len({entry.word for entry in lexicon}) < len(lexicon):
+        raise ValueError("the lexicon lists a word more than once")
+    known = pa.array([entry.word for entry in lexicon], pa.string())
+    # The last place is for tokens that the lexicon doesn't have.
+    kinds = np.array([entry.kind for entry in lexicon] + [None], object)
+    is_word, is_intensifier, is_negator = (kinds == kind for kind in ("word", "intensifier", "negator"))
+    number = lambda name: np.array([getattr(entry, name) for entry in lexicon] + [None], np.float64)
+    polarity, subjectivity, intensity = map(number, ("polarity", "subjectivity", "intensity"))
+    no_polarity, no_subjectivity, no_intensity = (
+        np.array([getattr(entry, name) is None for entry in lexicon] + [True]) for name in ("polarity", "subjectivity", "intensity")
     )
-
-
-def lexicon_entry(token: Column, buckets: int = LEXICON_BUCKETS) -> Column:
-    """The lexicon entry of a token (null when it is not a lexicon word)."""
-    bucket = F.element_at(F.col(_LEX_MAP), F.pmod(F.hash(token), F.lit(buckets)) + 1)
-    return F.try_element_at(bucket, token)
-
-
-def _word_scores(infos: Column) -> Column:
-    """Per token: struct(p, s) for a scored word after intensifier and negator, else null."""
-
-    def score(info: Column, i: Column) -> Column:
-        prev1 = F.get(infos, i - 1)
-        prev2 = F.get(infos, i - 2)
-        intensified = F.coalesce(prev1["kind"] == "intensifier", F.lit(False))
-        factor = F.coalesce(prev1["intensity"], F.lit(1.0))
-        p_int = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), info["polarity"] * factor))
-        s_int = F.greatest(F.lit(0.0), F.least(F.lit(1.0), info["subjectivity"] * factor))
-        p1 = F.when(intensified, p_int).otherwise(info["polarity"])
-        s1 = F.when(intensified, s_int).otherwise(info["subjectivity"])
-        negated = F.when(
-            intensified, F.coalesce(prev2["kind"] == "negator", F.lit(False))
-        ).otherwise(F.coalesce(prev1["kind"] == "negator", F.lit(False)))
-        p = F.when(negated, p1 * F.lit(NEGATION_FACTOR)).otherwise(p1)
-        return F.when(
-            F.coalesce(info["kind"] == "word", F.lit(False)),
-            F.struct(p.alias("p"), s1.alias("s")),
-        )
-
-    return F.filter(F.transform(infos, score), lambda x: x.isNotNull())
+    intensity[no_intensity] = 1.0
+
+    def run(texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.large_string())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        starts, tokens = _find_words(data, offsets)
+        entry = pc.fill_null(pc.index_in(tokens, value_set=known), len(known)).to_numpy(zero_copy_only=False)
+        scored = np.flatnonzero(is_word[entry])
+        text_start = offsets[np.searchsorted(offsets, starts[scored], "right") - 1]
+
+        def before(n: int) -> np.ndarray:
+            """The entry of the token n places before each scored word in its text."""
+            at = np.maximum(scored - n, 0)
+            return np.where((scored >= n) & (starts[at] >= text_start), entry[at], len(known))
+
+        one, two, word = before(1), before(2), entry[scored]
+        strong, factor = is_intensifier[one], intensity[one]
+        p = np.where(strong, np.fmax(-1.0, np.fmin(1.0, polarity[word] * factor)), polarity[word])
+        s = np.where(strong, np.fmax(0.0, np.fmin(1.0, subjectivity[word] * factor)), subjectivity[word])
+        p = np.where(is_negator[np.where(strong, two, one)], p * NEGATION_FACTOR, p)
+        bounds = np.searchsorted(starts[scored], offsets)
+        sums = _sums(p, no_polarity[word], bounds) + _sums(s, no_subjectivity[word], bounds)
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in sums], ["n_p", "high_p", "low_p", "n_s", "high_s", "low_s"])
+
+    return run
 
 
 def _exact_mean(total: str, count: str) -> Column:
@@ -155,18 +176,21 @@ def _present(arr: str, field: str) -> Column:
 
 
 def score_with_map(df: DataFrame, lexicon: DataFrame, text_col: str = "feedback") -> DataFrame:
-    """Score with a broadcast one-row lexicon map and array functions (no shuffle)."""
-    lex = F.broadcast(lexicon_map_frame(lexicon))
-    # Each step is its own column: the next step reads it several times, and
-    # a separate projection keeps Spark from re-deriving it per reference.
-    infos = F.transform(sentiment_tokens(F.col(text_col)), lambda t: lexicon_entry(t))
-    joined = df.crossJoin(lex).withColumn("_infos", infos)
-    with_sums = joined.withColumn("_scores", _word_scores(F.col("_infos"))).select(
+    """Score batches of texts against a lexicon that every task has (no shuffle)."""
+    entries = lexicon.where("word is not null").select("word", "kind", "polarity", "subjectivity", "intensity").collect()
+    text_sums = F.arrow_udf(_text_sums(entries), "n_p long, high_p long, low_p long, n_s long, high_s long, low_s long")
+    lowered = F.concat(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(" "))
+
+    def total(name: str) -> Column:
+        high = F.col(f"_sums.high_{name}").cast("decimal(17,0)") * F.lit(Decimal("1e-9"))
+        return (high + F.col(f"_sums.low_{name}").cast("decimal(9,0)") * F.lit(Decimal("1e-18"))).cast(_EXACT)
+
+    with_sums = df.withColumn("_sums", text_sums(lowered)).select(
         *[F.col(c) for c in df.columns],
-        _present("_scores", "p").alias("_n_p"),
-        _present("_scores", "s").alias("_n_s"),
-        _exact_sum("_scores", "p").alias("_sum_p"),
-        _exact_sum("_scores", "s").alias("_sum_s"),
+        F.col("_sums.n_p").alias("_n_p"),
+        F.col("_sums.n_s").alias("_n_s"),
+        total("p").alias("_sum_p"),
+        total("s").alias("_sum_s"),
     )
     return _finish(with_sums)
 

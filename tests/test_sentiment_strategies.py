@@ -48,3 +48,19 @@ def test_oversized_lexicon_switches_to_join(spark):
     assert got[3].polarity == 0.0
     assert got[4].polarity == 0.91
     assert small.where(F.col("reg_id") == 3).count() == 1
+
+
+def test_words_are_told_apart_in_a_batch_of_texts(spark):
+    # Made-up texts and lexicon entries for the test.
+    texts = ["very", "good", "good'bad'good'bad", "good''bad", "'not'good", "NOT Very gOOd", "", None, "é good", "not very very good", "good " * 30]
+    df = spark.createDataFrame(list(enumerate(texts)), "reg_id int, feedback string").coalesce(1)
+    lexicon = spark.createDataFrame(
+        [("good", "word", 0.7, 0.6, None), ("good'bad", "word", 0.05, None, None), ("bad", "word", None, 0.3, None),
+         ("very", "intensifier", None, None, 1.3), ("not", "negator", None, None, None)],
+        "word string, kind string, polarity double, subjectivity double, intensity double",
+    )
+    cols = ["reg_id", "polarity", "subjectivity", "sentiment"]
+    scored = sorted(score_with_map(df, lexicon).select(*cols).collect())
+    assert scored == sorted(score_with_join(df, lexicon, ["reg_id"]).select(*cols).collect())
+    assert [r.polarity for r in scored] == [0.0, 0.7, 0.05, 0.7, 0.0, -0.455, 0.0, 0.0, 0.7, 0.91, 0.7]
+    assert scored[2].sentiment == "Neutral"
