@@ -23,11 +23,15 @@ def rating_label(rating: Column) -> Column:
     return F.when(rating >= 4, "Positive").when(rating <= 2, "Negative").otherwise("Neutral")
 
 
-def _terms(feedback: Column) -> Column:
-    """Lower-case words of any language, and pairs of neighbours."""
-    words = F.regexp_extract_all(F.lower(feedback), F.lit(r"[\p{L}']+"), F.lit(0))
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
+def _with_terms(df: DataFrame) -> DataFrame:
+    """Add `terms`: the lower-case words of `feedback`, in any language, and pairs of neighbours.
+
+    The words are a column of their own, so that Spark looks for them once.
+    """
+    found = df.withColumn("words", F.regexp_extract_all(F.lower("feedback"), F.lit(r"[\p{L}']+"), F.lit(0)))
+    pairs_at = lambda start: F.slice("words", start, F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.zip_with(pairs_at(1), pairs_at(2), lambda a, b: F.concat(a, F.lit(" "), b))
+    return found.withColumn("terms", F.concat("words", pairs)).drop("words")
 
 
 def learn_sentiment(df: DataFrame) -> DataFrame:
@@ -37,8 +41,8 @@ def learn_sentiment(df: DataFrame) -> DataFrame:
     every fifth reg_id, each label weighing the same however many rows it has. Feedback
     without words, or a slice without training rows, is predicted Neutral.
     """
-    rows = df.select(
-        "reg_id", (F.col("reg_id") % 5 == 0).alias("held_out"), rating_label(F.col("rating")).alias("label"), "sentiment", _terms(F.col("feedback")).alias("terms")
+    rows = _with_terms(df).select(
+        "reg_id", (F.col("reg_id") % 5 == 0).alias("held_out"), rating_label(F.col("rating")).alias("label"), "sentiment", "terms"
     )
     counts = {r.label: r["count"] for r in rows.where("not held_out").groupBy("label").count().collect()}  # three labels at most
     labels = sorted(counts)

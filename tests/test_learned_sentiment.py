@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedback_analytics.operators.learned_sentiment import learn_sentiment, sentiment_quality
+from feedback_analytics.operators.learned_sentiment import _with_terms, learn_sentiment, sentiment_quality
 from feedback_analytics.plans import jobs
 
 SCHEMA = "reg_id long, rating double, feedback string, sentiment string"
@@ -38,3 +38,10 @@ def test_few_labels_and_no_rows(spark):
     assert {r.predicted for r in only.collect()} == {"Positive"}
     none = spark.createDataFrame([], SCHEMA)
     assert learn_sentiment(none).count() == sentiment_quality(learn_sentiment(none), none).count() == 0
+
+
+def test_words_are_looked_for_once(spark):
+    # Made-up feedback.
+    found = _with_terms(spark.createDataFrame([("Très bon jour",), ("ok",), ("",)], "feedback string"))
+    assert [r.terms for r in found.collect()] == [["très", "bon", "jour", "très bon", "bon jour"], ["ok"], []]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
