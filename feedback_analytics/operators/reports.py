@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from feedback_analytics.functions.numeric import count_where, exact_avg, pct, sum_or_zero
 from feedback_analytics.operators.benchmark import DEFAULT_WEIGHTS, Weights, leading_entities
-from feedback_analytics.functions.text import confidence_band, signal_confidence, with_signal_columns
-from feedback_analytics.operators.signals import with_risk_score
+from feedback_analytics.operators.signals import with_risk_score, with_signals
 
 FINDING_COLUMNS = ["seq", "code", "subject", "other", "value", "other_value", "message"]
 NEGATIVE_THRESHOLD = 15.0
@@ -263,19 +262,15 @@ def signal_brief(df: DataFrame, dim: str = "event_name") -> DataFrame:
 
     One grouping-sets pass gives per-entity, per-emotion and total rows;
     risk scores are scaled by windows over the entity rows only, and one
-    final aggregate picks all five findings, so the slice is read once.
+    final aggregate picks all five findings, so the slice is read once. `df` is a
+    slice of the scored table, or its signal table, whose signals are taken as they are.
     """
-    sig = with_signal_columns(df)
-    sig = sig.withColumn(
-        "confidence", signal_confidence(F.col("token_count"), F.col("polarity"), F.col("sentiment"))
-    ).withColumn("band", confidence_band(F.col("confidence")))
-    grouped = sig.groupingSets([[dim], ["emotion"], []], dim, "emotion").agg(
+    grouped = with_signals(df).groupingSets([[dim], ["emotion"], []], dim, "emotion").agg(
         (F.grouping(dim) == 0).alias("_by_dim"),
         (F.grouping("emotion") == 0).alias("_by_emotion"),
         F.count("*").alias("rows"),
         count_where(F.col("band") == "High").alias("high"),
         count_where(F.col("sentiment") == "Negative").alias("negative"),
-        F.count("student_name").alias("participants"),
         exact_avg("rating").alias("avg_rating"),
         pct(count_where(F.col("sentiment") == "Negative"), F.count("*")).alias("negative_rate"),
         exact_avg("confidence").alias("avg_confidence"),

@@ -42,7 +42,9 @@ SIGNAL_COLUMNS = [
 
 
 def with_confidence(df: DataFrame) -> DataFrame:
-    """Add token_count, confidence and band (needs polarity and sentiment)."""
+    """Add token_count, confidence and band (needs polarity and sentiment). A signal table has its confidence already."""
+    if {"confidence", "band"} <= set(df.columns):
+        return df
     with_tokens = df.withColumn("token_count", F.size(signal_tokens("feedback")))
     return with_tokens.withColumn(
         "confidence",
@@ -50,13 +52,19 @@ def with_confidence(df: DataFrame) -> DataFrame:
     ).withColumn("band", confidence_band(F.col("confidence")))
 
 
-def build_signal_table(df: DataFrame, *more: str | Column) -> DataFrame:
-    """The slice with tokens, emotion, confidence, band and themes per response, and with `more` of its columns."""
+def with_signals(df: DataFrame) -> DataFrame:
+    """Add tokens, emotion, confidence, band and themes. A signal table has them already and stays as it is."""
+    if {"emotion", "confidence", "band"} <= set(df.columns):
+        return df
     sig = with_signal_columns(df)
-    sig = sig.withColumn(
+    return sig.withColumn(
         "confidence", signal_confidence(F.col("token_count"), F.col("polarity"), F.col("sentiment"))
     ).withColumn("band", confidence_band(F.col("confidence")))
-    return sig.select(*SIGNAL_COLUMNS, *more)
+
+
+def build_signal_table(df: DataFrame, *more: str | Column) -> DataFrame:
+    """The slice with tokens, emotion, confidence, band and themes per response, and with `more` of its columns."""
+    return with_signals(df).select(*SIGNAL_COLUMNS, *more)
 
 
 def tag_feedback_emotion(df: DataFrame) -> DataFrame:

@@ -40,12 +40,12 @@ def _tab_outputs(
         "sentiment_signal": lambda: sg.sentiment_signal(sliced),
         "emotion_counts": lambda: sg.emotion_counts(signal),
         "event_sentiment_matrix": lambda: sg.event_sentiment_matrix(sliced),
-        "average_confidence": lambda: sg.average_confidence(sliced),
-        "confidence_distribution": lambda: sg.confidence_distribution(sliced),
+        "average_confidence": lambda: sg.average_confidence(signal),
+        "confidence_distribution": lambda: sg.confidence_distribution(signal),
         "risk_alerts": lambda: sg.risk_alerts(sliced, dim),
         "signal_trend": lambda: sg.signal_trend(sliced, dim),
         "theme_sentiment_matrix": lambda: sg.theme_sentiment_matrix(signal),
-        "signal_brief": lambda: rp.signal_brief(sliced, dim),
+        "signal_brief": lambda: rp.signal_brief(signal if dim in signal.columns else sliced, dim),
         "top_terms": lambda: sg.top_terms(sliced, stop_words),
         "rating_distribution": lambda: sm.rating_distribution(sliced),
         "rating_box_stats": lambda: sm.rating_box_stats(sliced),
